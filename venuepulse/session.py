@@ -1,0 +1,67 @@
+"""Opening a Spark session, and sharing one between pieces of work."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def open_session(app_name: str = "venuepulse", conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the given settings on top of those from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session has not chosen itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of the block.
+
+    It is loaded at once, so that later joins are planned with its true size and partitioning.
+    """
+    table.persist()
+    try:
+        table.count()
+        yield table
+    finally:
+        table.unpersist()
+
+
+def map_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a few independent Spark actions side by side, so that small ones don't leave the cluster idle.
+
+    Returns when all have ended, raising the first failure if there was one.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]

@@ -1,0 +1,48 @@
+"""The few file operations that DataFrames lack, on any storage that Spark can reach."""
+
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    storage, resolved = _resolve(spark, path)
+    return storage.exists(resolved)
+
+
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern, in ascending order."""
+    storage, resolved = _resolve(spark, pattern)
+    return sorted(status.getPath().getName() for status in storage.globStatus(resolved) or [])
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it is there."""
+    storage, resolved = _resolve(spark, path)
+    storage.createNewFile(resolved)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    storage, resolved_target = _resolve(spark, target)
+    if storage.exists(resolved_target):
+        raise FileExistsError(target)
+    if not storage.rename(_resolve(spark, source)[1], resolved_target):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, random name. It is removed again when the application ends."""
+    path = f"{parent.rstrip('/')}/venuepulse-{uuid.uuid4().hex}"
+    storage, resolved = _resolve(spark, path)
+    storage.mkdirs(resolved)
+    storage.deleteOnExit(resolved)
+    return path
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects, which PySpark offers only through the JVM gateway."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

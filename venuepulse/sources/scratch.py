@@ -1,0 +1,47 @@
+"""Working space for intermediate results, in storage that outlives any one executor."""
+
+import tempfile
+import uuid
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from venuepulse.sources import filesystem
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_own_folders: dict[str, str] = {}
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether every task runs where this program does, and so sees its local files."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path, not created yet, that all executors can reach. It lasts until the application ends."""
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = filesystem.create_temporary_folder(spark, shared)
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute a table now and return the stored copy.
+
+    This cuts the lineage, so a lost executor costs one re-read, and it tells later joins the table's
+    true size.
+    """
+    spark = table.sparkSession
+    path = scratch_folder(spark, "table")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if runs_on_one_machine(spark):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
