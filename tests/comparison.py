@@ -20,6 +20,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str | Path, statement: str) -> list[tuple]:
+    """The rows of a statement on the input tables of a folder."""
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
     """The result has the statement's column names, types and rows."""
     with connect(folder) as connection:

@@ -1,28 +1,81 @@
-"""The command line: ``venuepulse --config FILE STAGE...``."""
+"""The command line: run stages, browse the published outputs, or run a ready-made query."""
 
 import argparse
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
+from pyspark.sql import DataFrame, SparkSession
+
+from venuepulse.jobs.serve import Dashboard, Source
 from venuepulse.jobs.stages import STAGES, run_stage
+from venuepulse.queries.catalog import QUERIES
 from venuepulse.session import open_session
 from venuepulse.settings import Settings, SettingsError, read_config
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named stages in order. The session is stopped afterwards, also when one fails."""
-    parser = argparse.ArgumentParser(prog="venuepulse", description="Run stages of the weekly activity build.")
-    parser.add_argument("stages", nargs="+", type=str.lower, choices=list(STAGES), help="what to run, in order")
-    parser.add_argument("-c", "--config", help="TOML file of Spark settings, on top of those from spark-submit")
+    """Run one command. The session is stopped afterwards, also when the command fails."""
+    parser = _parser()
     options = parser.parse_args(arguments)
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("venuepulse").setLevel(logging.INFO)
     try:
         conf = read_config(options.config) if options.config else {}
-        with open_session(f"venuepulse {' '.join(options.stages)}", conf) as spark:
-            settings = Settings.of(spark)
-            for stage in options.stages:
-                run_stage(spark, stage, settings)
+        with open_session(f"venuepulse {options.command}", conf) as spark:
+            options.action(spark, options)
     except SettingsError as error:
         parser.error(str(error))
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = Settings.of(spark)
+    for stage in options.stages:
+        run_stage(spark, stage, settings)
+
+
+def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
+    dashboard = Dashboard.open(spark, Settings.of(spark), options.source)
+    if options.category is None:
+        _deliver(dashboard.category_menu().orderBy("category"), options)
+    elif options.name is None:
+        _deliver(dashboard.name_menu(options.category).orderBy("name"), options)
+    else:
+        _deliver(dashboard.chart(options.name, options.category).orderBy("week", "business_id"), options)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(QUERIES[options.name](spark, options.tables), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="venuepulse", description="Weekly activity of local businesses, on Spark.")
+    parser.add_argument("-c", "--config", help="TOML file of Spark settings, on top of those from spark-submit")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    run = commands.add_parser("run", help="run stages in the given order")
+    run.add_argument("stages", nargs="+", type=str.lower, choices=list(STAGES))
+    run.set_defaults(action=_run)
+
+    browse = commands.add_parser("browse", help="list the categories, the names in one, or a name's weekly series")
+    browse.add_argument("category", nargs="?")
+    browse.add_argument("name", nargs="?")
+    browse.add_argument("--source", choices=get_args(Source), default="storage")
+    browse.set_defaults(action=_browse)
+
+    query = commands.add_parser("query", help="run a ready-made query on a folder of input tables")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query.add_argument("tables", help="the folder of the input tables")
+    query.set_defaults(action=_query)
+
+    for command in (browse, query):
+        command.add_argument("-o", "--output", help="write the whole result to this new Parquet folder")
+        command.add_argument("-n", "--rows", type=int, default=20, help="rows to print when there is no --output")
+    return parser

@@ -1,6 +1,7 @@
 """Distances on the globe, and a grid for finding near points with an equi-join."""
 
 from itertools import product
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from venuepulse.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_METRES = 6_371_000.0
+# Three indexes of this range fit into one 64-bit cell number.
+_CELLS_PER_AXIS = 2**21
+
+Index = TypeVar("Index", Column, int)
 
 
 def location(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
@@ -27,31 +32,32 @@ def metres_between(here: ColumnOrName, there: ColumnOrName) -> Column:
     return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(north_south + east_west, F.lit(1.0))))
 
 
-def grid_cell(place: ColumnOrName, reach_metres: float) -> Column:
-    """The cell of a location, in a grid made for searches up to ``reach_metres``.
+def grid_point(place: ColumnOrName, reach_metres: float) -> Column:
+    """A location as x, y and z in space, measured in cells of a grid for searches up to ``reach_metres``.
 
-    Cells are cubes in space, twice the reach wide, so the poles and the date line are not special.
+    The cells are cubes twice the reach wide, so the poles and the date line are nothing special.
     """
-    return _cell([F.floor(axis) for axis in _grid_axes(place, reach_metres)])
+    latitude, longitude = _radians(place)
+    radius_in_cells = min(EARTH_RADIUS_METRES / (2 * reach_metres), _CELLS_PER_AXIS / 4)
+    unit = [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
+    return F.array(*(axis * radius_in_cells for axis in unit))
 
 
-def grid_cells_in_reach(place: ColumnOrName, reach_metres: float) -> Column:
-    """The eight cells that between them hold every location within ``reach_metres``."""
-    lowest = [F.floor(axis - 0.5) for axis in _grid_axes(place, reach_metres)]
-    return F.array(*(_cell(corner) for corner in product(*((low, low + 1) for low in lowest))))
+def grid_cell(point: ColumnOrName) -> Column:
+    """The number of the cell that holds a ``grid_point``."""
+    return _cell_number(*(F.floor(as_column(point)[axis]) for axis in range(3)))
 
 
-def _radians(place: ColumnOrName) -> tuple[Column, Column]:
-    place = as_column(place)
-    return F.radians(place["latitude"]), F.radians(place["longitude"])
+def each_cell_in_reach(point: ColumnOrName) -> Column:
+    """One row for each of the eight cells that between them hold everything in reach of a ``grid_point``."""
+    lowest = _cell_number(*(F.floor(as_column(point)[axis] - 0.5) for axis in range(3)))
+    return F.explode(F.array(*(lowest + _cell_number(*step) for step in product((0, 1), repeat=3))))
 
 
-def _grid_axes(place: ColumnOrName, reach_metres: float) -> list[Column]:
-    latitude, longitude = _radians(place)
-    radius_in_cells = EARTH_RADIUS_METRES / (2 * reach_metres)
-    unit = [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
-    return [axis * radius_in_cells for axis in unit]
+def _cell_number(x: Index, y: Index, z: Index) -> Index:
+    return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
 
 
-def _cell(indexes: list[Column] | tuple[Column, ...]) -> Column:
-    return F.struct(*(index.alias(axis) for index, axis in zip(indexes, "xyz", strict=True)))
+def _radians(place: ColumnOrName) -> tuple[Column, Column]:
+    place = as_column(place)
+    return F.radians(place["latitude"]), F.radians(place["longitude"])

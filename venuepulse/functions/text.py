@@ -28,7 +28,7 @@ def match_key(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The runs of letters in the text, in lower case and in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{IsAlphabetic}+"), 0)
 
 
 def split_list(packed: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ def friend_components(user_profiles: DataFrame) -> DataFrame:
     links = graph.links
     while not links.isEmpty():
         merges.append(materialize(_leaders(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_links_between_leaders(links, merges[-1]))
 
     resolved = merges.pop()
     for merge in reversed(merges):
@@ -37,7 +37,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy("node").agg(F.min_by(candidate, priority(candidate)).alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         with_both_ends(SaltedTable.of(links, ["node"]), leaders, "leader")
         .select(F.col("node_leader").alias("node"), F.col("neighbour_leader").alias("neighbour"))

@@ -32,7 +32,7 @@ class FriendGraph:
 
     @classmethod
     def of(cls, user_profiles: DataFrame, directed: bool = False) -> Self:
-        """The graph with each friendship both ways round, or if ``directed`` only as it was listed."""
+        """The graph with each friendship in both directions, or if ``directed`` only as it was listed."""
         users = with_rising_id(user_profiles.select("user_id").distinct(), ["user_id"], "node")
         listed = _listed(salted_join(user_profiles.select("user_id", "friends"), users, ["user_id"]))
         links = salted_join(listed.drop("user_id"), users.toDF("friend_id", "neighbour"), ["friend_id"])

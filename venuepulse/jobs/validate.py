@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuepulse.plans.quality import ACCEPTED, judge_review_lines
+from venuepulse.plans.quality import ACCEPTED, with_review_verdicts
 
 
 class ValidatedReviews(NamedTuple):
@@ -22,14 +22,14 @@ def validate_reviews(lines: DataFrame, folder: str) -> ValidatedReviews:
     quarantined rows keep the ``line`` itself.
     """
     is_accepted = F.col("verdict") == ACCEPTED
-    judged = judge_review_lines(lines).withColumns(
+    checked = with_review_verdicts(lines).withColumns(
         {
             "line": F.when(~is_accepted, F.col("line")),
             "outcome": F.when(is_accepted, "accepted").otherwise("quarantined"),
         }
     )
-    judged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "outcome")
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(folder)
+    checked.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "outcome")
+    stored = lines.sparkSession.read.schema(checked.schema).parquet(folder)
     return ValidatedReviews(
         accepted=stored.where(F.col("outcome") == "accepted").drop("outcome", "line"),
         quarantined=stored.where(F.col("outcome") == "quarantined").drop("outcome"),

@@ -1,4 +1,4 @@
-"""Which businesses have closed, judged from how their activity ended."""
+"""Which businesses have closed, told from how their activity ended."""
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame

@@ -16,7 +16,7 @@ from venuepulse.plans.events import dated
 from venuepulse.sources.scratch import materialize
 
 _LINKED_REVIEWS = 3
-_NEIGHBOURS = 20
+_NEIGHBOURS = 10
 # The most popular business scores this much for everyone: less than any real link.
 _POPULARITY_WEIGHT = 1e-4
 # A very active user's history is handled in strips of about this many businesses.

@@ -10,6 +10,7 @@ from venuepulse.functions.text import has_text, words
 from venuepulse.models.logistic import fit_scorer
 from venuepulse.operators.combine import stack
 from venuepulse.plans.events import dated
+from venuepulse.sources.scratch import materialize
 
 # Hashing needs no vocabulary, and fixes the model's size at 2 MB whatever the amount of text.
 _FEATURES = 2**18
@@ -22,7 +23,8 @@ def review_sentiment(reviews: DataFrame, tips: DataFrame, cutoff: date) -> DataF
     """
     label = F.when(F.col("stars").isin(4, 5), 1).when(F.col("stars").isin(1, 2), 0)
     labelled = dated(reviews.withColumn("label", label), "label")
-    training = _with_features(labelled.where(F.col("day") < cutoff))
+    # Fitting reads its input several times, and hashing the words is by far the dearest part.
+    training = materialize(_with_features(labelled.where(F.col("day") < cutoff)).select("label", "features"))
     score = fit_scorer(training, "positive_score", regularization=0.01, iterations=15)
 
     later = labelled.where(F.col("day") >= cutoff).withColumn("source", F.lit("review"))

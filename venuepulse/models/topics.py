@@ -62,12 +62,14 @@ def _yearly_shifts(mixtures: DataFrame, terms: list[str]) -> DataFrame:
     def shift(column: str) -> Column:
         return F.col(column) - F.lag(column).over(Window.partitionBy("business_id", "topic").orderBy("year"))
 
+    # A review without any word of the vocabulary gets a mixture of zeros, which must not dilute the shares.
+    mixture = F.when(F.array_max("mixture") > 0, F.col("mixture"))
     yearly = mixtures.groupBy("business_id", "year").agg(
         F.count("*").alias("review_count"),
         F.avg("stars").alias("average_stars"),
-        F.array(*(F.avg(F.col("mixture")[topic]) for topic in range(len(terms)))).alias("shares"),
+        F.array(*(F.avg(mixture[topic]) for topic in range(len(terms)))).alias("shares"),
     )
-    return yearly.select("*", F.posexplode("shares").alias("topic", "topic_share")).select(
+    return yearly.select("*", F.posexplode(F.array_compact("shares")).alias("topic", "topic_share")).select(
         "business_id",
         "year",
         "topic",

@@ -22,7 +22,8 @@ def visit_pattern_clusters(checkins: DataFrame, clusters: int = 4, min_checkins:
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster").fit(points)
 
     models = map_concurrently(checkins.sparkSession, fit, _SEEDS)
     members = min(models, key=lambda model: model.summary.trainingCost).transform(points)

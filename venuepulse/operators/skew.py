@@ -12,12 +12,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Literal, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuepulse.functions.columns import all_present
 from venuepulse.session import cached, shuffle_partitions
+from venuepulse.sources import filesystem
 from venuepulse.sources.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti", "right"]
@@ -31,6 +33,8 @@ _DEFAULT_MIN_HOT_ROWS = 10_000
 _DEFAULT_TILE_ROWS = 1_000
 # Any key beyond the 500 most frequent holds at most 0.2% of the rows, and is joined unsplit.
 _MAX_HOT_KEYS = 500
+_BYTES_PER_ID = 25
+_FEW_FILES = 32
 _SALT = "_salt"
 
 
@@ -69,7 +73,7 @@ class SaltedTable:
     def pinned(self) -> Iterator[Self]:
         """Keep the rows partitioned on the executors, so that repeated joins shuffle only the other side."""
         with cached(_spread(self.rows, self._join_keys).sortWithinPartitions(*self._join_keys)) as rows:
-            yield replace(self, rows=rows)
+            yield replace(self, rows=rows.hint("merge"))
 
     @property
     def _join_keys(self) -> list[str]:
@@ -126,11 +130,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of slices of a row's key, or None if no key is hot."""
     spark = rows.sparkSession
+    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    if _stored_in_under(rows, min_hot_rows * _BYTES_PER_ID):
+        return None
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     most_frequent = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS))
     row_count, frequent = rows.agg(F.count("*"), most_frequent).first()
 
-    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
     # Slices are well under a partition's size, since several may hash to the same one.
     slice_rows = max(min_hot_rows, row_count / (8 * shuffle_partitions(spark)))
     hot = {item: math.ceil(count / slice_rows) for item, count in frequent if count > slice_rows}
@@ -140,6 +146,13 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.when(key_hash.isin(*hot), lookup[key_hash]).otherwise(1)
 
 
+def _stored_in_under(rows: DataFrame, byte_count: int) -> bool:
+    """Whether the rows come from files so small that no key in them can be worth splitting."""
+    files = rows.inputFiles()
+    sizes = (filesystem.size(rows.sparkSession, unquote(file)) for file in files)
+    return 0 < len(files) <= _FEW_FILES and sum(sizes) < byte_count
+
+
 def _pick(rows: DataFrame, slices: Column) -> Column:
     """One slice for each row. The partition number spreads even exact copies."""
     return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices)

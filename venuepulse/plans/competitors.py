@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuepulse.functions.geo import grid_cell, grid_cells_in_reach, location, metres_between
+from venuepulse.functions.geo import each_cell_in_reach, grid_cell, grid_point, location, metres_between
 from venuepulse.operators.ordered import top_per_group
 from venuepulse.operators.skew import salted_join, tiled_join
 from venuepulse.plans.listings import named_categories
@@ -19,7 +19,7 @@ def nearby_competitors(businesses: DataFrame, reach_metres: float = 1000.0) -> D
     The search runs between sites, so a default location shared by countless listings is searched once.
     """
     located = materialize(_located(businesses))
-    sites = materialize(_sites(located))
+    sites = materialize(_sites(located).withColumn("point", grid_point("place", reach_metres)))
     surroundings = sites.join(_competing_sites(sites, reach_metres), "site_id", "left")
 
     has_housemates = (F.size("categories") > 0) & (F.col("size") > 1)
@@ -60,12 +60,10 @@ def _sites(located: DataFrame) -> DataFrame:
 def _competing_sites(sites: DataFrame, reach_metres: float) -> DataFrame:
     """Sites meet only if they share a category and a grid cell, and are aggregated as they meet."""
     by_category = sites.withColumn("category", F.explode("categories"))
-    searching = by_category.select(
-        "site_id", *_SITE, "category", F.explode(grid_cells_in_reach("place", reach_metres)).alias("cell")
-    )
+    searching = by_category.select("site_id", *_SITE, "category", each_cell_in_reach("point").alias("cell"))
     found = by_category.select(
         "category",
-        grid_cell("place", reach_metres).alias("cell"),
+        grid_cell("point").alias("cell"),
         F.col("site_id").alias("other_id"),
         F.col("place").alias("other_place"),
         F.col("size").alias("other_size"),

@@ -1,17 +1,16 @@
 """Figures from summaries of bounded size, for when exact sets or sorts would be too large."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.functions.dates import week_start
+from venuepulse.operators.ordered import so_far
 from venuepulse.operators.skew import salted_join
 from venuepulse.plans.events import activity, contributions, dated, total_by, weekly_totals
 from venuepulse.plans.listings import business_attribute, business_categories
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -52,17 +51,25 @@ def rolling_audience(sketches: DataFrame, weeks: int = 13) -> DataFrame:
 
 
 def checkin_quantiles(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The check-ins of a typical, a busy and an exceptional week for a business of each category."""
-    quantiles = F.percentile_approx("checkin_count", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
+    """The check-ins of a typical, a busy and an exceptional week for a business of each category.
+
+    Weekly counts take few distinct values: under sqrt(2n) for n check-ins. So their histogram is as
+    small as a quantile sketch, cheaper to build, and exact.
+    """
+    histogram = (
         weekly_totals(checkins)
         .join(business_categories(businesses), "business_id")
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
+        .groupBy("category", "checkin_count")
+        .agg(F.count("*").alias("weeks"))
     )
+    category = Window.partitionBy("category")
+    reached = F.sum("weeks").over(so_far(category.orderBy("checkin_count"))) / F.sum("weeks").over(category)
+    quantiles = [
+        F.min(F.when(F.col("reached") >= share, F.col("checkin_count"))).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
+    by_category = histogram.withColumn("reached", reached).groupBy("category")
+    return by_category.agg(F.sum("weeks").alias("value_count"), *quantiles)
 
 
 def busiest_names(checkins: DataFrame, businesses: DataFrame, min_share: float = 0.005) -> DataFrame:

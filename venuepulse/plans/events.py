@@ -16,9 +16,9 @@ from venuepulse.operators.combine import stack, sums
 MEASURES = ("checkin_count", "review_count", "tip_count", "rating_count", "star_total")
 
 
-def checkin_events(checkins: DataFrame) -> DataFrame:
-    """One row per item of the packed visit times: ``business_id`` and the ``date`` text."""
-    return checkins.select("business_id", F.explode(padded_list_items(checkins, "date")).alias("date"))
+def checkin_events(checkins: DataFrame, *kept: str) -> DataFrame:
+    """One row per item of the packed visit times: ``business_id``, any ``kept`` columns and the ``date`` text."""
+    return checkins.select("business_id", *kept, F.explode(padded_list_items(checkins, "date")).alias("date"))
 
 
 def with_day(events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the listings say about each business. An id may be listed several times, and differently."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.functions.text import list_items, match_key
@@ -45,6 +45,25 @@ def duplicate_listings(businesses: DataFrame) -> DataFrame:
     return with_group_totals(listed, list(place), *totals).where(F.col("listing_count") >= 2)
 
 
+def category_spellings(businesses: DataFrame) -> DataFrame:
+    """Categories that differ only in case, accents, spacing or punctuation, and so clutter the menu.
+
+    Each gets its ``business_count`` and the ``preferred`` spelling: the one that most businesses use.
+    """
+    # The collation compares letters without their case and accents, in whichever Unicode form.
+    letters = F.regexp_replace("category", r"[^\p{L}\p{M}\p{N}]", "")
+    variants = Window.partitionBy(F.collate(letters, "UNICODE_CI_AI"))
+    preferred = F.min_by("category", F.struct(-F.col("business_count"), "category"))
+    return (
+        business_categories(businesses)
+        .groupBy("category")
+        .agg(F.count("*").alias("business_count"))
+        .withColumns({"preferred": preferred.over(variants), "spellings": F.count("*").over(variants)})
+        .where(F.col("spellings") > 1)
+        .drop("spellings")
+    )
+
+
 def category_pairs(businesses: DataFrame) -> DataFrame:
     """How often two categories share a business, with the confidence and lift of that rule.
 

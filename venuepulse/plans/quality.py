@@ -1,12 +1,13 @@
 """Checks on delivered data: what it holds, and what in it would distort the weekly facts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuepulse.functions.dates import parse_day
+from venuepulse.functions.dates import parse_day, week_number
 from venuepulse.functions.stars import on_scale
-from venuepulse.operators.combine import stack
-from venuepulse.plans.events import checkin_events
+from venuepulse.operators.combine import stack, sums
+from venuepulse.operators.ordered import so_far
+from venuepulse.plans.events import checkin_events, dated
 from venuepulse.sources.json_lines import CORRUPT_RECORD, MISFIT_RECORD, parse_lines
 from venuepulse.sources.schemas import RECORD_SCHEMAS
 
@@ -38,7 +39,39 @@ def input_quality_report(
     )
 
 
-def judge_review_lines(lines: DataFrame) -> DataFrame:
+def checkin_reconciliation(checkins: DataFrame, facts: DataFrame) -> DataFrame:
+    """The businesses whose check-ins in the weekly facts don't add up to their readable delivered ones.
+
+    A positive ``difference`` comes from a repeated listing, a negative one from facts that are out of date.
+    """
+    delivered = dated(checkin_events(checkins)).select("business_id", F.lit(1).alias("delivered"))
+    published = facts.select("business_id", F.col("checkin_count").alias("published"))
+    return (
+        stack([delivered, published])
+        .groupBy("business_id")
+        .agg(*sums("delivered", "published"))
+        .withColumn("difference", F.col("published") - F.col("delivered"))
+        .where(F.col("difference") != 0)
+    )
+
+
+def delivery_lateness(checkins: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
+    """Per table, how many events land how many weeks after their own, and the share that is in by then.
+
+    It tells how long to keep a week open, and how far back a backfill has to reach.
+    """
+    tables = {"checkins": checkin_events(checkins, "landed_at"), "reviews": reviews, "tips": tips}
+    events = stack(rows.select(F.lit(name).alias("table_name"), "date", "landed_at") for name, rows in tables.items())
+    table, count = Window.partitionBy("table_name"), F.sum("event_count")
+    return (
+        dated(events)
+        .groupBy("table_name", (week_number("landed_at") - week_number("day")).alias("weeks_late"))
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("share_landed", count.over(so_far(table.orderBy("weeks_late"))) / count.over(table))
+    )
+
+
+def with_review_verdicts(lines: DataFrame) -> DataFrame:
     """Add the declared review fields to each non-blank ``line``, and a ``verdict``: its first fault or 'ok'."""
     verdict = (
         F.when(F.col(CORRUPT_RECORD).isNotNull(), "malformed")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions.dates import month_number
 from venuepulse.functions.stars import mean_stars
-from venuepulse.operators.ordered import earlier, so_far, with_running
+from venuepulse.operators.ordered import earlier, so_far, top_per_group, with_running
 from venuepulse.plans.events import activity, dated, timed, total_by
 from venuepulse.plans.trends import by_week, numbered_weeks
 
@@ -65,6 +65,33 @@ def rating_trend_slopes(reviews: DataFrame) -> DataFrame:
     )
 
 
+def rating_turning_points(reviews: DataFrame, min_ratings: int = 5) -> DataFrame:
+    """The week from which a business's ratings differ most clearly from those before, as after a new owner.
+
+    ``evidence`` is the change in mean stars times sqrt(n1 * n2 / (n1 + n2)), for the numbers of ratings on
+    the two sides. With stars spread by about 1, chance alone seldom takes it above 3.
+    """
+    before, whole = earlier(by_week()), Window.partitionBy("business_id")
+    count_before, count_after = F.col("ratings_before"), F.col("ratings_after")
+    sides = numbered_weeks(reviews=reviews.where(F.col("stars").isNotNull())).select(
+        "business_id",
+        "week_start",
+        F.sum("rating_count").over(before).alias("ratings_before"),
+        (F.sum("rating_count").over(whole) - F.sum("rating_count").over(before)).alias("ratings_after"),
+        F.sum("star_total").over(before).alias("total_before"),
+        (F.sum("star_total").over(whole) - F.sum("star_total").over(before)).alias("total_after"),
+    )
+    weight = F.sqrt(count_before.cast("double") * count_after / (count_before + count_after))
+    splits = (
+        sides.where(F.least(count_before, count_after) >= min_ratings)
+        .withColumn("stars_before", mean_stars("total_before", count_before))
+        .withColumn("stars_after", mean_stars("total_after", count_after))
+        .withColumn("evidence", F.abs(F.col("stars_after") - F.col("stars_before")) * weight)
+        .drop("total_before", "total_after")
+    )
+    return top_per_group(splits, ["business_id"], [F.desc("evidence"), "week_start"], 1).drop("rank")
+
+
 def rating_at_checkin(checkins: DataFrame, reviews: DataFrame) -> DataFrame:
     """The rating each business had at the second of each check-in, from strictly earlier reviews.
 

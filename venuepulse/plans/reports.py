@@ -7,6 +7,7 @@ from venuepulse.functions.dates import chart_date, iso_week_end, iso_week_key, w
 from venuepulse.functions.stars import mean_stars
 from venuepulse.operators.combine import stack, sums
 from venuepulse.operators.ordered import top_per_group
+from venuepulse.operators.skew import with_group_totals
 from venuepulse.plans.events import activity, checkin_events, dated, total_by, weekly_totals, with_day
 from venuepulse.plans.listings import business_attribute, business_categories
 
@@ -75,6 +76,31 @@ def top_businesses(
     return ranked.select("state", "category", "rank", "business_id", "checkin_count", "average_stars")
 
 
+def branch_comparison(checkins: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Each branch of a chain against the rest of that chain, which the drill-down shows only as a whole."""
+    measures = ["checkin_count", "rating_count", "star_total"]
+    branches = (
+        business_attribute(businesses, "name")
+        .join(total_by(dated(activity(checkins, reviews)), "business_id"), "business_id", "left")
+        .fillna(0, measures)
+    )
+    chain_totals = [F.sum(measure).alias(f"chain_{measure}") for measure in measures]
+    others = {measure: F.col(f"chain_{measure}") - F.col(measure) for measure in measures}
+    return (
+        with_group_totals(branches, ["name"], F.count("*").alias("branch_count"), *chain_totals)
+        .where(F.col("branch_count") > 1)
+        .select(
+            "name",
+            "business_id",
+            "branch_count",
+            "checkin_count",
+            F.try_divide("checkin_count", "chain_checkin_count").alias("checkin_share"),
+            mean_stars().alias("average_stars"),
+            mean_stars(others["star_total"], others["rating_count"]).alias("other_branches_stars"),
+        )
+    )
+
+
 def business_summary(
     checkins: DataFrame, reviews: DataFrame, tips: DataFrame, businesses: DataFrame
 ) -> DataFrame:

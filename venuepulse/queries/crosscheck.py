@@ -7,9 +7,16 @@ _SQL = files(__package__) / "sql"
 
 
 def crosscheck_sql(query: Callable) -> str | None:
-    """A statement that gives the query's rows from views named like the input tables, if there is one."""
-    statement = _SQL / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    """The statement that gives a query's rows, if SQL can state them."""
+    return statement(query.__name__) if (_SQL / f"{query.__name__}.sql").is_file() else None
+
+
+def statement(name: str) -> str:
+    """A statement from the ``sql`` folder, ready to run on views named like the input tables."""
+    return with_shared_views((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_views(select: str) -> str:
+    """A ``SELECT`` preceded by the views that all statements share."""
     shared = (_SQL / "shared_views.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{select})"

@@ -32,6 +32,12 @@ def top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_businesses(tables.checkins, tables.reviews, tables.businesses)
 
 
+def branch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch of a chain against the other branches."""
+    tables = Tables(spark, data_dir)
+    return reports.branch_comparison(tables.checkins, tables.reviews, tables.businesses)
+
+
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lifetime profile per business."""
     tables = Tables(spark, data_dir)

@@ -39,7 +39,7 @@ def recommend_businesses(spark: SparkSession, data_dir: str, cutoff: date = TRAI
 def review_sentiment(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """How positive the text of each tip and each later review is."""
     tables = Tables(spark, data_dir)
-    return sentiment.review_sentiment(tables.reviews, tables.tips, cutoff)
+    return sentiment.review_sentiment(tables.read_for_parsing("reviews"), tables.tips, cutoff)
 
 
 def checkin_forecast(spark: SparkSession, data_dir: str, first_monday: date = FORECAST_START) -> DataFrame:
@@ -61,12 +61,12 @@ def visit_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each business from its review texts."""
     tables = Tables(spark, data_dir)
-    return categories.suggest_categories(tables.reviews, tables.businesses)
+    return categories.suggest_categories(tables.read_for_parsing("reviews"), tables.businesses)
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's review topics year by year, beside its rating."""
-    return topics.review_topics(Tables(spark, data_dir).reviews)
+    return topics.review_topics(Tables(spark, data_dir).read_for_parsing("reviews"))
 
 
 def suspicious_review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

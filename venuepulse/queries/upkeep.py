@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from venuepulse.jobs.backfill import RatingsByYear
 from venuepulse.jobs.refresh import StoredSeries
 from venuepulse.jobs.upsert import CurrentListings
-from venuepulse.plans import listings, versions
-from venuepulse.queries.workspace import LAST_QUARTER, MID_YEAR, NEW_YEAR, deliveries, landed_before
+from venuepulse.plans import listings, quality, versions
+from venuepulse.queries.workspace import LAST_QUARTER, MID_YEAR, NEW_YEAR, deliveries, facts_of, landed_before
 from venuepulse.sources.scratch import scratch_folder
 from venuepulse.sources.tables import Tables
 
@@ -52,3 +52,20 @@ def latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places that are listed under several ids."""
     return listings.duplicate_listings(Tables(spark, data_dir).businesses)
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that are spelled in several ways, with the spelling to prefer."""
+    return listings.category_spellings(Tables(spark, data_dir).businesses)
+
+
+def checkin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses whose weekly facts hold more or fewer check-ins than were delivered."""
+    tables = Tables(spark, data_dir)
+    return quality.checkin_reconciliation(tables.checkins, facts_of(tables))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks after they happened the events of each table land."""
+    tables = Tables(spark, data_dir)
+    return quality.delivery_lateness(tables.checkins, tables.reviews, tables.tips)

@@ -77,6 +77,11 @@ def rating_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_trend_slopes(Tables(spark, data_dir).reviews)
 
 
+def rating_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week in which each business's ratings changed most clearly."""
+    return ratings.rating_turning_points(Tables(spark, data_dir).reviews)
+
+
 def rating_at_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that a business had at the moment of each check-in."""
     tables = Tables(spark, data_dir)

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(resolved)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    storage, resolved = _resolve(spark, path)
+    return storage.getContentSummary(resolved).getLength()
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match a glob pattern, in ascending order."""
     storage, resolved = _resolve(spark, pattern)

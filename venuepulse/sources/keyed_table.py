@@ -4,13 +4,14 @@ import re
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from venuepulse.operators.combine import stack
+from venuepulse.operators.ordered import greatest_per_key
 from venuepulse.session import cached
 from venuepulse.sources import filesystem
 from venuepulse.sources.schemas import empty_table
@@ -99,12 +100,16 @@ class KeyedTable:
         return self._newest(layers)
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        stacked = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
-        return stacked.where(F.col("_age") == 1).drop("_layer", "_age")
+        """The first layer is the large one. It is not shuffled while the later ones can be broadcast."""
+        snapshot, *later = layers
+        if not later:
+            return snapshot
+        changes = stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later))
+        changed_keys = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
+        if len(later) > 1:
+            changes = greatest_per_key(changes, self.keys, ["_layer"])
+        return snapshot.join(changed_keys, same_key, "left_anti").unionByName(changes.drop("_layer"))
 
     def _live_parts(self, as_of: str | None = None) -> list[_Part]:
         """The last complete snapshot and the complete folders after it, oldest first."""

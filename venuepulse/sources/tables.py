@@ -4,8 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuepulse.sources import filesystem
 from venuepulse.sources.schemas import TABLE_SCHEMAS
 
+# Spark makes no scan task smaller than this, by default.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Below this, a shuffle takes longer than the work it would share out.
+_WORTH_SPREADING_BYTES = 400 * 2**10
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -26,6 +32,16 @@ class Tables:
         """A table with all the columns its files have, declared or not."""
         return self.spark.read.parquet(self.path(name))
 
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """A table whose rows each take much work, dealt out to all cores if its scan would leave some idle.
+
+        A large table has enough scan tasks already, and is not shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if _WORTH_SPREADING_BYTES < filesystem.size(self.spark, self.path(name)) < cores * _SMALLEST_SPLIT_BYTES / 2:
+            return self.read(name).repartition(cores)
+        return self.read(name)
+
     @property
     def businesses(self) -> DataFrame:
         """One row per listing. An id may be listed more than once."""
@@ -34,7 +50,7 @@ class Tables:
     @property
     def checkins(self) -> DataFrame:
         """One row per business and delivery, with the visit times packed into ``date``."""
-        return self.read("checkins")
+        return self.read_for_parsing("checkins")
 
     @property
     def reviews(self) -> DataFrame:

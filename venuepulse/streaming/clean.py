@@ -58,7 +58,11 @@ class ContinuousCleaning(StreamingJob):
 
     def _add(self, raw_lines: DataFrame, label: str) -> None:
         with cached(raw_lines) as lines:
-            map_concurrently(self.spark, lambda name: self._folders[name].append(_cleaned(name, lines), label), DATASETS)
+
+            def append(dataset: str) -> None:
+                self._folders[dataset].append(_cleaned(dataset, lines), label)
+
+            map_concurrently(self.spark, append, DATASETS)
 
 
 def _cleaned(dataset: str, raw_lines: DataFrame) -> DataFrame:

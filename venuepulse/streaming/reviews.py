@@ -116,29 +116,26 @@ class ReviewTipPairs(StreamingJob):
         return self._pairs.read()
 
     def _add(self, events: DataFrame, label: str) -> None:
+        if self._events.has(label):
+            return
         with cached(events.distinct()) as arrived:
+            known = self._events.read(matching=_in_adjoining_weeks(arrived).select(*self._PLACE))
+            sightings = stack([arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
+            nearby = sightings.groupBy(*self._events.keys).agg(F.bool_and("is_new").alias("is_new"))
+            # Pairs go first: after a stop between the two, the replay finds the same events new.
+            self._pairs.append(self._new_pairs(nearby), label)
             self._events.upsert(arrived, label)
-            week = F.col("week")
-            seeking = arrived.withColumn("week", F.explode(F.array(week - 1, week, week + 1)))
-            known = self._events.read(matching=seeking.select(*self._PLACE))
-            self._pairs.upsert(self._match(seeking, known), label)
-
-    def _match(self, seeking: DataFrame, known: DataFrame) -> DataFrame:
-        partners = known.withColumnsRenamed({"review_id": "partner_id", "time": "partner_time"})
-        is_review, time, partner_time = F.col("review_id").isNotNull(), F.col("time"), F.col("partner_time")
-        reach = duration(PAIR_REACH)
+
+    def _new_pairs(self, events: DataFrame) -> DataFrame:
+        is_tip = F.col("review_id").isNull()
+        reviews = events.where(~is_tip).withColumnRenamed("time", "review_time")
+        tips = events.where(is_tip).drop("review_id").withColumnsRenamed({"time": "tip_time", "is_new": "new_tip"})
+        review_time, reach = F.col("review_time"), duration(PAIR_REACH)
         return (
-            seeking.withColumn("wants_tip", is_review)
-            .join(partners.withColumn("wants_tip", F.col("partner_id").isNull()), [*self._PLACE, "wants_tip"])
-            .where(partner_time.between(time - reach, time + reach))
-            .select(
-                F.coalesce("review_id", "partner_id").alias("review_id"),
-                "user_id",
-                "business_id",
-                F.when(is_review, time).otherwise(partner_time).alias("review_time"),
-                F.when(is_review, partner_time).otherwise(time).alias("tip_time"),
-            )
-            .distinct()
+            reviews.join(_in_adjoining_weeks(tips), list(self._PLACE))
+            .where(F.col("is_new") | F.col("new_tip"))
+            .where(F.col("tip_time").between(review_time - reach, review_time + reach))
+            .select("review_id", "user_id", "business_id", "review_time", "tip_time")
         )
 
     @property
@@ -147,9 +144,14 @@ class ReviewTipPairs(StreamingJob):
         return self._table("events", schema, [*self._PLACE, "time", "review_id"])
 
     @property
-    def _pairs(self) -> KeyedTable:
+    def _pairs(self) -> BatchFolder:
         schema = """
             review_id string, user_id string, business_id string,
             review_time timestamp_ntz, tip_time timestamp_ntz
         """
-        return self._table("pairs", schema, ["review_id", "user_id", "business_id", "review_time", "tip_time"])
+        return BatchFolder(self.spark, f"{self.folder}/pairs", schema)
+
+
+def _in_adjoining_weeks(events: DataFrame) -> DataFrame:
+    week = F.col("week")
+    return events.withColumn("week", F.explode(F.array(week - 1, week, week + 1)))
