@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, fetch
@@ -14,6 +15,7 @@ from tests.frames import frame
 from venuepulse.models.categories import suggest_categories
 from venuepulse.models.closures import closed_business_scores
 from venuepulse.models.forecast import checkin_forecast
+from venuepulse.models.logistic import fit_scorer
 from venuepulse.models.offsets import SHRINKAGE, predict_ratings
 from venuepulse.models.review_bursts import suspicious_review_bursts
 from venuepulse.models.topics import review_topics
@@ -241,3 +243,12 @@ def test_a_ring_of_friends_is_suspicious_but_a_festival_is_not(spark):
     assert found.count() == 2 * len(mondays)
     flagged = found.where("suspicious").select("business_id", "week_start", "tied_share", "newcomer_share")
     assert_rows(flagged, [("boosted", rush, 8 / 9, 8 / 9)])
+
+
+@pytest.mark.parametrize(("labels", "chance"), [([], 0.5), ([0, 0], 0.0), ([1], 1.0)])
+def test_scores_exist_without_both_labels_to_learn_from(spark, labels, chance):
+    def examples(values):
+        return frame(spark, "label int", zip(values)).withColumn("features", array_to_vector(F.lit([1.0])))
+
+    score = fit_scorer(examples(labels), "chance", regularization=0.01, iterations=5)
+    assert_rows(score(examples([None])).select("chance"), [(chance,)])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.frames import frame
-from venuepulse.jobs.aggregate import facts_from_cleaned_zone
+from venuepulse.jobs.aggregate import cleaned_inputs
+from venuepulse.plans.weekly import weekly_facts
 from venuepulse.queries import live, publishing
 from venuepulse.queries.crosscheck import crosscheck_sql
 from venuepulse.queries.workspace import with_flat_lists
@@ -99,7 +100,7 @@ def test_late_reviews_are_set_aside_whole(spark, odd_tables, tmp_path):
 def test_the_aggregate_stage_reads_a_continuously_cleaned_zone(spark, odd_tables, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     ContinuousCleaning(spark, lake.root).run(filled_inbox(Tables(spark, odd_tables).raw_lines, tmp_path).stream())
-    facts = with_flat_lists(facts_from_cleaned_zone(lake))
+    facts = with_flat_lists(weekly_facts(*cleaned_inputs(lake)))
     assert_matches_sql(facts, crosscheck_sql(publishing.job_end_to_end), odd_tables)
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from venuepulse.graph.links import FriendGraph
 from venuepulse.operators.combine import stack
-from venuepulse.operators.skew import SaltedTable
+from venuepulse.operators.skew import SaltedTable, salted_join
 from venuepulse.sources.scratch import materialize
 
 _HOLDS_A_YEAR = r"(^|,)\s*\d{4}\s*(,|\z)"
+# Most users are reached within this many hops. Dropping their links makes the thin tail cheap.
+_LEVELS_PER_PRUNING = 4
 
 
 def friend_hops(user_profiles: DataFrame) -> DataFrame:
@@ -20,14 +22,26 @@ def friend_hops(user_profiles: DataFrame) -> DataFrame:
     elite = user_profiles.where(F.col("elite").rlike(_HOLDS_A_YEAR)).select("user_id").distinct()
     levels = [materialize(graph.users.join(elite, "user_id").select("node", F.col("node").alias("elite")))]
 
-    with SaltedTable.of(graph.links, ["node"]).pinned() as links:
-        while not levels[-1].isEmpty():
-            reached = links.join(levels[-1]).select(F.col("neighbour").alias("node"), "elite")
-            # Friendship goes both ways, so anyone reached again is on one of the last two levels.
-            seen = stack(levels[-2:]).select("node", F.lit(True).alias("seen"))
-            nearest = stack([reached, seen]).groupBy("node").agg(F.min("elite"), F.count("seen") == 0)
-            levels.append(materialize(nearest.toDF("node", "elite", "is_new").where("is_new").drop("is_new")))
+    links = SaltedTable.of(graph.links, ["node"])
+    while not levels[-1].isEmpty():
+        if len(levels) % _LEVELS_PER_PRUNING == 0:
+            unused = links.join(stack(levels[-1 - _LEVELS_PER_PRUNING : -1]), "left_anti")
+            links = SaltedTable.of(materialize(unused), ["node"])
+        levels.append(materialize(_next_level(links, levels)))
 
     found = stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    named = graph.with_id(found, "elite", "nearest_elite_id")
+    named = salted_join(found, graph.users.toDF("nearest_elite_id", "elite"), ["elite"])
     return graph.users.join(named, "node", "left").select("user_id", "hops", "nearest_elite_id")
+
+
+def _next_level(links: SaltedTable, levels: list[DataFrame]) -> DataFrame:
+    reached = links.join(levels[-1]).select(F.col("neighbour").alias("node"), "elite")
+    # Friendship goes both ways, so anyone reached again is on one of the last two levels.
+    seen = stack(levels[-2:]).select("node", F.lit(True).alias("seen"))
+    return (
+        stack([reached, seen])
+        .groupBy("node")
+        .agg(F.min("elite").alias("elite"), F.bool_or("seen").alias("seen"))
+        .where(F.col("seen").isNull())
+        .drop("seen")
+    )

@@ -41,10 +41,6 @@ class FriendGraph:
             links = links.select(both_ways.alias("node", "neighbour"))
         return cls(users, materialize(links.select("node", "neighbour").distinct()))
 
-    def with_id(self, rows: DataFrame, node: str, name: str) -> DataFrame:
-        """Replace a column of nodes, which may repeat often or be null, by a column of their ids."""
-        return salted_join(rows, self.users.toDF(name, node), [node], "left").drop(node)
-
 
 def with_both_ends(links: SaltedTable, values: DataFrame, column: str) -> DataFrame:
     """Add a value per node to two-way links, as ``node_<column>`` and ``neighbour_<column>``."""

@@ -51,11 +51,8 @@ class StoredSeries:
 
 def _changed_weeks(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The weeks that got events, and the later ones whose carried rating moved because of them."""
-    weeks = total_by(
-        stack([stored, arrived.withColumn("arrived", F.lit(True))]),
-        *_KEYS,
-        stored_stars=F.max("average_stars"),
-        arrived=F.bool_or("arrived"),
-    )
+    # Both are weekly totals already, so one shuffle by business can serve the sums and the window.
+    both = stack([stored, arrived.withColumn("arrived", F.lit(True))]).repartition("business_id")
+    weeks = total_by(both, *_KEYS, stored_stars=F.max("average_stars"), arrived=F.bool_or("arrived"))
     carried = weeks.withColumn("average_stars", carried_rating(shown_rating(mean_stars())))
     return carried.where(F.col("arrived") | (F.col("average_stars") != F.col("stored_stars")))

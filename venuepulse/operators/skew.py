@@ -65,14 +65,16 @@ class SaltedTable:
             return self.rows.join(copies, self._join_keys, how).drop(_SALT)
         # A hot key is sure to match in some slice, so its copies for empty slices are left out.
         marked = self.rows.withColumn("_matched", F.lit(True))
-        joined = marked.join(_spread(copies, self._join_keys), self._join_keys, "right")
+        spread = copies.repartition(shuffle_partitions(other.sparkSession), *self._join_keys)
+        joined = marked.join(spread, self._join_keys, "right")
         unmatchable = ((self.slices == 1) | ~all_present(*self.keys)) & (F.col(_SALT) == 0)
         return joined.where(F.col("_matched") | unmatchable).drop(_SALT, "_matched")
 
     @contextmanager
     def pinned(self) -> Iterator[Self]:
         """Keep the rows partitioned on the executors, so that repeated joins shuffle only the other side."""
-        with cached(_spread(self.rows, self._join_keys).sortWithinPartitions(*self._join_keys)) as rows:
+        partitioned = self.rows.repartition(_task_count(self.rows, _min_hot_rows(self.rows)), *self._join_keys)
+        with cached(partitioned.sortWithinPartitions(*self._join_keys)) as rows:
             yield replace(self, rows=rows.hint("merge"))
 
     @property
@@ -112,16 +114,16 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         )
         .where(F.greatest("_left_strips", "_right_strips") > 1)
     )
-    tile = [*keys, "_left", "_right"]
+    tile, tasks = [*keys, "_left", "_right"], max(_task_count(side, tile_rows) for side in (left, right))
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        tiled = (
+        return (
             side.join(strips, list(keys), "left")
             .withColumn(own, _pick(side, F.greatest(f"{own}_strips", F.lit(1))))
             .withColumn(other, _each(F.greatest(f"{other}_strips", F.lit(1))))
             .drop("_left_strips", "_right_strips")
+            .repartition(tasks, *tile)
         )
-        return _spread(tiled, tile)
 
     joined = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile)
     return joined.drop("_left", "_right")
@@ -129,16 +131,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of slices of a row's key, or None if no key is hot."""
-    spark = rows.sparkSession
-    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    if _stored_in_under(rows, min_hot_rows * _BYTES_PER_ID):
+    if _stored_ids(rows) < _min_hot_rows(rows):
         return None
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     most_frequent = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS))
     row_count, frequent = rows.agg(F.count("*"), most_frequent).first()
 
     # Slices are well under a partition's size, since several may hash to the same one.
-    slice_rows = max(min_hot_rows, row_count / (8 * shuffle_partitions(spark)))
+    slice_rows = max(_min_hot_rows(rows), row_count / (8 * shuffle_partitions(rows.sparkSession)))
     hot = {item: math.ceil(count / slice_rows) for item, count in frequent if count > slice_rows}
     if not hot:
         return None
@@ -146,11 +146,12 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.when(key_hash.isin(*hot), lookup[key_hash]).otherwise(1)
 
 
-def _stored_in_under(rows: DataFrame, byte_count: int) -> bool:
-    """Whether the rows come from files so small that no key in them can be worth splitting."""
+def _stored_ids(rows: DataFrame) -> float:
+    """About how many ids the files behind the rows could hold; infinite if that isn't cheap to tell."""
     files = rows.inputFiles()
-    sizes = (filesystem.size(rows.sparkSession, unquote(file)) for file in files)
-    return 0 < len(files) <= _FEW_FILES and sum(sizes) < byte_count
+    if not 0 < len(files) <= _FEW_FILES:
+        return math.inf
+    return sum(filesystem.size(rows.sparkSession, unquote(file)) for file in files) / _BYTES_PER_ID
 
 
 def _pick(rows: DataFrame, slices: Column) -> Column:
@@ -163,6 +164,14 @@ def _each(slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), slices - 1))
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """With the count given, Spark won't merge partitions that are small but fan out widely."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+def _task_count(rows: DataFrame, ids_per_task: int) -> int:
+    """The session's shuffle partitions, or fewer for a small table.
+
+    Given a count, Spark won't merge partitions that are small themselves but fan out widely in a join.
+    """
+    wanted = min(_stored_ids(rows) / ids_per_task, shuffle_partitions(rows.sparkSession))
+    return max(1, math.ceil(wanted))
+
+
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))

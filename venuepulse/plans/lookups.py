@@ -8,15 +8,20 @@ from venuepulse.operators.skew import salted_join
 from venuepulse.plans.listings import listing_attributes
 
 
-def active_listings(checkins: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The listings that appear in the weekly facts, found without building the facts."""
-    visited = checkins.where(F.col("date").isNotNull()).select("business_id")
-    active = visited.union(reviews.select("business_id")).distinct()
-    return salted_join(listing_attributes(businesses), active, ["business_id"], "left_semi")
+def active_ids(checkins: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``business_id`` of everything that gives a weekly fact, found without building the facts."""
+    visited = checkins.where(F.col("date").isNotNull())
+    return visited.select("business_id").union(reviews.select("business_id"))
+
+
+def active_listings(businesses: DataFrame, active: DataFrame) -> DataFrame:
+    """The listings whose ``business_id`` occurs in ``active``, which are weekly facts or ``active_ids``."""
+    ids = active.select("business_id").distinct()
+    return salted_join(listing_attributes(businesses), ids, ["business_id"], "left_semi")
 
 
 def business_category_bridge(listings: DataFrame) -> DataFrame:
-    """The distinct ``business_id``, ``name`` and ``category`` of active listings or weekly facts."""
+    """The distinct ``business_id``, ``name`` and ``category`` of the listings."""
     category = F.explode(list_items(listings, "categories")).alias("category")
     return listings.select("business_id", "name", category).distinct()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from venuepulse.jobs.backfill import RatingsByYear
 from venuepulse.jobs.refresh import StoredSeries
@@ -16,9 +16,11 @@ from venuepulse.sources.tables import Tables
 def incremental_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly series built from three deliveries, with how each row has changed since the first."""
     tables, series = Tables(spark, data_dir), StoredSeries(spark, scratch_folder(spark, "series"))
-    for number, landed in enumerate(deliveries(MID_YEAR, LAST_QUARTER)):
-        series.add_delivery(tables.checkins.where(landed), tables.reviews.where(landed), f"delivery-{number}")
-    return series.changes_since("delivery-0")
+    arrivals = _with_redelivery(deliveries(MID_YEAR, LAST_QUARTER))
+    for label, landed in arrivals:
+        series.add_delivery(tables.checkins.where(landed), tables.reviews.where(landed), label)
+    first_label, _ = arrivals[0]
+    return series.changes_since(first_label)
 
 
 def year_backfill(spark: SparkSession, data_dir: str, years: Iterable[int] = (2021, 2022)) -> DataFrame:
@@ -33,8 +35,8 @@ def business_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of each business, after merging the updates in two deliveries."""
     tables, current = Tables(spark, data_dir), CurrentListings(spark, scratch_folder(spark, "listings"))
     current.start(tables.businesses)
-    for number, landed in enumerate(deliveries(MID_YEAR)):
-        current.add_delivery(tables.business_updates.where(landed), f"delivery-{number}")
+    for label, landed in _with_redelivery(deliveries(MID_YEAR)):
+        current.add_delivery(tables.business_updates.where(landed), label)
     return current.read()
 
 
@@ -69,3 +71,9 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weeks after they happened the events of each table land."""
     tables = Tables(spark, data_dir)
     return quality.delivery_lateness(tables.checkins, tables.reviews, tables.tips)
+
+
+def _with_redelivery(parts: list[Column]) -> list[tuple[str, Column]]:
+    """Labelled deliveries, of which the last comes twice, as after a retry."""
+    labelled = [(f"delivery-{number}", part) for number, part in enumerate(parts)]
+    return [*labelled, labelled[-1]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from venuepulse.functions.text import join_list
-from venuepulse.jobs.aggregate import publish
+from venuepulse.jobs.aggregate import Inputs, publish
 from venuepulse.jobs.land import write_lines
 from venuepulse.plans.weekly import weekly_facts
 from venuepulse.settings import configured_database
@@ -52,7 +52,7 @@ def facts_of(tables: Tables) -> DataFrame:
 def published_lake(tables: Tables) -> Lake:
     """Zones in which the weekly facts of the input tables and their lookups are published."""
     lake = scratch_lake(tables.spark)
-    publish(lake, facts_of(tables))
+    publish(lake, Inputs(tables.checkins, tables.reviews, tables.businesses))
     return lake
 
 

@@ -42,6 +42,7 @@ class BusinessTotals(StreamingJob):
         span = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
         return (
             stack([known, arrived])
+            .repartition("business_id")
             .groupBy("business_id", "week_start")
             .agg(*sums("checkin_count"), *span)
             .groupBy("business_id")
