@@ -1,5 +1,7 @@
 """Distances on the globe, and a grid for finding near points with an equi-join."""
 
+import math
+from collections.abc import Sequence
 from itertools import product
 from typing import TypeVar
 
@@ -12,6 +14,8 @@ EARTH_RADIUS_METRES = 6_371_000.0
 # Three indexes of this range fit into one 64-bit cell number.
 _CELLS_PER_AXIS = 2**21
 
+# The three columns of ``in_space``.
+Point = Sequence[ColumnOrName]
 Index = TypeVar("Index", Column, int)
 
 
@@ -32,28 +36,43 @@ def metres_between(here: ColumnOrName, there: ColumnOrName) -> Column:
     return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(north_south + east_west, F.lit(1.0))))
 
 
-def grid_point(place: ColumnOrName, reach_metres: float) -> Column:
-    """A location as x, y and z in space, measured in cells of a grid for searches up to ``reach_metres``.
-
-    The cells are cubes twice the reach wide, so the poles and the date line are nothing special.
-    """
+def in_space(place: ColumnOrName) -> list[Column]:
+    """A location as x, y and z, in metres from the centre of the globe."""
     latitude, longitude = _radians(place)
-    radius_in_cells = min(EARTH_RADIUS_METRES / (2 * reach_metres), _CELLS_PER_AXIS / 4)
     unit = [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
-    return F.array(*(axis * radius_in_cells for axis in unit))
+    return [axis * EARTH_RADIUS_METRES for axis in unit]
+
+
+def chord_metres(here: Point, there: Point) -> Column:
+    """The straight line between two points. It ranks them like ``metres_between``, without trigonometry."""
+    x, y, z = (as_column(one) - as_column(other) for one, other in zip(here, there, strict=True))
+    return F.sqrt(x * x + y * y + z * z)
+
 
+def chord_of_arc(metres: float) -> float:
+    """The ``chord_metres`` of two points that are this far apart along the surface."""
+    return 2 * EARTH_RADIUS_METRES * math.sin(min(metres / EARTH_RADIUS_METRES, math.pi) / 2)
 
-def grid_cell(point: ColumnOrName) -> Column:
-    """The number of the cell that holds a ``grid_point``."""
-    return _cell_number(*(F.floor(as_column(point)[axis]) for axis in range(3)))
 
+def grid_cell(point: Point, reach_metres: float) -> Column:
+    """The number of a point's cell, in a grid made for searches up to ``reach_metres``.
 
-def each_cell_in_reach(point: ColumnOrName) -> Column:
-    """One row for each of the eight cells that between them hold everything in reach of a ``grid_point``."""
-    lowest = _cell_number(*(F.floor(as_column(point)[axis] - 0.5) for axis in range(3)))
+    The cells are cubes twice the reach wide, so the poles and the date line are nothing special.
+    """
+    return _cell_number(*(F.floor(axis) for axis in _in_cells(point, reach_metres)))
+
+
+def each_cell_in_reach(point: Point, reach_metres: float) -> Column:
+    """One row for each of the eight cells that between them hold everything in reach of a point."""
+    lowest = _cell_number(*(F.floor(axis - 0.5) for axis in _in_cells(point, reach_metres)))
     return F.explode(F.array(*(lowest + _cell_number(*step) for step in product((0, 1), repeat=3))))
 
 
+def _in_cells(point: Point, reach_metres: float) -> list[Column]:
+    narrowest = 2 * EARTH_RADIUS_METRES / _CELLS_PER_AXIS
+    return [as_column(axis) / max(2 * reach_metres, narrowest) for axis in point]
+
+
 def _cell_number(x: Index, y: Index, z: Index) -> Index:
     return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
 

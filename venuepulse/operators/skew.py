@@ -12,7 +12,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Literal, Self
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,6 @@ _DEFAULT_TILE_ROWS = 1_000
 # Any key beyond the 500 most frequent holds at most 0.2% of the rows, and is joined unsplit.
 _MAX_HOT_KEYS = 500
 _BYTES_PER_ID = 25
-_FEW_FILES = 32
 _SALT = "_salt"
 
 
@@ -147,11 +145,8 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _stored_ids(rows: DataFrame) -> float:
-    """About how many ids the files behind the rows could hold; infinite if that isn't cheap to tell."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
-        return math.inf
-    return sum(filesystem.size(rows.sparkSession, unquote(file)) for file in files) / _BYTES_PER_ID
+    """About how many ids the files behind the rows could hold."""
+    return filesystem.input_bytes(rows) / _BYTES_PER_ID
 
 
 def _pick(rows: DataFrame, slices: Column) -> Column:

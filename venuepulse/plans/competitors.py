@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuepulse.functions.geo import each_cell_in_reach, grid_cell, grid_point, location, metres_between
-from venuepulse.operators.ordered import top_per_group
+from venuepulse.functions import geo
+from venuepulse.operators.ordered import top_per_group, with_position
 from venuepulse.operators.skew import salted_join, tiled_join
 from venuepulse.plans.listings import named_categories
 from venuepulse.sources.scratch import materialize
 
 # Businesses that agree in both form one site, and have the same competitors elsewhere.
 _SITE = ["place", "categories"]
+_POINT = ["x", "y", "z"]
+_OTHER_POINT = ["other_x", "other_y", "other_z"]
+# Distance and site number are ranked as one 63-bit value, which resolves a kilometre to two micrometres.
+_DISTANCE_STEPS = 2**29
+_SITE_NUMBERS = 2**33
 
 
 def nearby_competitors(businesses: DataFrame, reach_metres: float = 1000.0) -> DataFrame:
@@ -19,15 +24,19 @@ def nearby_competitors(businesses: DataFrame, reach_metres: float = 1000.0) -> D
     The search runs between sites, so a default location shared by countless listings is searched once.
     """
     located = materialize(_located(businesses))
-    sites = materialize(_sites(located).withColumn("point", grid_point("place", reach_metres)))
-    surroundings = sites.join(_competing_sites(sites, reach_metres), "site_id", "left")
+    sites = _sites(located)
+    others = sites.select(
+        F.col("site").alias("other_site"), F.col("first_id").alias("other_id"), F.col("place").alias("other_place")
+    )
+    competition = salted_join(materialize(_competing_sites(sites, reach_metres)), others, ["other_site"])
 
     has_housemates = (F.size("categories") > 0) & (F.col("size") > 1)
-    housemate = F.when(F.col("business_id") == F.col("site_id"), F.col("second_id")).otherwise(F.col("site_id"))
-    next_door = F.when(has_housemates, F.struct(F.lit(0.0).alias("metres"), housemate.alias("other_id")))
-    nearest = F.least(next_door, "nearest_elsewhere")
+    housemate = F.when(F.col("business_id") == F.col("first_id"), F.col("second_id")).otherwise(F.col("first_id"))
+    next_door = F.struct(F.lit(0.0).alias("metres"), housemate.alias("other_id"))
+    elsewhere = F.struct(geo.metres_between("place", "other_place").alias("metres"), "other_id")
+    nearest = F.least(F.when(has_housemates, next_door), F.when(F.col("other_id").isNotNull(), elsewhere))
     at_site = F.when(has_housemates, F.col("size") - 1).otherwise(0)
-    return salted_join(located, surroundings, _SITE).select(
+    return salted_join(located, sites.join(competition, "site", "left"), _SITE).select(
         "business_id",
         (at_site + F.coalesce("competitors_elsewhere", F.lit(0))).alias("competitor_count"),
         nearest["other_id"].alias("nearest_id"),
@@ -40,7 +49,7 @@ def _located(businesses: DataFrame) -> DataFrame:
         businesses.withColumn("category", F.explode_outer(named_categories(businesses)))
         .groupBy("business_id")
         .agg(
-            F.min(location("latitude", "longitude")).alias("place"),
+            F.min(geo.location("latitude", "longitude")).alias("place"),
             F.sort_array(F.collect_set("category")).alias("categories"),
         )
         .where(F.col("place").isNotNull())
@@ -48,36 +57,39 @@ def _located(businesses: DataFrame) -> DataFrame:
 
 
 def _sites(located: DataFrame) -> DataFrame:
-    """Each site's ``size`` and its two least ids, which settle every tie for the nearest."""
+    """Each site's ``size`` and its two least ids, which settle all ties. Sites are numbered in id order."""
     least_ids = (
         top_per_group(located, _SITE, ["business_id"], 2)
         .groupBy(*_SITE)
-        .agg(F.min("business_id").alias("site_id"), F.max("business_id").alias("second_id"))
+        .agg(F.min("business_id").alias("first_id"), F.max("business_id").alias("second_id"))
     )
-    return least_ids.join(located.groupBy(*_SITE).agg(F.count("*").alias("size")), _SITE)
+    sites = least_ids.join(located.groupBy(*_SITE).agg(F.count("*").alias("size")), _SITE)
+    return with_position(sites.withColumns(dict(zip(_POINT, geo.in_space("place"), strict=True))), ["first_id"], "site")
 
 
 def _competing_sites(sites: DataFrame, reach_metres: float) -> DataFrame:
-    """Sites meet only if they share a category and a grid cell, and are aggregated as they meet."""
+    """Per site, its competitors at other sites and the nearest ``other_site``.
+
+    Sites meet only if they share a category and a grid cell. The aggregates are plain numbers, so a
+    meeting is added up on the spot and is never stored, sorted or shuffled.
+    """
     by_category = sites.withColumn("category", F.explode("categories"))
-    searching = by_category.select("site_id", *_SITE, "category", each_cell_in_reach("point").alias("cell"))
+    searching = by_category.select(
+        "category", geo.each_cell_in_reach(_POINT, reach_metres).alias("cell"), "site", "categories", *_POINT
+    )
     found = by_category.select(
         "category",
-        grid_cell("point").alias("cell"),
-        F.col("site_id").alias("other_id"),
-        F.col("place").alias("other_place"),
-        F.col("size").alias("other_size"),
+        geo.grid_cell(_POINT, reach_metres).alias("cell"),
+        *(F.col(column).alias(f"other_{column}") for column in ("site", "size", *_POINT)),
         F.filter("categories", lambda category: category < F.col("category")).alias("lesser_categories"),
     )
+    share_of_reach = geo.chord_metres(_POINT, _OTHER_POINT) / geo.chord_of_arc(reach_metres)
+    rank = F.floor(share_of_reach * _DISTANCE_STEPS) * _SITE_NUMBERS + F.col("other_site")
     return (
         tiled_join(searching, found, ["category", "cell"])
-        .withColumn("metres", metres_between("place", "other_place"))
-        .where((F.col("site_id") != F.col("other_id")) & (F.col("metres") <= reach_metres))
+        .where((share_of_reach <= 1) & (F.col("site") != F.col("other_site")))
         # Two sites meet once per shared category, and count only in the first.
         .where(~F.arrays_overlap("categories", "lesser_categories"))
-        .groupBy("site_id")
-        .agg(
-            F.sum("other_size").alias("competitors_elsewhere"),
-            F.min(F.struct("metres", "other_id")).alias("nearest_elsewhere"),
-        )
+        .groupBy("site")
+        .agg(F.sum("other_size").alias("competitors_elsewhere"), (F.min(rank) % _SITE_NUMBERS).alias("other_site"))
     )

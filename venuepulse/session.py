@@ -47,7 +47,9 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
     It is loaded at once, so that later joins are planned with its true size and partitioning.
     """
-    table.persist()
+    # Without this, a small aggregate would be cached in as many pieces as the session has shuffle partitions.
+    with default_conf(table.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        table.persist()
     try:
         table.count()
         yield table

@@ -1,9 +1,13 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
+import math
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_FEW_FILES = 32
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -12,10 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(resolved)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
-    storage, resolved = _resolve(spark, path)
-    return storage.getContentSummary(resolved).getLength()
+def input_bytes(table: DataFrame) -> float:
+    """The size of the files behind a table, for recognising small ones. Infinite if they are many or none."""
+    files = table.inputFiles()
+    if not 0 < len(files) <= _FEW_FILES:
+        return math.inf
+    located = (_resolve(table.sparkSession, unquote(file)) for file in files)
+    return sum(storage.getFileStatus(path).getLen() for storage, path in located)
 
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:

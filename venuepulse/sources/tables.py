@@ -37,10 +37,10 @@ class Tables:
 
         A large table has enough scan tasks already, and is not shuffled.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        if _WORTH_SPREADING_BYTES < filesystem.size(self.spark, self.path(name)) < cores * _SMALLEST_SPLIT_BYTES / 2:
-            return self.read(name).repartition(cores)
-        return self.read(name)
+        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        if _WORTH_SPREADING_BYTES < filesystem.input_bytes(table) < _SMALLEST_SPLIT_BYTES * cores / 2:
+            return table.repartition(cores)
+        return table
 
     @property
     def businesses(self) -> DataFrame:
