@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import EAGER_SPLITTING, write_odd_tables
-from venuepulse.session import default_conf, open_session
+from venuepulse.runtime.session import default_conf, open_session
 
 
 @pytest.fixture(scope="session")

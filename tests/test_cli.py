@@ -7,7 +7,7 @@ import pytest
 
 from tests.test_stages import settings_with_delivery
 from venuepulse import cli
-from venuepulse.session import default_conf
+from venuepulse.runtime.session import default_conf
 from venuepulse.settings import Settings, SettingsError, read_config
 
 EXAMPLE = Path(__file__).parent.parent / "conf" / "example.toml"

@@ -14,7 +14,7 @@ from venuepulse.operators.iteration import iterate
 from venuepulse.operators.ordered import earlier, greatest_per_key, so_far, top_per_group, with_position, with_running
 from venuepulse.operators.skew import SaltedTable, salted_join, tiled_join, with_group_totals
 from venuepulse.operators.spans import merge_spans
-from venuepulse.session import default_conf
+from venuepulse.runtime.session import default_conf
 
 pytestmark = pytest.mark.usefixtures("eager_splitting")
 

@@ -7,7 +7,7 @@ import pytest
 
 from venuepulse.queries import dashboard, market, trace, weeks
 from venuepulse.queries.catalog import QUERIES
-from venuepulse.session import default_conf
+from venuepulse.runtime.session import default_conf
 
 ANALYSES = [name for name, query in QUERIES.items() if getmodule(query) in (weeks, market, trace)]
 

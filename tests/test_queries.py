@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql
 from tests.odd_tables import EAGER_SPLITTING, write_tables
 from venuepulse.queries.catalog import QUERIES
 from venuepulse.queries.crosscheck import crosscheck_sql
-from venuepulse.session import default_conf
+from venuepulse.runtime.session import default_conf
 
 STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := crosscheck_sql(query))}
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.frames import frame
-from venuepulse.sources import scratch
+from venuepulse.runtime import scratch
 from venuepulse.sources.batch_folder import BatchFolder
 from venuepulse.sources.database import Database, embedded_database
-from venuepulse.sources.json_lines import CORRUPT_RECORD, read_json_lines
+from venuepulse.sources.json_lines import CORRUPT_RECORD, object_outline, read_json_lines
 from venuepulse.sources.keyed_table import KeyedTable
 from venuepulse.sources.lake import read_parts
 from venuepulse.sources.schemas import conform
@@ -32,6 +32,16 @@ class TestJsonLines:
         records = read_json_lines(spark, str(tmp_path)).drop(CORRUPT_RECORD)
         assert records.dtypes == [("a", "double"), ("b.c", "struct<d:array<boolean>>")]
 
+    def test_a_repeated_key_takes_its_last_value(self, spark, tmp_path):
+        (tmp_path / "lines.json").write_text('{"a": 1, "a": 2, "b": 4.0}\n{"a": 3}\n}')
+        assert_rows(read_json_lines(spark, str(tmp_path)), [(2, 4.0, None), (3, None, None), (None, None, "}")])
+
+    def test_a_huge_value_is_kept_whole(self, spark, tmp_path):
+        (tmp_path / "lines.json").write_text('{"a": "\\":%s", "b": 1}' % ("x" * 21_000_000))
+        assert_rows(read_json_lines(spark, str(tmp_path)).select(F.length("a"), "b"), [(21_000_002, 1)])
+        outline = F.schema_of_variant(object_outline(F.col("value")))
+        assert_rows(spark.read.text(str(tmp_path)).select(outline), [("OBJECT<a: STRING, b: BIGINT>",)])
+
     def test_a_misfit_value_costs_neither_the_other_fields_nor_its_text(self, spark, tmp_path):
         line = '{"a": {"not": "a number"}, "b": "kept"}'
         (tmp_path / "lines.json").write_text(line)

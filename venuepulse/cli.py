@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venuepulse.jobs.serve import Dashboard, Source
 from venuepulse.jobs.stages import STAGES, run_stage
 from venuepulse.queries.catalog import QUERIES
-from venuepulse.session import open_session
+from venuepulse.runtime.session import open_session
 from venuepulse.settings import Settings, SettingsError, read_config
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from venuepulse.graph.links import FriendGraph, with_both_ends
 from venuepulse.operators.skew import SaltedTable, salted_join, with_group_totals
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 
 def friend_components(user_profiles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from venuepulse.graph.links import FriendGraph
 from venuepulse.operators.combine import stack
 from venuepulse.operators.skew import SaltedTable, salted_join
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 _HOLDS_A_YEAR = r"(^|,)\s*\d{4}\s*(,|\z)"
 # Most users are reached within this many hops. Dropping their links makes the thin tail cheap.

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuepulse.graph.links import friendships
 from venuepulse.operators.skew import salted_join, tiled_join
 from venuepulse.plans.events import dated
-from venuepulse.sources.scratch import materialize
+from venuepulse.plans.friends import friendships
+from venuepulse.runtime.scratch import materialize
 
 
 def friend_influence(user_profiles: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Building the graph from the users' friend lists.
-
-A link needs a profile at both ends. Repeats and links to oneself are ignored, and two users are friends
-if either lists the other.
-"""
+"""The friend lists as a stored graph of numbered nodes."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -10,13 +6,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuepulse.functions.text import padded_list_items, strip
 from venuepulse.operators.ordered import with_rising_id
 from venuepulse.operators.skew import SaltedTable, salted_join
-from venuepulse.sources.scratch import materialize
-
-# What a friend list holds in place of an id.
-_PLACEHOLDERS = ("", "None")
+from venuepulse.plans.friends import listed_friends
+from venuepulse.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -34,7 +27,7 @@ class FriendGraph:
     def of(cls, user_profiles: DataFrame, directed: bool = False) -> Self:
         """The graph with each friendship in both directions, or if ``directed`` only as it was listed."""
         users = with_rising_id(user_profiles.select("user_id").distinct(), ["user_id"], "node")
-        listed = _listed(salted_join(user_profiles.select("user_id", "friends"), users, ["user_id"]))
+        listed = listed_friends(salted_join(user_profiles.select("user_id", "friends"), users, ["user_id"]))
         links = salted_join(listed.drop("user_id"), users.toDF("friend_id", "neighbour"), ["friend_id"])
         if not directed:
             both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
@@ -50,25 +43,3 @@ def with_both_ends(links: SaltedTable, values: DataFrame, column: str) -> DataFr
         F.col(column).alias(f"neighbour_{column}"),
     )
     return links.with_rows(turned).join(values).withColumnRenamed(column, f"node_{column}")
-
-
-def friendships(user_profiles: DataFrame) -> DataFrame:
-    """Each friendship once, with ``user_id`` below ``friend_id``, and which of the two list it."""
-    known = user_profiles.select(F.col("user_id").alias("friend_id")).distinct()
-    upwards = F.col("user_id") < F.col("friend_id")
-    return (
-        salted_join(_listed(user_profiles.select("user_id", "friends")), known, ["friend_id"], "left_semi")
-        .groupBy(F.least("user_id", "friend_id"), F.greatest("user_id", "friend_id"))
-        .agg(F.bool_or(upwards), F.bool_or(~upwards))
-        .toDF("user_id", "friend_id", "user_lists", "friend_lists")
-    )
-
-
-def _listed(profiles: DataFrame) -> DataFrame:
-    friend = F.col("friend_id")
-    return (
-        profiles.withColumn("friend_id", F.explode(padded_list_items(profiles, "friends")))
-        .withColumn("friend_id", strip(friend))
-        .where(~friend.isin(*_PLACEHOLDERS) & (friend != F.col("user_id")))
-        .drop("friends")
-    )

@@ -12,7 +12,7 @@ from venuepulse.graph.links import FriendGraph
 from venuepulse.operators.combine import stack, sums
 from venuepulse.operators.iteration import iterate
 from venuepulse.operators.skew import SaltedTable, salted_join
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 _POOL = -1
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from venuepulse.graph.links import FriendGraph, with_both_ends
 from venuepulse.operators.combine import stack, sums
 from venuepulse.operators.skew import SaltedTable
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 
 def friend_triangles(user_profiles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from venuepulse.functions.dates import week_key
 from venuepulse.functions.stars import shown_rating
 from venuepulse.plans.events import dated
-from venuepulse.session import cached, map_concurrently
+from venuepulse.runtime.session import cached, map_concurrently
 
 _SCHEMA = "business_id string, week int, review_count bigint, average_stars double, year int"
 

@@ -12,7 +12,7 @@ from venuepulse.functions.text import has_text, words
 from venuepulse.models.folds import business_fold
 from venuepulse.operators.skew import salted_join
 from venuepulse.plans.listings import business_categories
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 _FOLDS = 5
 # Added to every review. It measures each category's overall share, and decides when no real word is known.

@@ -8,8 +8,8 @@ from venuepulse.models.folds import business_fold
 from venuepulse.models.logistic import fit_scorer
 from venuepulse.operators.combine import stack
 from venuepulse.plans.events import activity, dated
-from venuepulse.session import map_concurrently
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
+from venuepulse.runtime.session import map_concurrently
 
 _FOLDS = 3
 # The present is the day by which this share of businesses was last seen. A few stray dates cannot move it.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuepulse.plans.events import total_by, weekly_totals
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 _HALF_LIFE_WEEKS = 8
 _SEASON_HISTORY = timedelta(weeks=4 * 52)

@@ -17,7 +17,7 @@ from venuepulse.functions.stars import HIGHEST_STARS, LOWEST_STARS, mean_stars,
 from venuepulse.operators.combine import sums
 from venuepulse.operators.skew import SaltedTable, salted_join
 from venuepulse.plans.events import dated
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 SHRINKAGE = 5.0
 _MAX_STEPS = 200

@@ -13,7 +13,7 @@ from venuepulse.operators.combine import stack
 from venuepulse.operators.ordered import top_per_group, with_position
 from venuepulse.operators.skew import salted_join
 from venuepulse.plans.events import dated
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 _LINKED_REVIEWS = 3
 _NEIGHBOURS = 10

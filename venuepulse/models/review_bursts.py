@@ -14,7 +14,7 @@ from venuepulse.graph.influence import shared_visits
 from venuepulse.operators.skew import salted_join
 from venuepulse.plans.events import dated
 from venuepulse.plans.trends import numbered_weeks, trailing_sum
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 _WEEK = ["business_id", "week_start"]
 _BASELINE_WEEKS = 26

@@ -10,7 +10,7 @@ from venuepulse.functions.text import has_text, words
 from venuepulse.models.logistic import fit_scorer
 from venuepulse.operators.combine import stack
 from venuepulse.plans.events import dated
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 # Hashing needs no vocabulary, and fixes the model's size at 2 MB whatever the amount of text.
 _FEATURES = 2**18

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions.text import has_text, words
 from venuepulse.plans.events import dated
+from venuepulse.runtime.scratch import materialize
 from venuepulse.sources.schemas import empty_table
-from venuepulse.sources.scratch import materialize
 
 # The model holds one number per topic and word, so this bounds what is collected and broadcast.
 _VOCABULARY_SIZE = 10_000

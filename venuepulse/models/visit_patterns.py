@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuepulse.plans.events import activity, timed, total_by
-from venuepulse.session import map_concurrently
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
+from venuepulse.runtime.session import map_concurrently
 
 _HOURS = range(24)
 # k-means can settle on a poor grouping, so it starts from several seeds and the tightest result is kept.

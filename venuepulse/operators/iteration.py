@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 
 def iterate(

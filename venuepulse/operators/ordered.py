@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from venuepulse.functions.columns import ColumnOrName, as_column
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 Aggregate = Callable[[ColumnOrName], Column]
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuepulse.functions.columns import all_present
-from venuepulse.session import cached, shuffle_partitions
-from venuepulse.sources import filesystem
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime import filesystem
+from venuepulse.runtime.scratch import materialize
+from venuepulse.runtime.session import cached, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti", "right"]
 
@@ -32,6 +32,7 @@ _DEFAULT_MIN_HOT_ROWS = 10_000
 _DEFAULT_TILE_ROWS = 1_000
 # Any key beyond the 500 most frequent holds at most 0.2% of the rows, and is joined unsplit.
 _MAX_HOT_KEYS = 500
+_MAX_BROADCAST_ROWS = 500_000
 _BYTES_PER_ID = 25
 _SALT = "_salt"
 
@@ -85,6 +86,16 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: JoinT
     return SaltedTable.of(many, keys).join(few, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count a table of ids or other short values now, and tell whether every executor can hold it."""
+    return rows.count() <= _MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it fits. A larger one is shuffled, and left to adaptive skew handling."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add its group's aggregates to every row with non-null keys.
 
@@ -101,17 +112,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     strip in a tile of its own. So the work per tile is bounded, however large the key is.
     """
     tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(_DEFAULT_TILE_ROWS)))
-    is_left = F.col("is_left")
-    strips = materialize(
-        left.select(*keys, F.lit(True).alias("is_left"))
-        .unionByName(right.select(*keys, F.lit(False).alias("is_left")))
-        .groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if(is_left) / tile_rows).alias("_left_strips"),
-            F.ceil(F.count_if(~is_left) / tile_rows).alias("_right_strips"),
-        )
-        .where(F.greatest("_left_strips", "_right_strips") > 1)
-    )
+    strips = broadcast_if_few(materialize(_strips_of_large_keys(left, right, keys, tile_rows)))
     tile, tasks = [*keys, "_left", "_right"], max(_task_count(side, tile_rows) for side in (left, right))
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -127,6 +128,20 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop("_left", "_right")
 
 
+def _strips_of_large_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    is_left = F.col("is_left")
+    return (
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .unionByName(right.select(*keys, F.lit(False).alias("is_left")))
+        .groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if(is_left) / tile_rows).alias("_left_strips"),
+            F.ceil(F.count_if(~is_left) / tile_rows).alias("_right_strips"),
+        )
+        .where(F.greatest("_left_strips", "_right_strips") > 1)
+    )
+
+
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of slices of a row's key, or None if no key is hot."""
     if _stored_ids(rows) < _min_hot_rows(rows):

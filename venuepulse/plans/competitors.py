@@ -7,7 +7,7 @@ from venuepulse.functions import geo
 from venuepulse.operators.ordered import top_per_group, with_position
 from venuepulse.operators.skew import salted_join, tiled_join
 from venuepulse.plans.listings import named_categories
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 # Businesses that agree in both form one site, and have the same competitors elsewhere.
 _SITE = ["place", "categories"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from venuepulse.functions.columns import all_present
 from venuepulse.operators.ordered import top_per_group
 from venuepulse.operators.skew import salted_join, tiled_join
-from venuepulse.sources.scratch import materialize
+from venuepulse.runtime.scratch import materialize
 
 # Prolific users beyond what one mask holds go through the tiled join like anyone else.
 _MASK_BITS = 63

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions.dates import month_number
 from venuepulse.functions.stars import mean_stars
-from venuepulse.graph.links import friendships
 from venuepulse.operators.combine import stack, sums
 from venuepulse.plans.events import contributions, dated
+from venuepulse.plans.friends import friendships
 
 
 def user_summary(user_profiles: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuepulse.queries.workspace import MID_YEAR, deliveries
-from venuepulse.sources.scratch import scratch_folder
+from venuepulse.runtime.scratch import scratch_folder
 from venuepulse.sources.tables import Tables
 from venuepulse.streaming.checkins import BusinessTotals, CategoryWindows, CheckinSpells
 from venuepulse.streaming.clean import ContinuousCleaning

@@ -9,7 +9,7 @@ from venuepulse.jobs.refresh import StoredSeries
 from venuepulse.jobs.upsert import CurrentListings
 from venuepulse.plans import listings, quality, versions
 from venuepulse.queries.workspace import LAST_QUARTER, MID_YEAR, NEW_YEAR, deliveries, facts_of, landed_before
-from venuepulse.sources.scratch import scratch_folder
+from venuepulse.runtime.scratch import scratch_folder
 from venuepulse.sources.tables import Tables
 
 

@@ -12,10 +12,10 @@ from venuepulse.functions.text import join_list
 from venuepulse.jobs.aggregate import Inputs, publish
 from venuepulse.jobs.land import write_lines
 from venuepulse.plans.weekly import weekly_facts
+from venuepulse.runtime.scratch import scratch_folder
 from venuepulse.settings import configured_database
 from venuepulse.sources.database import Database, embedded_database
 from venuepulse.sources.lake import Lake
-from venuepulse.sources.scratch import scratch_folder
 from venuepulse.sources.tables import Tables
 
 # Days at which the tables' history is cut into deliveries, by ``landed_at``.

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuepulse.sources import filesystem
+from venuepulse.runtime import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

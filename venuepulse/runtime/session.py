@@ -1,5 +1,7 @@
 """Opening a Spark session, and sharing one between pieces of work."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_DEFAULTS = {
+_SESSION_CONF = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_defaults_lock = threading.Lock()
+_defaults_held: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def open_session(app_name: str = "venuepulse", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the given settings on top of those from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_SESSION_CONF, **(conf or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,15 +35,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Apply, for the length of the block, those settings that the session has not chosen itself.
+
+    Blocks in several threads may overlap; a setting then stays until the last of them ends.
+    """
+    with _defaults_lock:
+        held = [key for key in defaults if _defaults_held[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            spark.conf.set(key, defaults[key])
+            _defaults_held[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in held:
+                _defaults_held[spark, key] -= 1
+                if not _defaults_held[spark, key]:
+                    del _defaults_held[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

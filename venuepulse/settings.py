@@ -10,8 +10,8 @@ from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
-from venuepulse.jobs.aggregate import WEEKLY_FACTS
 from venuepulse.sources.database import Database
+from venuepulse.sources.schemas import WEEKLY_FACTS
 
 PREFIX = "spark.venuepulse."
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from venuepulse.sources import filesystem
+from venuepulse.runtime import filesystem
 from venuepulse.sources.schemas import empty_table
 
 

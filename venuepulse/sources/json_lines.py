@@ -4,11 +4,23 @@ Spark's own reader turns a line that holds an array into several rows or none, a
 follows the first object. Here such lines are kept as corrupt records, like those that were cut off.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    FractionalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from venuepulse.functions.text import has_text
+from venuepulse.runtime.session import default_conf
 from venuepulse.sources.schemas import as_struct
 
 # The text of a line that is not a JSON object.
@@ -16,9 +28,17 @@ CORRUPT_RECORD = "_corrupt_record"
 # The text of an object with a value that doesn't fit its declared type and was read as null.
 MISFIT_RECORD = "_misfit_record"
 
+# The session setting under which ``object_outline`` takes a repeated key's last value, like the other parsers.
+REPEATED_KEYS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# What lies between the quotes of a JSON text.
+_TEXT = r'(?:[^"\\]++|\\.)*+'
+_VARIANT_TEXT_LIMIT = 20_000_000
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # A busy business's visit times can exceed the default limit of 20 million characters.
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": CORRUPT_RECORD,
 }
 
@@ -31,7 +51,13 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | N
     lines = spark.read.text(path).toDF("line")
     if schema is not None:
         return parse_lines(lines, schema)
-    inferred = spark.read.options(**_STANDARD_JSON).json(path).schema
+    try:
+        inferred = spark.read.options(**_STANDARD_JSON).json(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+        # Spark's faster inference gives up on a whole dataset if a single line repeats a key.
+        inferred = _schema_of_outlines(lines)
     return parse_lines(lines, inferred).drop(MISFIT_RECORD)
 
 
@@ -42,7 +68,7 @@ def parse_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
 
     line, record, is_object = F.col("line"), F.col("_record"), F.col("_is_object")
     # Only lines on which the schema failed are parsed again, to tell bad JSON from a misfit value.
-    parses_as_object = record[CORRUPT_RECORD].isNull() | _leading_object(line).isNotNull()
+    parses_as_object = record[CORRUPT_RECORD].isNull() | _leading_outline(line).isNotNull()
     return (
         lines.where(has_text(line))
         .withColumn("_record", F.from_json(line, with_failures, _STANDARD_JSON))
@@ -56,13 +82,36 @@ def parse_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
     )
 
 
-def parse_object(line: Column) -> Column:
-    """The line as a variant if it is a JSON object, else null."""
-    return F.when(_is_single_value(line), _leading_object(line))
+def object_outline(line: Column) -> Column:
+    """The line's keys and types as a variant, or null if it is not a JSON object. See ``REPEATED_KEYS_ALLOWED``."""
+    return F.when(_is_single_value(line), _leading_outline(line))
+
+
+def _schema_of_outlines(lines: DataFrame) -> StructType:
+    with default_conf(lines.sparkSession, REPEATED_KEYS_ALLOWED):
+        merged = lines.agg(F.schema_of_variant_agg(object_outline(F.col("line")))).first()[0]
+    return _column_type(DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<")))
+
+
+def _column_type(found: DataType) -> DataType:
+    """The type under which the values of a merged variant type can be stored."""
+    match found:
+        case StructType(fields=[_, *_]):
+            return StructType([StructField(field.name, _column_type(field.dataType)) for field in found])
+        case ArrayType():
+            return ArrayType(_column_type(found.elementType))
+        case FractionalType():
+            return DoubleType()
+        case LongType() | BooleanType():
+            return found
+    return StringType()
 
 
-def _leading_object(line: Column) -> Column:
-    return F.when(line.rlike(r"^\s*\{"), F.try_parse_json(line))
+def _leading_outline(line: Column) -> Column:
+    """The variant parser refuses very long texts. Emptying a long line's texts leaves its outline as it is."""
+    emptied = F.regexp_replace(line, rf'("{_TEXT}"\s*:)|("){_TEXT}(")', "$1$2$3")
+    parsable = F.when(F.octet_length(line) > _VARIANT_TEXT_LIMIT, emptied).otherwise(line)
+    return F.when(line.rlike(r"^\s*\{"), F.try_parse_json(parsable))
 
 
 def _is_single_value(line: Column) -> Column:

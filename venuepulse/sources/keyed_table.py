@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from venuepulse.operators.combine import stack
 from venuepulse.operators.ordered import greatest_per_key
-from venuepulse.session import cached
-from venuepulse.sources import filesystem
+from venuepulse.runtime import filesystem
+from venuepulse.runtime.session import cached
 from venuepulse.sources.schemas import empty_table
 
 _LABEL = r"[\w.-]+"

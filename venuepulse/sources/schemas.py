@@ -1,4 +1,4 @@
-"""Declared schemas of the delivered data."""
+"""Declared schemas of the delivered and the published data."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,19 @@ TABLE_SCHEMAS = {
     "dashboard_picks": "pick_id bigint, category string, name string",
 }
 
+# The published outputs, named alike as folders, database tables and SQL views.
+WEEKLY_FACTS = "weekly_facts"
+CATEGORIES = "categories"
+BUSINESS_CATEGORIES = "business_categories"
+OUTPUT_SCHEMAS = {
+    WEEKLY_FACTS: """
+        business_id string, week int, checkin_count bigint, average_stars double,
+        name string, state string, categories array<string>
+    """,
+    CATEGORIES: "category string",
+    BUSINESS_CATEGORIES: "business_id string, name string, category string",
+}
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """The schema itself, or the one that the DDL text describes."""

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuepulse.sources import filesystem
+from venuepulse.runtime import filesystem
 from venuepulse.sources.schemas import TABLE_SCHEMAS
 
 # Spark makes no scan task smaller than this, by default.

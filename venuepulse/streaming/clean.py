@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuepulse.operators.combine import stack
 from venuepulse.plans.cleaning import LIST_COLUMNS, clean
-from venuepulse.session import cached, map_concurrently
+from venuepulse.runtime.session import cached, map_concurrently
 from venuepulse.sources.batch_folder import BatchFolder
 from venuepulse.sources.json_lines import CORRUPT_RECORD, parse_lines
 from venuepulse.sources.lake import Lake, Zone

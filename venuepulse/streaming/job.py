@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from venuepulse.session import default_conf
+from venuepulse.runtime.session import default_conf
 from venuepulse.sources.keyed_table import KeyedTable
 
 # State is never evicted, so it belongs on the executors' disks and not on their heaps.

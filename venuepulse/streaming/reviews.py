@@ -12,7 +12,7 @@ from venuepulse.operators.combine import stack
 from venuepulse.operators.ordered import greatest_per_key
 from venuepulse.plans.events import timed, total_by
 from venuepulse.plans.versions import superseding
-from venuepulse.session import cached
+from venuepulse.runtime.session import cached
 from venuepulse.sources.batch_folder import BatchFolder
 from venuepulse.sources.keyed_table import KeyedTable
 from venuepulse.streaming.job import StreamingJob
