@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venuepulse.functions.dates import week_start
+from venuepulse.functions.dates import duration, week_start
 from venuepulse.operators.combine import stack, sums
 from venuepulse.operators.spans import merge_spans
 from venuepulse.plans.events import activity, dated, timed, total_by, weekly_totals
@@ -99,7 +99,7 @@ class CheckinSpells(StreamingJob):
 
     Spark's session windows would send all of a business to one task, and drop late check-ins. Here spells
     are stored per business and week, so a late check-in reopens only its week. Reading then joins the
-    spells that cross a Sunday midnight. The gap allows at most 48 spells a day, which bounds every group.
+    few that cross a Sunday midnight. The gap allows at most 336 spells a week, which bounds each stored row.
     """
 
     def start(self, checkins: DataFrame) -> list[StreamingQuery]:
@@ -107,8 +107,10 @@ class CheckinSpells(StreamingJob):
 
     def read(self) -> DataFrame:
         pieces = self._weeks.read().select("business_id", F.inline("spells"))
-        spells = merge_spans(pieces, ["business_id"], SPELL_GAP, *sums("checkin_count"))
-        return spells.where(F.col("checkin_count") >= 2)
+        gap = duration(SPELL_GAP)
+        may_cross = week_start(F.col("first_time") - gap) != week_start(F.col("last_time") + gap)
+        joined = merge_spans(pieces.where(may_cross), ["business_id"], SPELL_GAP, *sums("checkin_count"))
+        return stack([pieces.where(~may_cross), joined]).where(F.col("checkin_count") >= 2)
 
     def _add(self, checkins: DataFrame, label: str) -> None:
         moments = total_by(timed(activity(checkins)), "business_id", F.col("time").alias("first_time"))
