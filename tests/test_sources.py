@@ -9,7 +9,7 @@ from tests.comparison import assert_rows
 from tests.frames import frame
 from venuepulse.runtime import scratch
 from venuepulse.sources.batch_folder import BatchFolder
-from venuepulse.sources.database import Database, embedded_database
+from venuepulse.sources.database import Database, Split, embedded_database
 from venuepulse.sources.json_lines import CORRUPT_RECORD, object_outline, read_json_lines
 from venuepulse.sources.keyed_table import KeyedTable
 from venuepulse.sources.lake import read_parts
@@ -103,6 +103,7 @@ class TestDatabase:
         assert_rows(stored, self.ROWS)
         assert stored.where(F.col("name") == "").count() == 1
         assert stored.rdd.getNumPartitions() == database.connections
+        assert_rows(database.read_table(spark, "things", self.SCHEMA, Split("week", 2, 10)), self.ROWS)
 
     def test_rows_doubled_by_a_repeated_task_are_repaired(self, spark, monkeypatch):
         write, attempts = Database._write, []

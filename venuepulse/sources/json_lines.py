@@ -43,8 +43,8 @@ _STANDARD_JSON = {
 }
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """The records in a file or folder.
+def read_json_lines(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+    """The records in some files or folders.
 
     Without a schema one is inferred from all lines, which keeps rare fields but takes a second pass.
     """

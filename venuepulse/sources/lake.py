@@ -26,9 +26,8 @@ class Lake:
         return f"{self.root.rstrip('/')}/{zone}"
 
     def path(self, zone: Zone, dataset: str) -> str:
-        """The folder of a dataset. The raw zone is a single text table, partitioned by dataset."""
-        folder = f"dataset={dataset}" if zone == Zone.RAW else dataset
-        return f"{self.zone_path(zone)}/{folder}"
+        """The folder of a Parquet dataset."""
+        return f"{self.zone_path(zone)}/{dataset}"
 
     def read(self, zone: Zone, dataset: str, schema: str | None = None) -> DataFrame:
         """A Parquet dataset, with the given schema or else that of its files."""
