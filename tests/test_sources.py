@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.frames import frame
+from venuepulse.functions.json_text import object_outline
 from venuepulse.runtime import scratch
 from venuepulse.sources.batch_folder import BatchFolder
 from venuepulse.sources.database import Database, Split, embedded_database
-from venuepulse.sources.json_lines import CORRUPT_RECORD, object_outline, read_json_lines
+from venuepulse.sources.json_lines import CORRUPT_RECORD, read_json_lines
 from venuepulse.sources.keyed_table import KeyedTable
 from venuepulse.sources.lake import read_parts
 from venuepulse.sources.schemas import conform
@@ -36,6 +37,12 @@ class TestJsonLines:
         (tmp_path / "lines.json").write_text('{"a": 1, "a": 2, "b": 4.0}\n{"a": 3}\n}')
         assert_rows(read_json_lines(spark, str(tmp_path)), [(2, 4.0, None), (3, None, None), (None, None, "}")])
 
+    def test_a_key_in_another_case_gets_a_column_of_its_own(self, spark, tmp_path):
+        (tmp_path / "lines.json").write_text('{"Name": "odd", "in": [{"A": 1}]}\n{"name": "usual", "in": [{"a": 2}]}')
+        records = scratch.materialize(read_json_lines(spark, str(tmp_path)))
+        found = records.select("name", "Name_2", "in.a", "in.A_2")
+        assert_rows(found, [(None, "odd", [None], [1]), ("usual", None, [2], [None])])
+
     def test_a_huge_value_is_kept_whole(self, spark, tmp_path):
         (tmp_path / "lines.json").write_text('{"a": "\\":%s", "b": 1}' % ("x" * 21_000_000))
         assert_rows(read_json_lines(spark, str(tmp_path)).select(F.length("a"), "b"), [(21_000_002, 1)])

@@ -71,9 +71,7 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
-def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions side by side, so that small ones don't leave the cluster idle.
 
     Returns when all have ended, raising the first failure if there was one.

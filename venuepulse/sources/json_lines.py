@@ -1,24 +1,17 @@
-"""JSON lines, read so that every non-blank line gives exactly one record.
+"""JSON lines, read so that every non-blank line gives exactly one record and none can spoil the others.
 
 Spark's own reader turns a line that holds an array into several rows or none, and ignores whatever
 follows the first object. Here such lines are kept as corrupt records, like those that were cut off.
 """
 
+from collections import Counter
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    FractionalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql import types as T
 
+from venuepulse.functions import json_text
 from venuepulse.functions.text import has_text
 from venuepulse.runtime.session import default_conf
 from venuepulse.sources.schemas import as_struct
@@ -28,12 +21,6 @@ CORRUPT_RECORD = "_corrupt_record"
 # The text of an object with a value that doesn't fit its declared type and was read as null.
 MISFIT_RECORD = "_misfit_record"
 
-# The session setting under which ``object_outline`` takes a repeated key's last value, like the other parsers.
-REPEATED_KEYS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
-# What lies between the quotes of a JSON text.
-_TEXT = r'(?:[^"\\]++|\\.)*+'
-_VARIANT_TEXT_LIMIT = 20_000_000
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,9 +28,11 @@ _STANDARD_JSON = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": CORRUPT_RECORD,
 }
+# Otherwise one stray 'Name' could stand in for 'name', whose values would then all be read as null.
+_EXACT_KEYS = {"spark.sql.caseSensitive": "true"}
 
 
-def read_json_lines(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.StructType | str | None = None) -> DataFrame:
     """The records in some files or folders.
 
     Without a schema one is inferred from all lines, which keeps rare fields but takes a second pass.
@@ -51,69 +40,65 @@ def read_json_lines(spark: SparkSession, path: str | list[str], schema: StructTy
     lines = spark.read.text(path).toDF("line")
     if schema is not None:
         return parse_lines(lines, schema)
-    try:
-        inferred = spark.read.options(**_STANDARD_JSON).json(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-        # Spark's faster inference gives up on a whole dataset if a single line repeats a key.
-        inferred = _schema_of_outlines(lines)
-    return parse_lines(lines, inferred).drop(MISFIT_RECORD)
+    return parse_lines(lines, _inferred_schema(spark, path)).drop(MISFIT_RECORD)
 
 
-def parse_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Replace the column ``line`` by the schema's fields, ``CORRUPT_RECORD`` and ``MISFIT_RECORD``."""
-    fields = [field for field in as_struct(schema) if field.name != CORRUPT_RECORD]
-    with_failures = StructType([*fields, StructField(CORRUPT_RECORD, StringType())])
+    fields = T.StructType([field for field in as_struct(schema) if field.name != CORRUPT_RECORD])
+    with_failures = T.StructType([*fields, T.StructField(CORRUPT_RECORD, T.StringType())])
 
     line, record, is_object = F.col("line"), F.col("_record"), F.col("_is_object")
     # Only lines on which the schema failed are parsed again, to tell bad JSON from a misfit value.
-    parses_as_object = record[CORRUPT_RECORD].isNull() | _leading_outline(line).isNotNull()
+    parses_as_object = record[CORRUPT_RECORD].isNull() | json_text.leading_object_outline(line).isNotNull()
     return (
         lines.where(has_text(line))
-        .withColumn("_record", F.from_json(line, with_failures, _STANDARD_JSON))
-        .withColumn("_is_object", parses_as_object & _is_single_value(line))
+        .withColumn("_record", F.from_json(line, with_failures, _STANDARD_JSON).cast(_unambiguous(with_failures)))
+        .withColumn("_is_object", parses_as_object & json_text.is_single_value(line))
         .select(
             *(column for column in lines.columns if column != "line"),
-            *(F.when(is_object, record[field.name]).alias(field.name) for field in fields),
+            *(F.when(is_object, record[name]).alias(name) for name in _unambiguous(fields).names),
             F.when(~is_object, line).alias(CORRUPT_RECORD),
             F.when(is_object, record[CORRUPT_RECORD]).alias(MISFIT_RECORD),
         )
     )
 
 
-def object_outline(line: Column) -> Column:
-    """The line's keys and types as a variant, or null if it is not a JSON object. See ``REPEATED_KEYS_ALLOWED``."""
-    return F.when(_is_single_value(line), _leading_outline(line))
-
-
-def _schema_of_outlines(lines: DataFrame) -> StructType:
-    with default_conf(lines.sparkSession, REPEATED_KEYS_ALLOWED):
-        merged = lines.agg(F.schema_of_variant_agg(object_outline(F.col("line")))).first()[0]
-    return _column_type(DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<")))
+def _inferred_schema(spark: SparkSession, path: str | list[str]) -> T.StructType:
+    with default_conf(spark, _EXACT_KEYS | json_text.REPEATED_KEYS_ALLOWED):
+        try:
+            return spark.read.options(**_STANDARD_JSON).json(path).schema
+        except AnalysisException as error:
+            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+        # The faster inference above gives up on a whole dataset if a single line repeats a key.
+        outlines = F.schema_of_variant_agg(json_text.object_outline(F.col("value")))
+        merged = spark.read.text(path).agg(outlines).first()[0]
+        return _storable(as_struct(merged.replace("OBJECT<", "STRUCT<")))
 
 
-def _column_type(found: DataType) -> DataType:
-    """The type under which the values of a merged variant type can be stored."""
+def _storable(found: T.DataType) -> T.DataType:
+    """The column type for the values of a merged variant type."""
     match found:
-        case StructType(fields=[_, *_]):
-            return StructType([StructField(field.name, _column_type(field.dataType)) for field in found])
-        case ArrayType():
-            return ArrayType(_column_type(found.elementType))
-        case FractionalType():
-            return DoubleType()
-        case LongType() | BooleanType():
+        case T.StructType(fields=[_, *_]):
+            return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in found])
+        case T.ArrayType():
+            return T.ArrayType(_storable(found.elementType))
+        case T.FractionalType():
+            return T.DoubleType()
+        case T.LongType() | T.BooleanType():
             return found
-    return StringType()
-
-
-def _leading_outline(line: Column) -> Column:
-    """The variant parser refuses very long texts. Emptying a long line's texts leaves its outline as it is."""
-    emptied = F.regexp_replace(line, rf'("{_TEXT}"\s*:)|("){_TEXT}(")', "$1$2$3")
-    parsable = F.when(F.octet_length(line) > _VARIANT_TEXT_LIMIT, emptied).otherwise(line)
-    return F.when(line.rlike(r"^\s*\{"), F.try_parse_json(parsable))
-
-
-def _is_single_value(line: Column) -> Column:
-    """Spark's parsers stop after the first value, but inside an array they must read on to the end."""
-    return F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))).eqNullSafe(2)
+    return T.StringType()
+
+
+def _unambiguous(data_type: T.DataType) -> T.DataType:
+    """The type with a number on keys that differ only in case: ``name`` stays, and ``Name`` becomes ``Name_2``."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_unambiguous(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    spellings, names = Counter(), {}
+    for key in sorted(data_type.names, reverse=True):
+        spellings[key.lower()] += 1
+        names[key] = key if spellings[key.lower()] == 1 else f"{key}_{spellings[key.lower()]}"
+    return T.StructType([T.StructField(names[field.name], _unambiguous(field.dataType)) for field in data_type])
