@@ -7,6 +7,7 @@ import pytest
 
 from tests.test_stages import settings_with_delivery
 from venuepulse import cli
+from venuepulse.queries.catalog import QUERIES
 from venuepulse.runtime.session import default_conf
 from venuepulse.settings import Settings, SettingsError, read_config
 
@@ -82,3 +83,10 @@ def test_mistakes_are_explained(capsys, arguments, message):
     with pytest.raises(SystemExit):
         cli.main(arguments)
     assert message in capsys.readouterr().err
+
+
+def test_help_says_what_every_query_gives(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__ and f"{name}: {query.__doc__}" in shown for name, query in QUERIES.items())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuepulse.jobs.serve import Dashboard, Source
 from venuepulse.jobs.stages import STAGES, run_stage
-from venuepulse.queries.catalog import QUERIES
+from venuepulse.queries.catalog import QUERIES, query_guide
 from venuepulse.runtime.session import open_session
 from venuepulse.settings import Settings, SettingsError, read_config
 
@@ -70,8 +70,13 @@ def _parser() -> argparse.ArgumentParser:
     browse.add_argument("--source", choices=get_args(Source), default="storage")
     browse.set_defaults(action=_browse)
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of input tables")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query on a folder of input tables",
+        epilog=query_guide(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     query.add_argument("tables", help="the folder of the input tables")
     query.set_defaults(action=_query)
 

@@ -65,7 +65,8 @@ def fit_offsets(reviews: DataFrame, tolerance: float) -> Offsets:
     """Fit until every business's offset is certain to be within ``tolerance`` stars of the optimum."""
     pairs = materialize(_rated_pairs(reviews))
     mean = pairs.agg(mean_stars(F.sum("star_total"), F.sum("rating_count"))).first()[0]
-    mean = mean or (LOWEST_STARS + HIGHEST_STARS) / 2
+    if mean is None:
+        mean = (LOWEST_STARS + HIGHEST_STARS) / 2
     count = F.col("rating_count")
     surplus, user_weight = F.col("star_total") - mean * count, F.sum(count) + SHRINKAGE
 
@@ -75,10 +76,12 @@ def fit_offsets(reviews: DataFrame, tolerance: float) -> Offsets:
     ):
 
         def absorbed_by_users(directions: DataFrame) -> DataFrame:
+            """If business offsets move by ``direction``, how much of that their users' offsets take back."""
             moved = by_business.join(directions).groupBy("user_id")
             users = moved.agg((F.sum(count * F.col("direction")) / user_weight).alias("reaction"))
             return by_user.join(users).groupBy("business_id").agg(F.sum(count * F.col("reaction")).alias("absorbed"))
 
+        # Each business's equation, with the residual it has while all business offsets are still zero.
         start = pairs.groupBy("user_id").agg(
             (F.sum(surplus) / user_weight).alias("user_offset"), (SHRINKAGE / user_weight).alias("slack")
         )
@@ -105,16 +108,16 @@ def _solve(equations: DataFrame, absorbed_by_users: Callable[[DataFrame], DataFr
     effect = weight * direction - F.col("absorbed")
 
     state = materialize(equations).withColumns({"offset": F.lit(0.0), "direction": F.lit(0.0)})
-    last_size = 1.0
+    last_norm = 1.0
     for _ in range(_MAX_STEPS):
-        size, error = state.agg(F.sum(residual**2 / weight), F.max(F.abs(residual) / F.col("row_sum"))).first()
+        norm, error = state.agg(F.sum(residual**2 / weight), F.max(F.abs(residual) / F.col("row_sum"))).first()
         if error is None or error <= tolerance:
             return state.select("business_id", "rating_count", "star_total", "offset")
-        state = state.withColumn("direction", residual / weight + size / last_size * direction)
+        state = state.withColumn("direction", residual / weight + norm / last_norm * direction)
         state = materialize(state.join(absorbed_by_users(state.select("business_id", "direction")), "business_id"))
-        step = size / state.agg(F.sum(direction * effect)).first()[0]
+        step = norm / state.agg(F.sum(direction * effect)).first()[0]
         moved = {"offset": F.col("offset") + step * direction, "residual": residual - step * effect}
-        state, last_size = state.withColumns(moved).drop("absorbed"), size
+        state, last_norm = state.withColumns(moved).drop("absorbed"), norm
     raise RuntimeError(f"The offsets are not within {tolerance} stars after {_MAX_STEPS} steps")
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,22 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (ingest, weeks, publishing, dashboard, upkeep, market, people, predictions, live, storage, trace)
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _queries_in(module: ModuleType) -> dict[str, Query]:
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is module and not name.startswith("_")
+    }
+
+
+QUERIES = {name: query for module in _MODULES for name, query in _queries_in(module).items()}
+
+
+def query_guide() -> str:
+    """Every query's name and what it gives, grouped by subject."""
+    sections = [
+        [module.__doc__, *(f"  {name}: {query.__doc__}" for name, query in _queries_in(module).items())]
+        for module in _MODULES
+    ]
+    return "\n\n".join("\n".join(lines) for lines in sections)

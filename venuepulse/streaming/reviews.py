@@ -10,6 +10,7 @@ from venuepulse.functions.dates import duration, week_number
 from venuepulse.functions.stars import mean_stars
 from venuepulse.operators.combine import stack
 from venuepulse.operators.ordered import greatest_per_key
+from venuepulse.operators.skew import salted_join
 from venuepulse.plans.events import timed, total_by
 from venuepulse.plans.versions import superseding
 from venuepulse.runtime.session import cached
@@ -100,8 +101,8 @@ class UniqueTips(StreamingJob):
 class ReviewTipPairs(StreamingJob):
     """Reviews paired with tips that the same user left at the same business within a week.
 
-    Every distinct event is stored under its user, business and week. A batch is matched against just the
-    weeks next to its own events, so neither a late partner nor a very active user makes the join grow.
+    Every distinct event is stored under its user, business and week, so a partner is found however late it
+    lands. A batch is matched against just the weeks next to its own events, not a user's whole history.
     """
 
     _PLACE = ("user_id", "business_id", "week")
@@ -118,13 +119,12 @@ class ReviewTipPairs(StreamingJob):
     def _add(self, events: DataFrame, label: str) -> None:
         if self._events.has(label):
             return
-        with cached(events.distinct()) as arrived:
-            known = self._events.read(matching=_in_adjoining_weeks(arrived).select(*self._PLACE))
-            sightings = stack([arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
-            nearby = sightings.groupBy(*self._events.keys).agg(F.bool_and("is_new").alias("is_new"))
+        known = self._events.read(matching=_in_adjoining_weeks(events.select(*self._PLACE).distinct()))
+        sightings = stack([events.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
+        with cached(sightings.groupBy(*self._events.keys).agg(F.bool_and("is_new").alias("is_new"))) as nearby:
             # Pairs go first: after a stop between the two, the replay finds the same events new.
             self._pairs.append(self._new_pairs(nearby), label)
-            self._events.upsert(arrived, label)
+            self._events.upsert(nearby.where("is_new"), label)
 
     def _new_pairs(self, events: DataFrame) -> DataFrame:
         is_tip = F.col("review_id").isNull()
@@ -132,7 +132,7 @@ class ReviewTipPairs(StreamingJob):
         tips = events.where(is_tip).drop("review_id").withColumnsRenamed({"time": "tip_time", "is_new": "new_tip"})
         review_time, reach = F.col("review_time"), duration(PAIR_REACH)
         return (
-            reviews.join(_in_adjoining_weeks(tips), list(self._PLACE))
+            salted_join(reviews, _in_adjoining_weeks(tips), self._PLACE)
             .where(F.col("is_new") | F.col("new_tip"))
             .where(F.col("tip_time").between(review_time - reach, review_time + reach))
             .select("review_id", "user_id", "business_id", "review_time", "tip_time")
