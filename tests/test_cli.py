@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.test_stages import settings_with_delivery
+from tests.small_delivery import settings_with_delivery
 from venuepulse import cli
 from venuepulse.queries.catalog import QUERIES
 from venuepulse.runtime.session import default_conf
