@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,6 +14,28 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def free_name(table: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the table's columns has, in any letter case."""
+    taken = {name.lower() for name in table.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
+def row_hash(table: DataFrame) -> Column:
+    """A hash of a whole row. Maps and variants, which Spark does not hash, count by their text."""
+    values = (
+        column_named(name).cast("string") if "map<" in kind or "variant" in kind else column_named(name)
+        for name, kind in table.dtypes
+    )
+    return F.xxhash64(*values)
+
+
 def all_present(*columns: ColumnOrName) -> Column:
     """True where none of the columns is null. Unlike ``dropna`` it is pushed into Parquet scans."""
     return reduce(operator.and_, (as_column(column).isNotNull() for column in columns))

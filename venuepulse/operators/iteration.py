@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from venuepulse.runtime.scratch import materialize
+from venuepulse.runtime.scratch import materialize, release
 
 
 def iterate(
@@ -13,10 +13,13 @@ def iterate(
     """The stored state after ``times`` steps. ``step`` should use its input once, or plans double in size.
 
     The state is also stored along the way, which bounds both the plan and the work that a lost executor
-    can undo.
+    can undo. Each stored state replaces the one before it.
     """
+    stored: list[DataFrame] = []
     for done in range(1, times + 1):
         state = step(state)
         if done % store_every == 0 or done == times:
             state = materialize(state)
+            release(*stored)
+            stored = [state]
     return state

@@ -77,6 +77,16 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "p
     return numbered.withColumn(name, F.lit(list(starts))[partition] + row_in_partition)
 
 
+def with_offset(rows: DataFrame, order: Sequence[ColumnOrName], size: str, name: str) -> DataFrame:
+    """Add the sum of ``size`` over all rows that come earlier along ``order``, in the way of ``with_position``."""
+    numbered = with_rising_id(rows, order, name)
+    partition = F.shiftright(name, 33).cast("int")
+    totals = dict(numbered.groupBy(partition).agg(F.sum(size)).collect())
+    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    in_partition = F.sum(size).over(so_far(Window.partitionBy(partition).orderBy(name))) - F.col(size)
+    return numbered.withColumn(name, F.lit(list(starts))[partition] + in_partition)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -8,6 +8,7 @@ runs again sends every row to the same place.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -15,9 +16,9 @@ from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from venuepulse.functions.columns import all_present
-from venuepulse.runtime import filesystem
+from venuepulse.functions.columns import all_present, column_named, row_hash
 from venuepulse.runtime.scratch import materialize
 from venuepulse.runtime.session import cached, shuffle_partitions
 
@@ -30,10 +31,11 @@ TILE_ROWS_SETTING = "spark.venuepulse.skew.tileRows"
 
 _DEFAULT_MIN_HOT_ROWS = 10_000
 _DEFAULT_TILE_ROWS = 1_000
-# Any key beyond the 500 most frequent holds at most 0.2% of the rows, and is joined unsplit.
-_MAX_HOT_KEYS = 500
-_MAX_BROADCAST_ROWS = 500_000
-_BYTES_PER_ID = 25
+_MAX_BROADCAST_BYTES = 64 * 2**20
+# What a row takes in a hash table besides its values.
+_ROW_OVERHEAD_BYTES = 32
+# The default and the largest size of Spark's sketch of frequent items.
+_MIN_SKETCH_ITEMS, _MAX_SKETCH_ITEMS = 10_000, 1_000_000
 _SALT = "_salt"
 
 
@@ -44,11 +46,12 @@ class SaltedTable:
     rows: DataFrame
     keys: list[str]
     slices: Column | None
+    row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Look for hot keys now, in one pass without a shuffle. ``rows`` should be cheap to read twice."""
-        return cls(rows, list(keys), _slices_per_key(rows, keys)).with_rows(rows)
+        return cls(rows, list(keys), *_slices_and_row_count(rows, keys)).with_rows(rows)
 
     def with_rows(self, rows: DataFrame) -> Self:
         """Other rows that are known to have the same hot keys."""
@@ -72,7 +75,8 @@ class SaltedTable:
     @contextmanager
     def pinned(self) -> Iterator[Self]:
         """Keep the rows partitioned on the executors, so that repeated joins shuffle only the other side."""
-        partitioned = self.rows.repartition(_task_count(self.rows, _min_hot_rows(self.rows)), *self._join_keys)
+        tasks = _task_count(self.rows, self.row_count / _min_hot_rows(self.rows))
+        partitioned = self.rows.repartition(tasks, *self._join_keys)
         with cached(partitioned.sortWithinPartitions(*self._join_keys)) as rows:
             yield replace(self, rows=rows.hint("merge"))
 
@@ -86,9 +90,21 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: JoinT
     return SaltedTable.of(many, keys).join(few, how)
 
 
+def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """As ``salted_join``, but ``many`` stays where it is if ``few`` proves small enough. ``few`` is read twice."""
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), list(keys), how)
+    return salted_join(many, few, keys, how)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Count a table of ids or other short values now, and tell whether every executor can hold it."""
-    return rows.count() <= _MAX_BROADCAST_ROWS
+    """Measure a table's values now, and tell whether every executor can hold them."""
+    sizes = (
+        F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(column_named(field.name).cast("string"))
+        for field in rows.schema
+    )
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -106,14 +122,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be hot on both sides. Each side is read twice.
+    """An inner join in which a key may be hot on both sides. Both sides should be cheap to read again.
 
     The rows of a large key are cut into strips on each side, and every left strip meets every right
     strip in a tile of its own. So the work per tile is bounded, however large the key is.
     """
     tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(_DEFAULT_TILE_ROWS)))
     strips = broadcast_if_few(materialize(_strips_of_large_keys(left, right, keys, tile_rows)))
-    tile, tasks = [*keys, "_left", "_right"], max(_task_count(side, tile_rows) for side in (left, right))
+    tile, tasks = [*keys, "_left", "_right"], _task_count(left, left.select().union(right.select()).count() / tile_rows)
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -142,31 +158,29 @@ def _strips_of_large_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]
     )
 
 
-def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for the number of slices of a row's key, or None if no key is hot."""
-    if _stored_ids(rows) < _min_hot_rows(rows):
-        return None
+def _slices_and_row_count(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """An expression for the number of slices of a row's key, or None if no key is hot; and the number of rows."""
+    # Slices are well under a partition's size, since several may hash to the same one. No more keys than
+    # there are slices can be larger than one, so the sketch is asked for that many.
+    all_slices = min(8 * shuffle_partitions(rows.sparkSession), _MAX_SKETCH_ITEMS // 4)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    most_frequent = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS))
+    sketch_items = F.lit(max(_MIN_SKETCH_ITEMS, 4 * all_slices))
+    most_frequent = F.call_function("approx_top_k", key_hash, F.lit(all_slices), sketch_items)
     row_count, frequent = rows.agg(F.count("*"), most_frequent).first()
 
-    # Slices are well under a partition's size, since several may hash to the same one.
-    slice_rows = max(_min_hot_rows(rows), row_count / (8 * shuffle_partitions(rows.sparkSession)))
-    hot = {item: math.ceil(count / slice_rows) for item, count in frequent if count > slice_rows}
-    if not hot:
-        return None
-    lookup = F.create_map(*(F.lit(value).cast("long") for entry in hot.items() for value in entry))
-    return F.when(key_hash.isin(*hot), lookup[key_hash]).otherwise(1)
-
-
-def _stored_ids(rows: DataFrame) -> float:
-    """About how many ids the files behind the rows could hold."""
-    return filesystem.input_bytes(rows) / _BYTES_PER_ID
+    # Rounding up to powers of two leaves a few set lookups per row, however many keys are hot.
+    slice_rows = max(_min_hot_rows(rows), row_count / all_slices)
+    hot = defaultdict(list)
+    for item, count in frequent:
+        if count > slice_rows:
+            hot[2 ** math.ceil(math.log2(count / slice_rows))].append(item)
+    cases = [F.when(key_hash.isin(items), slices) for slices, items in hot.items()]
+    return F.coalesce(*cases, F.lit(1)).cast("long") if hot else None, row_count
 
 
 def _pick(rows: DataFrame, slices: Column) -> Column:
     """One slice for each row. The partition number spreads even exact copies."""
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices)
+    return F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), slices)
 
 
 def _each(slices: Column) -> Column:
@@ -174,13 +188,12 @@ def _each(slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), slices - 1))
 
 
-def _task_count(rows: DataFrame, ids_per_task: int) -> int:
-    """The session's shuffle partitions, or fewer for a small table.
+def _task_count(rows: DataFrame, wanted: float) -> int:
+    """The session's shuffle partitions, or fewer if fewer are wanted.
 
     Given a count, Spark won't merge partitions that are small themselves but fan out widely in a join.
     """
-    wanted = min(_stored_ids(rows) / ids_per_task, shuffle_partitions(rows.sparkSession))
-    return max(1, math.ceil(wanted))
+    return max(1, min(math.ceil(wanted), shuffle_partitions(rows.sparkSession)))
 
 
 def _min_hot_rows(rows: DataFrame) -> int:

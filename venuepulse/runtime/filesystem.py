@@ -1,13 +1,9 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
-import math
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-
-_FEW_FILES = 32
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -16,13 +12,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(resolved)
 
 
-def input_bytes(table: DataFrame) -> float:
-    """The size of the files behind a table, for recognising small ones. Infinite if they are many or none."""
-    files = table.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
-        return math.inf
-    located = (_resolve(table.sparkSession, unquote(file)) for file in files)
-    return sum(storage.getFileStatus(path).getLen() for storage, path in located)
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark takes it to have, for tools that have other defaults."""
+    storage, resolved = _resolve(spark, path)
+    return storage.makeQualified(resolved).toString()
 
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
@@ -37,6 +30,22 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(resolved)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that is not there yet."""
+    storage, resolved = _resolve(spark, path)
+    stream = storage.create(resolved, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made for itself."""
+    storage, resolved = _resolve(spark, path)
+    storage.delete(resolved, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     storage, resolved_target = _resolve(spark, target)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,12 @@ from venuepulse.runtime import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_stored_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether every task runs where this program does, and so sees its local files."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,7 +37,16 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = scratch_folder(spark, "table")
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _stored_tables[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _stored_tables.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
