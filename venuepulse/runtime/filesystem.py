@@ -1,6 +1,9 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +27,46 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.globStatus(resolved) or [])
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files below a folder that are not empty, as relative paths."""
+    storage, resolved = _resolve(spark, folder)
+    for status in storage.listStatus(resolved):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from (f"{name}/{below}" for below in list_files(spark, f"{folder}/{name}"))
+        elif status.getLen():
+            yield name
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def first_bytes(spark: SparkSession, path: str, length: int) -> bytes:
+    """The start of a file's content, decompressed if its name asks for that."""
+    storage, resolved = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(storage.getConf())
+    with closing(storage.open(resolved)) as stored:
+        codec = codecs.getCodec(resolved)
+        with closing(codec.createInputStream(stored) if codec else stored) as content:
+            return bytes(content.readNBytes(length))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    storage, resolved = _resolve(spark, path)
+    with closing(storage.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that nobody can see it half written."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode())
+    rename(spark, draft, path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there."""
     storage, resolved = _resolve(spark, path)
@@ -33,11 +76,8 @@ def touch(spark: SparkSession, path: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that is not there yet."""
     storage, resolved = _resolve(spark, path)
-    stream = storage.create(resolved, False)
-    try:
+    with closing(storage.create(resolved, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def remove(spark: SparkSession, path: str) -> None:
@@ -47,7 +87,7 @@ def remove(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet."""
+    """Give a file or folder a name that is not taken yet."""
     storage, resolved_target = _resolve(spark, target)
     if storage.exists(resolved_target):
         raise FileExistsError(target)
