@@ -7,24 +7,33 @@ from pyspark.sql import functions as F
 REPEATED_KEYS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # What lies between the quotes of a JSON string.
-_STRING = r'(?:[^"\\]++|\\.)*+'
-_VARIANT_STRING_LIMIT = 20_000_000
+_STRING = r'(?:[^"\\\x00-\x1F]++|\\.)*+'
 
 
-def object_outline(text: Column) -> Column:
-    """A variant with the text's keys and types, or null if the text is not exactly one JSON object."""
-    return F.when(is_single_value(text), leading_object_outline(text))
+def is_object(text: Column) -> Column:
+    """True where the text is exactly one standard JSON object, however long it is and whichever keys it repeats."""
+
+    def values_in_array(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
 
+    return (
+        # The parser below would also take single quotes, and control characters in strings.
+        text.rlike(rf"""^\s*\{{(?:[^"']++|"{_STRING}")*+\z""")
+        # Spark's parsers stop after the first value, but inside an array they must read on to its end.
+        & values_in_array(",0]").eqNullSafe(2)
+        # A text that closes the array itself gives the same count whatever follows it.
+        & (~text.contains("]") | values_in_array("]").eqNullSafe(1))
+    )
 
-def leading_object_outline(text: Column) -> Column:
-    """As ``object_outline``, but blind to anything after the object."""
-    # The variant parser refuses very long strings. Emptying all strings but the keys keeps the outline.
+
+def object_outline(text: Column) -> Column:
+    """A variant with the keys and types of the text, or null if it is no object. String values are left empty."""
     emptied = F.regexp_replace(text, rf'("{_STRING}"\s*:)|("){_STRING}(")', "$1$2$3")
-    parsable = F.when(F.octet_length(text) > _VARIANT_STRING_LIMIT, emptied).otherwise(text)
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(parsable))
+    return F.when(is_object(text), F.try_parse_json(emptied))
 
 
-def is_single_value(text: Column) -> Column:
-    """True where the text is one JSON value with nothing after it."""
-    # Spark's parsers stop after the first value, but inside an array they must read on to the end.
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+def fill_empty_objects(text: Column, key: str) -> Column:
+    """Valid JSON text with a member of this plain name in each object that has none."""
+    empty = r"\{\s*\}"
+    filled = F.regexp_replace(text, rf'\G((?:[^"{{]++|"{_STRING}"|(?!{empty})\{{)*+){empty}', f'$1{{"{key}":0}}')
+    return F.when(text.rlike(empty), filled).otherwise(text)

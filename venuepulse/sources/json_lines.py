@@ -4,14 +4,15 @@ Spark's own reader turns a line that holds an array into several rows or none, a
 follows the first object. Here such lines are kept as corrupt records, like those that were cut off.
 """
 
-from collections import Counter
+from collections import defaultdict
+from itertools import count
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuepulse.functions import json_text
+from venuepulse.functions.columns import evaluated_once
 from venuepulse.functions.text import has_text
 from venuepulse.runtime.session import default_conf
 from venuepulse.sources.schemas import as_struct
@@ -30,6 +31,8 @@ _STANDARD_JSON = {
 }
 # Otherwise one stray 'Name' could stand in for 'name', whose values would then all be read as null.
 _EXACT_KEYS = {"spark.sql.caseSensitive": "true"}
+# Inference forgets a field that only ever holds {}, so it is shown this key there.
+_FILLER = "_key_of_an_empty_object"
 
 
 def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.StructType | str | None = None) -> DataFrame:
@@ -40,7 +43,7 @@ def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.Struct
     lines = spark.read.text(path).toDF("line")
     if schema is not None:
         return parse_lines(lines, schema)
-    return parse_lines(lines, _inferred_schema(spark, path)).drop(MISFIT_RECORD)
+    return parse_lines(lines, _inferred_schema(lines)).drop(MISFIT_RECORD)
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
@@ -49,12 +52,10 @@ def parse_lines(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
     with_failures = T.StructType([*fields, T.StructField(CORRUPT_RECORD, T.StringType())])
 
     line, record, is_object = F.col("line"), F.col("_record"), F.col("_is_object")
-    # Only lines on which the schema failed are parsed again, to tell bad JSON from a misfit value.
-    parses_as_object = record[CORRUPT_RECORD].isNull() | json_text.leading_object_outline(line).isNotNull()
     return (
         lines.where(has_text(line))
+        .withColumn("_is_object", evaluated_once(json_text.is_object(line)))
         .withColumn("_record", F.from_json(line, with_failures, _STANDARD_JSON).cast(_unambiguous(with_failures)))
-        .withColumn("_is_object", parses_as_object & json_text.is_single_value(line))
         .select(
             *(column for column in lines.columns if column != "line"),
             *(F.when(is_object, record[name]).alias(name) for name in _unambiguous(fields).names),
@@ -64,31 +65,31 @@ def parse_lines(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
     )
 
 
-def _inferred_schema(spark: SparkSession, path: str | list[str]) -> T.StructType:
-    with default_conf(spark, _EXACT_KEYS | json_text.REPEATED_KEYS_ALLOWED):
-        try:
-            return spark.read.options(**_STANDARD_JSON).json(path).schema
-        except AnalysisException as error:
-            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-                raise
-        # The faster inference above gives up on a whole dataset if a single line repeats a key.
-        outlines = F.schema_of_variant_agg(json_text.object_outline(F.col("value")))
-        merged = spark.read.text(path).agg(outlines).first()[0]
-        return _storable(as_struct(merged.replace("OBJECT<", "STRUCT<")))
-
-
-def _storable(found: T.DataType) -> T.DataType:
-    """The column type for the values of a merged variant type."""
-    match found:
-        case T.StructType(fields=[_, *_]):
-            return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in found])
-        case T.ArrayType():
-            return T.ArrayType(_storable(found.elementType))
-        case T.FractionalType():
-            return T.DoubleType()
-        case T.LongType() | T.BooleanType():
-            return found
-    return T.StringType()
+def _inferred_schema(lines: DataFrame) -> T.StructType:
+    """The fields of the lines that are objects. Corrupt lines add no field and change no type."""
+    spark, line = lines.sparkSession, F.col("line")
+    objects = lines.where(json_text.is_object(line)).select(json_text.fill_empty_objects(line, _FILLER))
+    with default_conf(spark, _EXACT_KEYS):
+        reader = spark.read.options(**_STANDARD_JSON | {"columnNameOfCorruptRecord": f"{_FILLER}_unused"})
+        # Only the JVM's reader takes a column of text. PySpark's would send every line through Python.
+        records = reader._jreader.json(getattr(objects._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()))
+    inferred = _common_type([DataFrame(records, spark).schema])
+    return inferred if isinstance(inferred, T.StructType) else T.StructType()
+
+
+def _common_type(found: list[T.DataType]) -> T.DataType:
+    """One storable type for all that were inferred for a key, which are several if a line repeats the key."""
+    if all(isinstance(kind, T.StructType) for kind in found):
+        members = defaultdict(list)
+        for field in (field for kind in found for field in kind if field.name != _FILLER):
+            members[field.name].append(field.dataType)
+        fields = [T.StructField(name, _common_type(kinds)) for name, kinds in sorted(members.items())]
+        return T.StructType(fields) if fields else T.StringType()
+    if all(isinstance(kind, T.ArrayType) for kind in found):
+        return T.ArrayType(_common_type([kind.elementType for kind in found]))
+    if len(set(found)) == 1:
+        return found[0]
+    return T.DoubleType() if all(isinstance(kind, T.NumericType) for kind in found) else T.StringType()
 
 
 def _unambiguous(data_type: T.DataType) -> T.DataType:
@@ -97,8 +98,10 @@ def _unambiguous(data_type: T.DataType) -> T.DataType:
         return T.ArrayType(_unambiguous(data_type.elementType))
     if not isinstance(data_type, T.StructType):
         return data_type
-    spellings, names = Counter(), {}
+    taken, seen, names = {key.lower() for key in data_type.names}, set(), {}
     for key in sorted(data_type.names, reverse=True):
-        spellings[key.lower()] += 1
-        names[key] = key if spellings[key.lower()] == 1 else f"{key}_{spellings[key.lower()]}"
+        numbered = (f"{key}_{number}" for number in count(2))
+        names[key] = next(name for name in numbered if name.lower() not in taken) if key.lower() in seen else key
+        seen.add(key.lower())
+        taken.add(names[key].lower())
     return T.StructType([T.StructField(names[field.name], _unambiguous(field.dataType)) for field in data_type])
