@@ -30,7 +30,7 @@ def test_a_late_review_rewrites_only_the_weeks_that_carry_it(spark, tmp_path):
         ("other", 202103, 1, 0.0, "unchanged"),
     ]
     assert_rows(series.changes_since("first"), expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/*-late").select("week"), [(202102,), (202103,)])
+    assert_rows(spark.read.parquet(str(max(tmp_path.glob("rows/part=*")))).select("week"), [(202102,), (202103,)])
 
 
 def test_current_listings_ignore_the_order_and_repetition_of_deliveries(spark, tmp_path):

@@ -22,7 +22,7 @@ class StoredSeries:
     """Check-ins and carried rating per business and week, from events that have a business and a day."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEYS)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEYS, lookup=["business_id"])
 
     def add_delivery(self, checkins: DataFrame, reviews: DataFrame, label: str) -> None:
         """Merge a delivery, however late its events are. One with a known label is skipped."""
@@ -31,7 +31,7 @@ class StoredSeries:
     def add_events(self, events: DataFrame, label: str) -> None:
         """As ``add_delivery``, for the rows of ``plans.events.activity``."""
         arrived = total_by(dated(events, "business_id"), "business_id", week_key("day").alias("week"))
-        self._table.merge(arrived.drop("review_count"), label, _changed_weeks, on=["business_id"])
+        self._table.merge(arrived.drop("review_count"), label, _changed_weeks)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The series now, or just after the delivery ``as_of``."""

@@ -1,135 +1,145 @@
 """Upserts on plain Parquet, for jobs that keep a table up to date delivery by delivery."""
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from venuepulse.operators.combine import stack
 from venuepulse.operators.ordered import greatest_per_key
 from venuepulse.runtime import filesystem
-from venuepulse.runtime.session import cached
-from venuepulse.sources.schemas import empty_table
+from venuepulse.runtime.session import cached, shuffle_partitions
+from venuepulse.sources.schemas import as_struct, empty_table
 
-_LABEL = r"[\w.-]+"
-_PART_NAME = re.compile(rf"(\d+)-(snapshot|changes)-({_LABEL})")
-
-
-class _Part(NamedTuple):
-    path: str
-    number: int
-    kind: str
-    label: str
+# For each bucket, the numbers of the parts that hold its current rows, oldest first.
+Layout = list[list[int]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, written by one job at a time.
+    """A table with one row per key, written by one job at a time. A delivery costs only the buckets it touches.
 
-    Each upsert adds a folder with just the changed rows, such as ``0000000003-changes-july``, and
-    reading takes every key from the newest folder that has it. Nothing is rewritten in place, and a
-    folder counts only once Spark has marked it complete, so a failed upsert leaves no trace. The label
-    names the delivery: one that is there already is skipped, which makes retries harmless.
+    Rows are dealt into buckets by a hash of ``lookup``, the key columns that they are looked up by: by default all.
+    An upsert adds its rows under ``rows/part=<n>/bucket=<b>``, and reading takes every key from the newest part that
+    has it. A bucket with more than ``max_parts`` parts is merged into one; all other buckets keep their files.
 
-    Every ``snapshot_every``-th folder holds the whole table, so reads stay short. The Parquet files of
-    earlier folders then serve only ``as_of``.
+    An upsert counts once its file in ``versions`` lists each bucket's parts, so a failed one leaves no trace. Its
+    label names the delivery: a known one is skipped, which makes retries harmless. The number of ``buckets``, by
+    default the session's shuffle partitions, is fixed by the first upsert.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    lookup: Sequence[str] = ()
+    buckets: int | None = None
+    max_parts: int = 16
 
     def has(self, label: str) -> bool:
         """Whether the delivery has been applied."""
-        return any(part.label == label and self._is_complete(part) for part in self._parts())
+        return self._version_of(label) is not None
 
     def read(self, *, matching: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
         """The current rows, or those just after the delivery ``as_of``.
 
-        ``matching`` holds some of the key columns, and narrows the table down before it is shuffled.
+        Given ``matching``, only the rows that equal one of its own in the lookup columns, and only their buckets.
         """
-        return self._read(self._live_parts(as_of), matching)
+        version = self._latest_version() if as_of is None else self._version_of(as_of)
+        if version is None:
+            raise LookupError(f"No delivery {as_of!r} in {self.path}")
+        layout = self._layout(version)
+        if matching is None or not version:
+            return self._newest(layout, range(len(layout)))
+        wanted = matching.select(*(self.lookup or self.keys))
+        touched = [bucket for (bucket,) in wanted.select(self._bucket(len(layout))).distinct().collect()]
+        return self._newest(layout, touched, wanted)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace rows, of which there must be one per key."""
         if not self.has(label):
-            self._add_part(self._live_parts(), rows, label)
-
-    def merge(
-        self,
-        arrived: DataFrame,
-        label: str,
-        changes: Callable[[DataFrame, DataFrame], DataFrame],
-        on: Sequence[str] | None = None,
-    ) -> None:
-        """Upsert ``changes(stored, arrived)``, where ``stored`` are the rows that the delivery touches.
-
-        These are the rows that equal an arrived one in the key columns ``on``, by default in all.
-        """
-        if self.has(label):
-            return
-        live = self._live_parts()
-        with cached(arrived) if live else nullcontext():
-            stored = self._read(live, arrived.select(*(on or self.keys)))
-            self._add_part(live, changes(stored, arrived), label)
-
-    def _add_part(self, live: list[_Part], rows: DataFrame, label: str) -> None:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A delivery label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        rows = rows.to(StructType.fromDDL(self.schema))
-        number = live[-1].number + 1 if live else 0
-        kind = "changes" if 0 < len(live) < self.snapshot_every else "snapshot"
-        if kind == "snapshot":
-            rows = self._newest([*map(self._rows, live), rows])
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:010d}-{kind}-{label}")
-
-    def _read(self, live: list[_Part], matching: DataFrame | None) -> DataFrame:
-        if not live:
+            self._add_part(rows, label)
+
+    def merge(self, arrived: DataFrame, label: str, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Upsert ``changes(stored, arrived)``, where ``stored`` are the rows that match the delivery."""
+        if not self.has(label):
+            with cached(arrived) if self._latest_version() else nullcontext():
+                self._add_part(changes(self.read(matching=arrived), arrived), label)
+
+    def _add_part(self, rows: DataFrame, label: str) -> None:
+        version = self._latest_version() + 1
+        layout, changes, merged = self._layout(version - 1), 2 * version, 2 * version + 1
+        for bucket in self._write(rows.to(as_struct(self.schema)), changes, len(layout)):
+            layout[bucket].append(changes)
+        if crowded := [bucket for bucket, parts in enumerate(layout) if len(parts) > self.max_parts]:
+            for bucket in self._write(self._newest(layout, crowded), merged, len(layout)):
+                layout[bucket] = [merged]
+        filesystem.touch(self.spark, f"{self.path}/labels/{label}/{version}")
+        filesystem.publish_text(self.spark, self._version_file(version), json.dumps({"label": label, "parts": layout}))
+
+    def _write(self, rows: DataFrame, part: int, buckets: int) -> list[int]:
+        """Write a part, in place of any failed attempt at it, and tell which buckets got rows."""
+        folder = f"{self.path}/rows/part={part}"
+        dealt = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", *self.keys).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite", "bucket")
+        return [int(name.partition("=")[2]) for name in filesystem.list_names(self.spark, f"{folder}/bucket=*")]
+
+    def _newest(self, layout: Layout, buckets: Collection[int], wanted: DataFrame | None = None) -> DataFrame:
+        """A bucket's first part is the large one. It is not shuffled while the later ones can be broadcast."""
+
+        def scan(chosen: slice) -> DataFrame | None:
+            places = [(part, bucket) for bucket in buckets for part in layout[bucket][chosen]]
+            if not places:
+                return None
+            reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows")
+            rows = reader.parquet(*{f"{self.path}/rows/part={part}" for part, _ in places})
+            rows = rows.where(F.concat_ws("/", "part", "bucket").isin([f"{part}/{bucket}" for part, bucket in places]))
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+
+        current, changes = scan(slice(1)), scan(slice(1, None))
+        if current is None:
             return empty_table(self.spark, self.schema)
-        layers = [self._rows(part) for part in live]
-        if matching is not None:
-            layers = [layer.join(matching, matching.columns, "left_semi") for layer in layers]
-        return self._newest(layers)
-
-    def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        """The first layer is the large one. It is not shuffled while the later ones can be broadcast."""
-        snapshot, *later = layers
-        if not later:
-            return snapshot
-        changes = stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later))
-        changed_keys = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
-        if len(later) > 1:
-            changes = greatest_per_key(changes, self.keys, ["_layer"])
-        return snapshot.join(changed_keys, same_key, "left_anti").unionByName(changes.drop("_layer"))
-
-    def _live_parts(self, as_of: str | None = None) -> list[_Part]:
-        """The last complete snapshot and the complete folders after it, oldest first."""
-        if as_of is not None and not self.has(as_of):
-            raise LookupError(f"No delivery {as_of!r} in {self.path}")
-        live: list[_Part] = []
-        for part in filter(self._is_complete, reversed(self._parts())):
-            if live or as_of in (None, part.label):
-                live.insert(0, part)
-                if part.kind == "snapshot":
-                    break
-        return live
-
-    def _parts(self) -> list[_Part]:
-        names = filesystem.list_names(self.spark, f"{self.path}/*")
-        matches = filter(None, map(_PART_NAME.fullmatch, names))
-        return [_Part(f"{self.path}/{match[0]}", int(match[1]), match[2], match[3]) for match in matches]
-
-    def _is_complete(self, part: _Part) -> bool:
-        return filesystem.exists(self.spark, f"{part.path}/_SUCCESS")
-
-    def _rows(self, part: _Part) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(part.path)
+        if changes is not None:
+            changed_keys = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in self.keys))
+            same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
+            if any(len(layout[bucket]) > 2 for bucket in buckets):
+                changes = greatest_per_key(changes, self.keys, ["part"])
+            current = current.join(changed_keys, same_key, "left_anti").unionByName(changes)
+        return current.select(as_struct(self.schema).names)
+
+    def _bucket(self, buckets: int) -> Column:
+        fields = as_struct(self.schema)
+        return F.pmod(F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in self.lookup or self.keys)), buckets)
+
+    def _latest_version(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last, however many there are. 0 if none."""
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._version_file(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _version_of(self, label: str) -> int | None:
+        if not re.fullmatch(r"\w[\w.-]*", label):
+            raise ValueError(f"A delivery label may hold letters, digits, '_', and later '.' and '-', not {label!r}")
+        attempts = map(int, filesystem.list_names(self.spark, f"{self.path}/labels/{label}/*"))
+        finished = (version for version in attempts if filesystem.exists(self.spark, self._version_file(version)))
+        return next((version for version in finished if self._description(version)["label"] == label), None)
+
+    def _layout(self, version: int) -> Layout:
+        if version:
+            return self._description(version)["parts"]
+        return [[] for _ in range(self.buckets or shuffle_partitions(self.spark))]
+
+    def _description(self, version: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._version_file(version)))
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version}.json"

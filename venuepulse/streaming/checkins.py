@@ -15,6 +15,7 @@ from venuepulse.operators.combine import stack, sums
 from venuepulse.operators.spans import merge_spans
 from venuepulse.plans.events import activity, dated, timed, total_by, weekly_totals
 from venuepulse.plans.listings import business_categories
+from venuepulse.runtime.scratch import materialize
 from venuepulse.sources.keyed_table import KeyedTable
 from venuepulse.streaming.job import StreamingJob
 
@@ -73,7 +74,7 @@ class CategoryWindows(StreamingJob):
         self, spark: SparkSession, folder: str, businesses: DataFrame, interval: str | None = None
     ) -> None:
         super().__init__(spark, folder, interval)
-        self._categories = business_categories(businesses)
+        self._categories = materialize(business_categories(businesses))
 
     def start(self, checkins: DataFrame) -> list[StreamingQuery]:
         return [self._for_each_batch(checkins, self._add)]

@@ -51,8 +51,8 @@ class StreamingJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, keys: Sequence[str], lookup: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, lookup)
 
     def _launch(self, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
         checkpointed = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")

@@ -10,7 +10,7 @@ from venuepulse.functions.dates import duration, week_number
 from venuepulse.functions.stars import mean_stars
 from venuepulse.operators.combine import stack
 from venuepulse.operators.ordered import greatest_per_key
-from venuepulse.operators.skew import salted_join
+from venuepulse.operators.skew import tiled_join
 from venuepulse.plans.events import timed, total_by
 from venuepulse.plans.versions import superseding
 from venuepulse.runtime.session import cached
@@ -132,7 +132,7 @@ class ReviewTipPairs(StreamingJob):
         tips = events.where(is_tip).drop("review_id").withColumnsRenamed({"time": "tip_time", "is_new": "new_tip"})
         review_time, reach = F.col("review_time"), duration(PAIR_REACH)
         return (
-            salted_join(reviews, _in_adjoining_weeks(tips), self._PLACE)
+            tiled_join(reviews, _in_adjoining_weeks(tips), self._PLACE)
             .where(F.col("is_new") | F.col("new_tip"))
             .where(F.col("tip_time").between(review_time - reach, review_time + reach))
             .select("review_id", "user_id", "business_id", "review_time", "tip_time")
@@ -141,7 +141,7 @@ class ReviewTipPairs(StreamingJob):
     @property
     def _events(self) -> KeyedTable:
         schema = "user_id string, business_id string, week int, time timestamp_ntz, review_id string"
-        return self._table("events", schema, [*self._PLACE, "time", "review_id"])
+        return self._table("events", schema, [*self._PLACE, "time", "review_id"], lookup=self._PLACE)
 
     @property
     def _pairs(self) -> BatchFolder:
