@@ -11,9 +11,27 @@ from tests.comparison import assert_rows
 from tests.frames import frame
 from venuepulse.operators.combine import stack, sums
 from venuepulse.operators.iteration import iterate
-from venuepulse.operators.ordered import earlier, greatest_per_key, so_far, top_per_group, with_position, with_running
-from venuepulse.operators.skew import SaltedTable, salted_join, tiled_join, with_group_totals
+from venuepulse.operators.ordered import (
+    earlier,
+    greatest_per_key,
+    so_far,
+    top_per_group,
+    with_offset,
+    with_position,
+    with_running,
+)
+from venuepulse.operators.skew import (
+    MIN_HOT_ROWS_SETTING,
+    TILE_ROWS_SETTING,
+    SaltedTable,
+    fits_broadcast,
+    salted_join,
+    tiled_join,
+    with_group_totals,
+)
 from venuepulse.operators.spans import merge_spans
+from venuepulse.plans.events import checkin_events
+from venuepulse.runtime.scratch import materialize
 from venuepulse.runtime.session import default_conf
 
 pytestmark = pytest.mark.usefixtures("eager_splitting")
@@ -68,6 +86,44 @@ def test_a_single_key_is_spread_over_all_partitions(spark, lookup, join):
     assert largest_partition_share(join(one_key, lookup, ["key"])) < 0.55
 
 
+@pytest.mark.usefixtures("unmerged_shuffles")
+@pytest.mark.parametrize("join", [salted_join, tiled_join])
+def test_a_hot_key_is_spread_however_well_it_compresses(spark, lookup, join):
+    spark.conf.set(MIN_HOT_ROWS_SETTING, "10000")
+    spark.conf.set(TILE_ROWS_SETTING, "1000")
+    one_key = materialize(spark.range(0, 400_000, numPartitions=1).selectExpr("'hot' AS key", "id DIV 1000 AS value"))
+    assert largest_partition_share(join(one_key, lookup, ["key"])) < 0.55
+
+
+def test_every_key_larger_than_a_slice_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "2")
+    rows = session.range(70_000).select((F.col("id") % 700).alias("key"))
+    assert rows.where(SaltedTable.of(rows, ["key"]).slices == 1).isEmpty()
+
+
+def test_a_few_long_values_do_not_fit_a_broadcast(spark):
+    assert fits_broadcast(spark.range(70))
+    assert not fits_broadcast(spark.range(70).withColumn("name", F.repeat(F.lit("x"), 2**20)))
+
+
+@pytest.mark.parametrize("packed", [True, False])
+def test_one_huge_row_of_visits_is_parsed_by_several_tasks(spark, packed):
+    visits = F.concat(F.lit(","), F.repeat(F.lit("2021-01-04 09:00:00,x,"), 1_000_000))
+    column = (visits if packed else F.split(visits, ",")).alias("date")
+    row = materialize(spark.range(1).select(F.lit("hot").alias("business_id"), column))
+    events = checkin_events(row)
+    assert_rows(events.groupBy("date").count(), [("2021-01-04 09:00:00", 1_000_000), ("x", 1_000_000), ("", 2)])
+    assert largest_partition_share(events) < 0.7
+
+
+@pytest.mark.usefixtures("unmerged_shuffles")
+def test_offsets_run_on_across_partitions(spark):
+    rows = with_offset(spark.range(200).withColumn("size", F.col("id") % 7), ["id"], "size", "start")
+    assert_rows(rows, [(number, number % 7, sum(before % 7 for before in range(number))) for number in range(200)])
+
+
 def test_tiled_join_equals_the_plain_join(skewed):
     other = skewed.where(F.col("value") != 7).withColumnRenamed("value", "other")
     assert_rows(tiled_join(skewed, other, ["key"]), skewed.join(other, "key").collect())

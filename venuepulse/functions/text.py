@@ -51,5 +51,17 @@ def padded_list_items(table: DataFrame, column: str) -> Column:
     return F.col(column) if _is_array(table, column) else F.split(column, ",")
 
 
+def list_length(table: DataFrame, column: str, item_bytes: int) -> Column:
+    """A list column's number of items. For packed text it is reckoned from the usual size of an item."""
+    return F.array_size(column) if _is_array(table, column) else F.octet_length(column) / item_bytes
+
+
+def list_chunks(table: DataFrame, column: str, items: int, item_bytes: int) -> Column:
+    """A list column cut into lists of its own kind, of about so many items each. Together they hold just its items."""
+    if _is_array(table, column):
+        return F.transform(F.sequence(F.lit(1), F.size(column), F.lit(items)), lambda at: F.slice(column, at, items))
+    return F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(rf"(?s)(.{{0,{items * item_bytes}}}[^,]*+),"), 1)
+
+
 def _is_array(table: DataFrame, column: str) -> bool:
     return isinstance(table.schema[column].dataType, ArrayType)

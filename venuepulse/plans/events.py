@@ -10,15 +10,32 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions.columns import ColumnOrName, all_present, evaluated_once
 from venuepulse.functions.dates import parse_day, parse_time, week_start
-from venuepulse.functions.text import padded_list_items
+from venuepulse.functions.text import list_chunks, list_length, padded_list_items
 from venuepulse.operators.combine import stack, sums
+from venuepulse.runtime.session import shuffle_partitions
 
 MEASURES = ("checkin_count", "review_count", "tip_count", "rating_count", "star_total")
 
+# Parsing this many visit times takes a task about a tenth of a second.
+_VISITS_PER_CHUNK = 100_000
+_VISIT_BYTES = len("2020-01-31 12:00:00, ")
+
 
 def checkin_events(checkins: DataFrame, *kept: str) -> DataFrame:
-    """One row per item of the packed visit times: ``business_id``, any ``kept`` columns and the ``date`` text."""
-    return checkins.select("business_id", *kept, F.explode(padded_list_items(checkins, "date")).alias("date"))
+    """One row per item of the packed visit times: ``business_id``, any ``kept`` columns and the ``date`` text.
+
+    One row can hold a large share of all visits, so long rows are cut into chunks that are dealt out before parsing.
+    Finding them takes a second scan, which is cheaper than shuffling all the other rows along with them.
+    """
+    is_long = list_length(checkins, "date", _VISIT_BYTES) > _VISITS_PER_CHUNK
+    chunks = F.posexplode(list_chunks(checkins, "date", _VISITS_PER_CHUNK, _VISIT_BYTES)).alias("chunk", "date")
+    dealt_out = (
+        checkins.where(is_long)
+        .select("business_id", *kept, chunks)
+        .repartition(shuffle_partitions(checkins.sparkSession), "business_id", "chunk")
+    )
+    rows = stack(part.select("business_id", *kept, "date") for part in (checkins.where(~is_long), dealt_out))
+    return rows.withColumn("date", F.explode(padded_list_items(checkins, "date")))
 
 
 def with_day(events: DataFrame) -> DataFrame:
