@@ -1,5 +1,7 @@
 """Reading and writing: JSON lines, stored tables, scratch space and the database."""
 
+import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows
 from tests.frames import frame
 from venuepulse.functions.json_text import object_outline
-from venuepulse.runtime import scratch
+from venuepulse.queries.storage import listings_from_database
+from venuepulse.runtime import filesystem, scratch
+from venuepulse.runtime.session import default_conf
 from venuepulse.sources.batch_folder import BatchFolder
 from venuepulse.sources.database import Database, Split, embedded_database
 from venuepulse.sources.json_lines import CORRUPT_RECORD, read_json_lines
@@ -49,6 +53,29 @@ class TestJsonLines:
         outline = F.schema_of_variant(object_outline(F.col("value")))
         assert_rows(spark.read.text(str(tmp_path)).select(outline), [("OBJECT<a: STRING, b: BIGINT>",)])
 
+    def test_corrupt_lines_add_no_field_and_change_no_type(self, spark, tmp_path):
+        # Corrupted on purpose for this test.
+        broken = ['[{"ghost": 1}]', '{"ghost2": 1} junk', '[{"count": 1.5}]', '{"ghost3": 1},0]}', '{"ghost4": "\t"}']
+        (tmp_path / "lines.json").write_text("\n".join(['{"count": 9007199254740993}', *broken]))
+        expected = [(9007199254740993, None), *((None, line) for line in broken)]
+        assert_rows(read_json_lines(spark, str(tmp_path)), expected)
+
+    def test_a_field_that_is_only_ever_an_empty_object_is_kept_as_text(self, spark, tmp_path):
+        (tmp_path / "lines.json").write_text('{"a": {}, "b": [{}], "c": {}, "d{}": "{}"}\n{"c": {"e": {}}}')
+        records = read_json_lines(spark, str(tmp_path)).select("a", "b", "c.e", "d{}")
+        assert_rows(records, [("{}", ["{}"], None, "{}"), (None, None, "{}", None)])
+
+    def test_a_numbered_key_never_takes_the_name_of_another(self, spark, tmp_path):
+        (tmp_path / "lines.json").write_text('{"name": "a", "Name": "b", "name_2": "c"}')
+        assert_rows(read_json_lines(spark, str(tmp_path)).select("name", "Name_3", "name_2"), [("a", "b", "c")])
+
+    @pytest.mark.parametrize("length", [1, 21_000_000])
+    def test_length_has_no_part_in_being_corrupt(self, spark, tmp_path, length):
+        # The second line has a bad escape on purpose.
+        (tmp_path / "lines.json").write_text("\n".join('{"a": "%s%s"}' % ("x" * length, end) for end in ("", r"\q")))
+        records = read_json_lines(spark, str(tmp_path), "a int")
+        assert_rows(records.select(F.right(CORRUPT_RECORD, F.lit(3))), [(None,), ('q"}',)])
+
     def test_a_misfit_value_costs_neither_the_other_fields_nor_its_text(self, spark, tmp_path):
         line = '{"a": {"not": "a number"}, "b": "kept"}'
         (tmp_path / "lines.json").write_text(line)
@@ -58,9 +85,9 @@ class TestJsonLines:
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], snapshot_every=3)
+        return KeyedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], buckets=4, max_parts=2)
 
-    def test_newest_rows_win_across_snapshots(self, spark, table):
+    def test_newest_rows_win_across_merged_parts(self, spark, table):
         assert_rows(table.read(), [])
         history, current = [], {}
         for number, keys in enumerate([["a", "b", None], ["a"], [None, "a"], [], ["c"], ["b"], ["a"]]):
@@ -70,21 +97,39 @@ class TestKeyedTable:
             history.append(current)
         for number, expected in enumerate(history):
             assert_rows(table.read(as_of=f"delivery-{number}"), expected.items())
-        assert all("snapshot-delivery-6" in file for file in table.read().inputFiles())
+
+    def test_small_deliveries_read_and_rewrite_only_their_own_bucket(self, spark, table, capsys):
+        def files() -> dict[Path, int]:
+            return {file: file.stat().st_mtime_ns for file in Path(table.path).rglob("*.parquet")}
+
+        rows = {f"key{number}": number for number in range(40)}
+        table.upsert(frame(spark, PAIRS, rows.items()), "all")
+        before, one = files(), frame(spark, PAIRS, [("key7", 0)])
+        for number in range(4):
+            table.merge(one, f"small-{number}", lambda stored, _: stored.withColumn("value", F.col("value") + 1))
+
+        assert_rows(table.read(), (rows | {"key7": 11}).items())
+        assert before.items() < files().items()
+        assert len({file.parent.name for file in files().keys() - before.keys()}) == 1
+        assert len(table.read(matching=one).inputFiles()) == 1
+        table.read(matching=one, as_of="all").explain("formatted")
+        assert re.search(r"PartitionFilters: \[.*bucket", capsys.readouterr().out)
 
     def test_a_known_delivery_is_skipped(self, spark, table):
         for value, label in [(1, "first"), (2, "second"), (3, "first")]:
             table.upsert(frame(spark, PAIRS, [("a", value)]), label)
         assert_rows(table.read(), [("a", 2)])
 
-    def test_an_unfinished_upsert_is_invisible_and_can_be_retried(self, spark, table):
+    def test_an_unfinished_upsert_is_invisible_and_can_be_retried(self, spark, table, monkeypatch):
         table.upsert(frame(spark, PAIRS, [("a", 1)]), "first")
-        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-        frame(spark, PAIRS, [("half", 0)]).write.options(**unmarked).parquet(f"{table.path}/0000000001-changes-second")
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(filesystem, "rename", Mock(side_effect=OSError))
+            table.upsert(frame(spark, PAIRS, [("half", 0)]), "second")
         assert not table.has("second")
         assert_rows(table.read(), [("a", 1)])
+        table.upsert(frame(spark, PAIRS, [("c", 3)]), "third")
         table.upsert(frame(spark, PAIRS, [("b", 2)]), "second")
-        assert_rows(table.read(), [("a", 1), ("b", 2)])
+        assert_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
 
     def test_merge_is_shown_only_the_rows_that_a_delivery_touches(self, spark, table):
         table.upsert(frame(spark, PAIRS, [("a", 1), ("b", 2)]), "first")
@@ -124,6 +169,44 @@ class TestDatabase:
         database.replace_table("things", frame(spark, PAIRS, [("a", 1)]))
         assert_rows(database.read_table(spark, "things"), [("a", 1)])
 
+    def test_a_failed_load_leaves_the_old_table_and_nothing_else(self, spark, monkeypatch):
+        database, write = embedded_database(spark), Database._write
+
+        def write_and_fail(database, table, rows):
+            write(database, table, rows)
+            assert_rows(database.read_table(spark, "things"), [("old", 1)])
+            raise OSError("lost the connection")
+
+        database.replace_table("things", frame(spark, PAIRS, [("old", 1)]))
+        monkeypatch.setattr(Database, "_write", write_and_fail)
+        with pytest.raises(OSError, match="lost the connection"):
+            database.replace_table("things", frame(spark, PAIRS, [("new", 2)]))
+        assert_rows(database.read_table(spark, "things"), [("old", 1)])
+        assert_rows(self.own_tables(spark, database), [("THINGS",)])
+
+    def test_a_trial_leaves_no_table_in_a_configured_database(self, spark, small_tables):
+        database = embedded_database(spark)
+        with default_conf(spark, {"spark.venuepulse.database.url": database.url}):
+            assert not listings_from_database(spark, small_tables).isEmpty()
+        assert_rows(self.own_tables(spark, database), [])
+
+    @staticmethod
+    def own_tables(spark, database):
+        return database.read_table(spark, "sys.systables").where("tabletype = 'T'").select("tablename")
+
+    def test_postgresql_gets_native_arrays_and_indexes_for_lookups(self, spark):
+        database = Database("jdbc:postgresql://db.example.org/unused")
+        stored = database._as_stored(frame(spark, self.SCHEMA, self.ROWS))
+        assert_rows(stored.drop("read_shard"), self.ROWS)
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+        array_type = dialect.getJDBCType(stored._jdf.schema().apply("categories").dataType()).get()
+        assert array_type.databaseTypeDefinition() == "TEXT[]"
+        assert database._index_statements("public.new", ["name"]) == [
+            'CREATE INDEX new_0 ON public.new ("read_shard")',
+            'CREATE INDEX new_1 ON public.new USING hash ("name")',
+        ]
+        assert database._rename_statement("public.new", "public.facts") == "ALTER TABLE public.new RENAME TO facts"
+
     def test_table_names_cannot_carry_sql(self, spark):
         with pytest.raises(ValueError, match="table name"):
             Database("jdbc:unused").read_table(spark, "things; DROP TABLE facts")
@@ -138,6 +221,14 @@ class TestScratch:
         stored = scratch.materialize(spark.range(3))
         assert all(spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file for file in stored.inputFiles())
 
+    def test_only_tables_stored_by_this_run_can_be_released(self, spark):
+        stored = scratch.materialize(spark.range(3))
+        files = stored.inputFiles()
+        scratch.release(spark.read.parquet(*files), stored.select("id"))
+        assert stored.count() == 3
+        scratch.release(stored)
+        assert not any(filesystem.exists(spark, file) for file in files)
+
     def test_a_cluster_must_name_its_shared_folder(self):
         cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
         cluster.sparkContext.master = "yarn"

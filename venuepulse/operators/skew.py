@@ -107,11 +107,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it fits. A larger one is shuffled, and left to adaptive skew handling."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add its group's aggregates to every row with non-null keys.
 
@@ -128,12 +123,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     strip in a tile of its own. So the work per tile is bounded, however large the key is.
     """
     tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(_DEFAULT_TILE_ROWS)))
-    strips = broadcast_if_few(materialize(_strips_of_large_keys(left, right, keys, tile_rows)))
+    strips = materialize(_strips_of_large_keys(left, right, keys, tile_rows))
     tile, tasks = [*keys, "_left", "_right"], _task_count(left, left.select().union(right.select()).count() / tile_rows)
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            side.join(strips, list(keys), "left")
+            lookup_join(side, strips, keys, "left")
             .withColumn(own, _pick(side, F.greatest(f"{own}_strips", F.lit(1))))
             .withColumn(other, _each(F.greatest(f"{other}_strips", F.lit(1))))
             .drop("_left_strips", "_right_strips")

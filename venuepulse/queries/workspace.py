@@ -1,6 +1,8 @@
 """Throwaway surroundings in which queries run the jobs, well away from any published data."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from itertools import pairwise
 
@@ -29,12 +31,18 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
-def scratch_database(spark: SparkSession) -> Database:
-    """The configured database under a table prefix of its own, or else an embedded one."""
+@contextmanager
+def scratch_database(spark: SparkSession, *tables: str) -> Iterator[Database]:
+    """An embedded database, or the configured one under a new prefix, from which the tables are dropped afterwards."""
     configured = configured_database(spark)
     if configured is None:
-        return embedded_database(spark)
-    return replace(configured, table_prefix=f"{configured.table_prefix}trial_{uuid.uuid4().hex[:8]}_")
+        yield embedded_database(spark)
+        return
+    trial = replace(configured, table_prefix=f"{configured.table_prefix}trial_{uuid.uuid4().hex[:8]}_")
+    try:
+        yield trial
+    finally:
+        trial.drop_tables(spark, *tables)
 
 
 def delivery_of(raw_lines: DataFrame) -> str:

@@ -1,10 +1,14 @@
 """Storage, divided into zones by how far the data has been processed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Small enough that a lookup reads little besides what it wants, and large enough to keep footers small.
+_LOOKUP_ROW_GROUP_ROWS = 20_000
+
 
 class Zone(StrEnum):
     """The folders directly under the storage root."""
@@ -34,10 +38,16 @@ class Lake:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(zone, dataset))
 
-    def replace(self, zone: Zone, dataset: str, rows: DataFrame) -> DataFrame:
-        """Replace a Parquet dataset and return it as stored."""
-        path = self.path(zone, dataset)
-        rows.write.mode("overwrite").parquet(path)
+    def replace(self, zone: Zone, dataset: str, rows: DataFrame, lookup_order: Sequence[str] = ()) -> DataFrame:
+        """Replace a Parquet dataset and return it as stored.
+
+        With a ``lookup_order``, files and small row groups each hold a range of it, so a filter on its first column
+        skips nearly all of them. A very common value is divided by the further columns.
+        """
+        path, writer = self.path(zone, dataset), rows.write
+        if lookup_order:
+            writer = rows.orderBy(*lookup_order).write.option("parquet.block.row.count.limit", _LOOKUP_ROW_GROUP_ROWS)
+        writer.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
