@@ -7,16 +7,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from venuepulse.sources.schemas import TABLE_SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with the input tables of a folder as views."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

@@ -4,8 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import EAGER_SPLITTING, write_odd_tables
+from tests.plans import assert_scalable
 from venuepulse.runtime.session import default_conf, open_session
 
 
@@ -28,14 +30,20 @@ def spark(tmp_path_factory):
         yield session
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +57,17 @@ def odd_tables(spark, tmp_path_factory) -> str:
 def eager_splitting(spark):
     with default_conf(spark, EAGER_SPLITTING):
         yield
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Checks the plan of every table that is stored along the way, which a result's own plan no longer shows."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ from venuepulse.models.closures import closed_business_scores
 from venuepulse.models.forecast import checkin_forecast
 from venuepulse.models.logistic import fit_scorer
 from venuepulse.models.offsets import SHRINKAGE, predict_ratings
+from venuepulse.models.recommendations import business_segments, recommend_businesses
 from venuepulse.models.review_bursts import suspicious_review_bursts
 from venuepulse.models.topics import review_topics
 from venuepulse.models.visit_patterns import visit_pattern_clusters
@@ -26,6 +27,8 @@ from venuepulse.queries.predictions import FORECAST_START, TRAINING_CUTOFF
 from venuepulse.sources.schemas import TABLE_SCHEMAS
 from venuepulse.sources.tables import Tables
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 
 def rows_of(folder, select):
     return fetch(folder, with_shared_views(select))
@@ -93,6 +96,13 @@ class TestForecast:
         busier = Tables(spark, odd_tables).checkins.withColumn("date", F.concat("date", F.lit(",2022-10-03")))
         assert_rows(checkin_forecast(busier, FORECAST_START).drop("actual"), found.drop("actual").collect())
 
+    def test_the_season_is_learnt_from_all_history(self, spark):
+        mondays = [FORECAST_START - timedelta(weeks=back) for back in range(1, 12 * 52)]
+        visits = [("b", f"{day}," * (30 if day.month == 11 and day.year < 2018 else 10)) for day in mondays]
+        forecast = checkin_forecast(frame(spark, "business_id string, date string", visits), FORECAST_START)
+        by_month = {row.week_start.month: row.predicted for row in forecast.collect()}
+        assert by_month[11] > 2 * by_month[10]
+
 
 class TestRecommendations:
     PAIRS = "SELECT DISTINCT user_id, business_id FROM dated_events WHERE kind = 'review' AND user_id IS NOT NULL"
@@ -121,6 +131,26 @@ class TestRecommendations:
             assert offered.business_id.is_unique and set(offered.business_id) <= set(candidates)
             assert offered.score.is_monotonic_decreasing
 
+    def test_lists_equal_those_from_scoring_every_business_for_every_user(self, spark, small_tables):
+        pairs = rows_of(small_tables, f"{self.PAIRS} AND day < DATE '2022-01-01'")
+        pairs += [("prolific", f"far{number}") for number in range(1001)] + [("prolific", pairs[0][1])]
+        history = frame(spark, "user_id string, business_id string", pairs)
+        segment, audience = dict(business_segments(history).collect()), Counter(business for _, business in pairs)
+        sizes, known = Counter(segment[business] for _, business in pairs), set(pairs)
+
+        def best(user):
+            own = Counter(segment[business] for reviewer, business in pairs if reviewer == user)
+            scores = {
+                business: own[segment[business]] / own.total() * (n / sizes[segment[business]]) or n / len(pairs) - 1
+                for business, n in audience.items()
+                if (user, business) not in known
+            }
+            ranked = sorted(scores, key=lambda business: (-scores[business], business))[:10]
+            return [(user, rank, business, scores[business]) for rank, business in enumerate(ranked, 1)]
+
+        found = recommend_businesses(history.withColumn("date", F.lit("2020-01-01")), TRAINING_CUTOFF)
+        assert_rows(found, [row for user in dict(pairs) for row in best(user)])
+
 
 class TestSentiment:
     def test_later_reviews_are_told_apart(self, spark, medium_tables):
@@ -209,15 +239,40 @@ def test_topics_follow_a_business_that_changes_its_trade(spark):
     rows = reviews("changed", 2019, "cafe", 5.0) + reviews("changed", 2021, "garage", 2.0)
     odd_rows = [("changed", "junk", 1.0, "latte"), (None, "2019-03-01", 1.0, "latte"), ("m", "2019-03-01", None, "?")]
     table = frame(spark, "business_id string, date string, stars double, text string", rows + odd_rows)
-    found = review_topics(table, topics=2, max_review_share=1.0).toPandas()
+    found = review_topics(table, topics=2).toPandas()
 
-    assert list(found.groupby(["business_id", "year"]).topic_share.sum()) == pytest.approx([1.0] * 2)
+    assert list(found.groupby(["business_id", "year"]).topic_share.sum()) == pytest.approx([1.0, 1.0, 0.0])
     risen = found.loc[found.share_shift.idxmax()]
     assert (risen.year, risen.review_count, risen.stars_shift) == (2021, 150, -3.0)
     assert risen.share_shift > 0.8
     assert set(risen.topic_terms.split()[:5]) == set(subjects["garage"].split())
 
 
+def test_a_few_reviews_give_topics_and_a_wordless_year_stays(spark):
+    rows = [("b", "2019-01-01", 5.0, "ok"), ("b", "2020-01-01", 1.0, None), ("b", "2021-01-01", 2.0, "ok")]
+    found = review_topics(frame(spark, "business_id string, date string, stars double, text string", rows), topics=2)
+    shown = found.where("topic_terms = 'ok'").select("year", "topic_share", "stars_shift")
+    assert_rows(shown, [(2019, 1.0, None), (2020, None, -4.0), (2021, 1.0, 1.0)])
+
+
+def test_every_reviewed_year_has_its_topics(spark, medium_tables):
+    years = "SELECT business_id, year(day), count(*) FROM dated_events WHERE kind = 'review' GROUP BY ALL"
+    found = predictions.review_topics(spark, medium_tables).select("business_id", "year", "review_count")
+    assert_rows(found, rows_of(medium_tables, years) * 10)
+
+
+def test_a_ring_at_a_new_business_is_suspicious_and_edits_count_once(spark):
+    ring, day = [f"ring{number}" for number in range(50)], "2021-03-01"
+    written = [{"review_id": user, "user_id": user, "business_id": "new", "stars": 5.0, "date": day} for user in ring]
+    edited = written[0] | {"review_id": "r", "business_id": "edited"}
+    written += [edited | {"stars": 6 - edit, "landed_at": datetime(2021, 4, edit)} for edit in range(1, 6)]
+    profiles = [{"user_id": user, "member_since": day, "friends": ring[0]} for user in ring]
+    tables = {"reviews": written, "user_profiles": profiles, "checkins": []}
+    found = suspicious_review_bursts(*(frame(spark, TABLE_SCHEMAS[name], rows) for name, rows in tables.items()))
+    shown = found.select("business_id", "review_count", "average_stars", "suspicious")
+    assert_rows(shown, [("new", 50, 5.0, True), ("edited", 1, 1.0, False)])
+
+
 def test_a_ring_of_friends_is_suspicious_but_a_festival_is_not(spark):
     mondays = [date(2021, 1, 4) + timedelta(weeks=week) for week in range(60)]
     rush, ring = mondays[40], [f"ring{number}" for number in range(8)]
@@ -231,7 +286,7 @@ def test_a_ring_of_friends_is_suspicious_but_a_festival_is_not(spark):
     odd_rows = [(None, "boosted", None, mondays[3]), ("regular1", None, 5, rush), ("regular1", "boosted", 10, "junk")]
     rows = usual + campaign + crowd + odd_rows
     written = [(f"review{number}", *row, str(day)) for number, (*row, day) in enumerate(rows)]
-    schema = "review_id string, user_id string, business_id string, stars double, date string"
+    schema = "review_id string, user_id string, business_id string, stars double, date string, landed_at timestamp_ntz"
     profiles = [{"user_id": f"regular{week}", "member_since": "2015-01-01"} for week in range(60)]
     profiles += [{"user_id": user, "member_since": str(rush), "friends": ring[0]} for user in ring]
 

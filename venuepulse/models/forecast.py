@@ -3,9 +3,7 @@
 Most businesses are too quiet to show a season of their own, so all share one factor per month.
 """
 
-from collections import defaultdict
 from datetime import date, timedelta
-from statistics import fmean, median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +12,7 @@ from venuepulse.plans.events import total_by, weekly_totals
 from venuepulse.runtime.scratch import materialize
 
 _HALF_LIFE_WEEKS = 8
-_SEASON_HISTORY = timedelta(weeks=4 * 52)
-_HALF_YEAR = timedelta(weeks=26)
+_HALF_YEAR_WEEKS = 26
 
 
 def checkin_forecast(checkins: DataFrame, first_monday: date, weeks: int = 12) -> DataFrame:
@@ -24,7 +21,7 @@ def checkin_forecast(checkins: DataFrame, first_monday: date, weeks: int = 12) -
         raise ValueError(f"A forecast starts on a Monday, which {first_monday} is not")
     weekly = materialize(weekly_totals(checkins))
     history = weekly.where(F.col("week_start") < first_monday)
-    season = F.lit(_monthly_factors(history, first_monday))[F.month("week_start") - 1]
+    season = F.lit(_monthly_factors(history))[F.month("week_start") - 1]
 
     decay = 0.5 ** (1 / _HALF_LIFE_WEEKS)
     age = F.datediff(F.lit(first_monday), "week_start") / 7
@@ -46,15 +43,16 @@ def checkin_forecast(checkins: DataFrame, first_monday: date, weeks: int = 12) -
     )
 
 
-def _monthly_factors(history: DataFrame, first_monday: date) -> list[float]:
-    """For each month, the typical ratio of a week's check-ins to those of the year around it.
-
-    Only the market's total for each of the last 208 weeks is collected.
-    """
-    recent = history.where(F.col("week_start") >= first_monday - _SEASON_HISTORY)
-    totals = dict(total_by(recent, "week_start").collect())
-    ratios = defaultdict(list)
-    for week, total in totals.items():
-        around = fmean(count for other, count in totals.items() if abs(other - week) <= _HALF_YEAR)
-        ratios[week.month].append(total / around)
-    return [median(ratios[month] or [1.0]) for month in range(1, 13)]
+def _monthly_factors(history: DataFrame) -> list[float]:
+    """For each month, the median over all history of a week's check-ins against those of the year around it."""
+    visits, offset = F.col("checkin_count"), F.col("offset")
+    factors = dict(
+        total_by(history, "week_start")
+        .withColumn("offset", F.explode(F.sequence(F.lit(-_HALF_YEAR_WEEKS), F.lit(_HALF_YEAR_WEEKS))))
+        .groupBy(F.date_add("week_start", 7 * offset).alias("centre"))
+        .agg((F.sum(F.when(offset == 0, visits)) / F.avg(visits)).alias("ratio"))
+        .groupBy(F.month("centre"))
+        .agg(F.median("ratio"))
+        .collect()
+    )
+    return [factors.get(month) or 1.0 for month in range(1, 13)]

@@ -1,82 +1,91 @@
-"""Recommending businesses that other users reviewed just before or after a user's own.
+"""Recommending the popular businesses of the segments that a user moves in.
 
-Linking each review to the next few of its user finds what goes together, by place and by taste, with
-work in proportion to the reviews. Popularity breaks ties and fills short lists.
+Segments are groups of businesses with a common audience, mostly by place and taste. A business scores the user's share
+of reviews in its segment, times its own share of that segment's reviews. Within a segment all users thus rank alike,
+and a user's best few are found exactly, without scoring every business. Overall popularity fills short lists.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuepulse.operators.combine import stack
 from venuepulse.operators.ordered import top_per_group, with_position
-from venuepulse.operators.skew import salted_join
+from venuepulse.operators.skew import SaltedTable, lookup_join, with_group_totals
 from venuepulse.plans.events import dated
 from venuepulse.runtime.scratch import materialize
 
-_LINKED_REVIEWS = 3
-_NEIGHBOURS = 10
-# The most popular business scores this much for everyone: less than any real link.
-_POPULARITY_WEIGHT = 1e-4
-# A very active user's history is handled in strips of about this many businesses.
-_STRIP = 1000
+# How often users and businesses choose their segment again. Accuracy on later reviews levels off after two.
+_ROUNDS = 2
+# The positions that one user needs are spelled out in runs of this length, which different tasks can take.
+_RUN = 1000
 
 
 def recommend_businesses(reviews: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
-    """For each user with reviews before ``cutoff``, the best businesses among those they had not reviewed."""
-    history = materialize(
-        dated(reviews, "user_id", "business_id")
-        .where(F.col("day") < cutoff)
-        .groupBy("user_id", "business_id")
-        .agg(F.min("day").alias("day"))
-    )
-    users = history.groupBy("user_id").agg(F.count("*").alias("reviewed"))
-    linked = salted_join(history, _neighbours(salted_join(history, users, ["user_id"])), ["business_id"])
-    evidence = stack(
-        [
-            linked.select("user_id", F.col("neighbour_id").alias("business_id"), "score"),
-            _popular_choices(history, users, count),
-            history.select("user_id", "business_id", F.lit(True).alias("known")),
-        ]
+    """For each user with reviews before ``cutoff``, the best businesses among those they had not reviewed.
+
+    Outside the user's segments a business scores its share of all reviews, less one, and so ranks below those inside.
+    """
+    training = dated(reviews, "user_id", "business_id").where(F.col("day") < cutoff)
+    history = materialize(training.select("user_id", "business_id").distinct())
+    # Each business is ranked in its segment, and once more in the whole market.
+    markets = F.array(F.struct("segment"), F.struct(F.lit(None).cast("string").alias("segment")))
+    placed = materialize(lookup_join(history, business_segments(history), ["business_id"])).select(
+        "user_id", "business_id", F.explode(markets).alias("market")
     )
+    ranking = with_position(placed.groupBy("market", "business_id").count(), ["market", F.desc("count"), "business_id"])
+    share = F.col("count") / F.col("reviews")
+    score = F.when(F.col("market.segment").isNull(), share - 1).otherwise(F.col("affinity") * share)
     candidates = (
-        evidence.groupBy("user_id", "business_id")
-        # Rounding keeps the order of summation from deciding between equal scores.
-        .agg(F.sum("score").cast("float").cast("double").alias("score"), F.count("known").alias("known"))
-        .where(F.col("known") == 0)
+        lookup_join(_positions_in_reach(placed, ranking, count), ranking.drop("market"), ["position"])
+        .select("user_id", "business_id", score.alias("score"))
+        .unionByName(history, allowMissingColumns=True)
+        .groupBy("user_id", "business_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("known"))
+        .where(~F.col("known"))
     )
     ranked = top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], count)
     return ranked.select("user_id", "rank", "business_id", "score")
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
-    """Each business's most often linked others, scored by their share of these links."""
-    strip = F.pmod(F.xxhash64("business_id"), F.ceil(F.col("reviewed") / _STRIP))
-    in_order = Window.partitionBy("user_id", strip).orderBy("day", "business_id")
-    following = F.array(*(F.lead("business_id", step + 1).over(in_order) for step in range(_LINKED_REVIEWS)))
-    both_ways = F.stack(F.lit(2), "business_id", "next_id", "next_id", "business_id")
-    links = (
-        history.withColumn("following", following)
-        .select("business_id", F.explode("following").alias("next_id"))
-        .where(F.col("next_id").isNotNull())
-        .select(both_ways.alias("business_id", "neighbour_id"))
-        .groupBy("business_id", "neighbour_id")
-        .count()
+def business_segments(history: DataFrame) -> DataFrame:
+    """Each business's ``segment``, by label propagation that raises bipartite modularity (Barber and Clark, 2009).
+
+    Users start in the segment named after their most reviewed business. Then businesses and users in turn join the
+    segment that holds the most of their partners, beyond what its size alone would give.
+    """
+    by_user, by_business = SaltedTable.of(history, ["user_id"]), SaltedTable.of(history, ["business_id"])
+
+    def choose(links: DataFrame, chooser: str) -> DataFrame:
+        own_links = F.max(f"{chooser}_links").alias("links")
+        votes = links.groupBy(chooser, "segment").agg(F.count("*").alias("votes"), own_links)
+        sized = with_group_totals(votes, ["segment"], F.sum("votes").alias("size"))
+        excess = F.col("votes") - F.col("size") / by_user.row_count * F.col("links")
+        return sized.groupBy(chooser).agg(F.max_by("segment", F.struct(excess, "segment")).alias("segment"))
+
+    def link_counts(side: str) -> DataFrame:
+        return history.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
+
+    links = materialize(by_business.with_rows(by_user.join(link_counts("user_id"))).join(link_counts("business_id")))
+    by_user, by_business = by_user.with_rows(links), by_business.with_rows(links)
+    favourite = F.max_by("business_id", F.struct("business_id_links", "business_id")).alias("segment")
+    segments = choose(by_user.join(links.groupBy("user_id").agg(favourite)), "business_id")
+    for _ in range(_ROUNDS):
+        segments = choose(by_user.join(choose(by_business.join(segments), "user_id")), "business_id")
+    return materialize(segments)
+
+
+def _positions_in_reach(placed: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+    """For a user who knows n businesses of a market, its first n + ``count`` positions: no later one can rank."""
+    markets = ranking.groupBy("market").agg(
+        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("count").alias("reviews")
     )
-    nearest = top_per_group(links, ["business_id"], [F.desc("count"), "neighbour_id"], _NEIGHBOURS)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("business_id"))
-    return nearest.select("business_id", "neighbour_id", share.alias("score"))
-
-
-def _popular_choices(history: DataFrame, users: DataFrame, count: int) -> DataFrame:
-    """For a user who knows n businesses, the n + ``count`` most popular: enough to always fill the list."""
-    ranking = with_position(history.groupBy("business_id").count(), [F.desc("count"), "business_id"])
-    first, last = F.col("first"), F.col("reviewed") + count
-    wanted = (
-        materialize(users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_STRIP)))).hint("rebalance"))
-        .withColumn("position", F.explode(F.sequence(first, F.least(first + _STRIP - 1, last))))
-        .select("user_id", "position")
+    known = placed.groupBy("user_id", "market").agg(F.count("*").alias("known"))
+    # The whole market holds all that the user knows.
+    tastes = with_group_totals(known, ["user_id"], F.max("known").alias("all_known"))
+    last = F.least("last", F.col("first") + F.col("known") + count - 1)
+    runs = lookup_join(tastes, materialize(markets), ["market"]).withColumns(
+        {"affinity": F.col("known") / F.col("all_known"), "run": F.explode(F.sequence("first", last, F.lit(_RUN)))}
     )
-    score = (_POPULARITY_WEIGHT / F.col("position")).alias("score")
-    return salted_join(wanted, ranking, ["position"]).select("user_id", "business_id", score)
+    position = F.explode(F.sequence("run", F.least(F.col("run") + _RUN - 1, last))).alias("position")
+    return runs.hint("rebalance", "user_id", "run").select("user_id", "market", "affinity", "reviews", position)

@@ -14,6 +14,7 @@ from venuepulse.graph.influence import shared_visits
 from venuepulse.operators.skew import salted_join
 from venuepulse.plans.events import dated
 from venuepulse.plans.trends import numbered_weeks, trailing_sum
+from venuepulse.plans.versions import latest_reviews
 from venuepulse.runtime.scratch import materialize
 
 _WEEK = ["business_id", "week_start"]
@@ -21,21 +22,30 @@ _BASELINE_WEEKS = 26
 _NEW_ACCOUNT_DAYS = 30
 # About the standard deviation of the stars that one business gets.
 _STAR_SPREAD = 1.0
-_SUSPICIOUS_FROM = 5.0
+# A business's usual stars start from the market's, which weigh as much as this many of its own ratings.
+_MARKET_RATINGS = 2
+# No sign counts for more standard deviations than this, so that it takes two to raise suspicion.
+_STRONGEST_SIGN = 5.0
+_SUSPICIOUS_FROM = 4.0
 _MIN_REVIEWS = 3
 
 
 def suspicious_review_bursts(reviews: DataFrame, user_profiles: DataFrame, checkins: DataFrame) -> DataFrame:
     """One row per business and reviewed week, with each sign of manipulation and their combined score.
 
-    Redelivered copies of a review count once. The surprises are in standard deviations.
+    A review counts once, in its latest version. The surprises are in standard deviations, and the score combines the
+    four signs as Stouffer's method does, so one that is missing doesn't hide the others.
     """
     stars = F.when(on_scale("stars"), F.col("stars")).alias("stars")
-    written = reviews.select("review_id", "user_id", "business_id", "date", stars).distinct()
+    current = latest_reviews(reviews.withColumn("text", F.lit("")))
+    written = materialize(current.select("user_id", "business_id", "date", stars))
     weeks = _weekly_surprises(checkins, written).join(_author_shares(written, user_profiles), _WEEK, "left")
 
     unexplained = F.greatest(F.col("volume_surprise") - F.greatest("checkin_surprise", F.lit(0.0)), F.lit(0.0))
-    score = F.sqrt(unexplained * F.abs("star_surprise")) * (1 + F.col("tied_share") + F.col("newcomer_share"))
+    # A share of n has a standard deviation of at most 1 / (2 * sqrt(n)).
+    shares = (2 * F.sqrt("review_count") * F.col(share) for share in ("tied_share", "newcomer_share"))
+    signs = [unexplained, F.abs("star_surprise"), *shares]
+    score = sum(F.least(sign, F.lit(_STRONGEST_SIGN)) for sign in signs) / len(signs) ** 0.5
     return (
         weeks.fillna(0.0, ["star_surprise", "tied_share", "newcomer_share"])
         .withColumn("burst_score", score)
@@ -55,8 +65,10 @@ def _weekly_surprises(checkins: DataFrame, reviews: DataFrame) -> DataFrame:
     def in_other_weeks(measure: str) -> Column:
         return F.sum(measure).over(business) - F.col(measure)
 
-    usual_stars = mean_stars(in_other_weeks("star_total"), in_other_weeks("rating_count"))
-    variance = F.try_divide(F.lit(1), "rating_count") + F.try_divide(F.lit(1), in_other_weeks("rating_count"))
+    market_stars = F.lit(reviews.agg(F.avg("stars")).first()[0]).cast("double")
+    weight = in_other_weeks("rating_count") + _MARKET_RATINGS
+    usual_stars = (in_other_weeks("star_total") + _MARKET_RATINGS * market_stars) / weight
+    variance = F.try_divide(F.lit(1), "rating_count") + 1 / weight
     return (
         numbered_weeks(checkins, reviews)
         .select(

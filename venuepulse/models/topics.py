@@ -1,75 +1,78 @@
-"""What reviews talk about, by latent Dirichlet allocation, and how that shifts as ratings move."""
+"""What reviews talk about, by spherical k-means on their words, and how that shifts as ratings move.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Every word of every review takes part. Common words are not dropped but weigh little, by inverse document frequency.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuepulse.functions.text import has_text, words
+from venuepulse.functions.text import words
+from venuepulse.operators.combine import stack
+from venuepulse.operators.ordered import top_per_group
 from venuepulse.plans.events import dated
 from venuepulse.runtime.scratch import materialize
-from venuepulse.sources.schemas import empty_table
 
-# The model holds one number per topic and word, so this bounds what is collected and broadcast.
-_VOCABULARY_SIZE = 10_000
-_MIN_REVIEWS_PER_WORD = 3
-# Words in a greater share of the reviews are phrasing, not subject.
-_MAX_REVIEW_SHARE = 0.1
+# Hashing needs no vocabulary, and fixes a topic's size at half a megabyte whatever the amount of text.
+_FEATURES = 2**16
+# Even a word that is in every review weighs this much, since an angle needs a vector that is not zero.
+_LEAST_WEIGHT = 0.01
 _TERMS_SHOWN = 6
-_SCHEMA = """
-    business_id string, year int, topic int, topic_terms string, review_count bigint,
-    topic_share double, share_shift double, average_stars double, stars_shift double
-"""
 
 
-def review_topics(reviews: DataFrame, topics: int = 10, max_review_share: float = _MAX_REVIEW_SHARE) -> DataFrame:
-    """One row per business, year and topic: the topic's share of that year's reviews, and their mean stars.
+def review_topics(reviews: DataFrame, topics: int = 10) -> DataFrame:
+    """One row per business, reviewed year and topic: the topic's share of that year's reviews, and their mean stars.
 
-    The two shifts compare with the business's previous reviewed year, and are null in its first.
+    Shares are of the reviews that have words, and null in a year without any. The two shifts compare with the
+    business's previous reviewed year, and are null in its first. A topic that no review falls into has no terms.
     """
-    texts = dated(reviews.where(has_text("text")), "business_id").withColumn("words", words("text"))
-    vocabulary = _vocabulary(texts, max_review_share)
-    if not vocabulary:
-        return empty_table(reviews.sparkSession, _SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     documents = materialize(
-        counter.transform(texts).select("business_id", F.year("day").alias("year"), "stars", "features")
+        dated(reviews, "business_id").select(
+            "business_id",
+            F.year("day").alias("year"),
+            "stars",
+            F.array_distinct(words(F.coalesce("text", F.lit("")))).alias("words"),
+        )
     )
-    # Twenty steps on a twentieth each make about one pass. The small offset lets the first steps count.
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.05, learningOffset=1.0, seed=1).fit(documents)
-    terms = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(_TERMS_SHOWN).collect())
-    ]
-    mixtures = model.transform(documents).withColumn("mixture", vector_to_array("topicDistribution"))
-    return _yearly_shifts(mixtures, terms)
+    has_words = F.size("words") > 0
+    assigned = _with_topic(documents.where(has_words), topics)
+    return _yearly_shifts(stack([assigned, documents.where(~has_words)]), _telling_terms(assigned, topics))
 
 
-def _vocabulary(texts: DataFrame, max_review_share: float) -> list[str]:
-    word = F.col("word")
-    frequencies = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .where((F.length(word) > 2) & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .groupBy(word)
-        .count()
-        .where(F.col("count").between(_MIN_REVIEWS_PER_WORD, max_review_share * texts.count()))
-    )
-    return [row.word for row in frequencies.orderBy(F.desc("count"), word).take(_VOCABULARY_SIZE)]
+def _with_topic(documents: DataFrame, topics: int) -> DataFrame:
+    if documents.isEmpty():
+        return documents.withColumn("topic", F.lit(0))
+    hashed = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="words", outputCol="hashed").transform(documents)
+    weights = Vectors.dense(IDF(inputCol="hashed").fit(hashed).idf.toArray() + _LEAST_WEIGHT)
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features").transform(hashed)
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, seed=1, predictionCol="topic").fit(weighted)
+    return materialize(model.transform(weighted).drop("hashed", "features"))
+
+
+def _telling_terms(assigned: DataFrame, topics: int) -> list[str]:
+    """For each topic, the words that add most to its divergence from all reviews."""
+    sizes = dict(assigned.groupBy("topic").count().collect())
+    within = F.col("count") / F.lit([sizes.get(topic, 0) for topic in range(topics)])[F.col("topic")]
+    overall = F.sum("count").over(Window.partitionBy("word")) / max(sum(sizes.values()), 1)
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    scored = uses.withColumn("divergence", within * F.log(within / overall))
+    best = top_per_group(scored, ["topic"], [F.desc("divergence"), "word"], _TERMS_SHOWN)
+    shown = sorted(best.select("rank", "topic", "word").collect())
+    return [" ".join(row.word for row in shown if row.topic == topic) for topic in range(topics)]
 
 
-def _yearly_shifts(mixtures: DataFrame, terms: list[str]) -> DataFrame:
+def _yearly_shifts(documents: DataFrame, terms: list[str]) -> DataFrame:
     def shift(column: str) -> Column:
         return F.col(column) - F.lag(column).over(Window.partitionBy("business_id", "topic").orderBy("year"))
 
-    # A review without any word of the vocabulary gets a mixture of zeros, which must not dilute the shares.
-    mixture = F.when(F.array_max("mixture") > 0, F.col("mixture"))
-    yearly = mixtures.groupBy("business_id", "year").agg(
+    yearly = documents.groupBy("business_id", "year").agg(
         F.count("*").alias("review_count"),
         F.avg("stars").alias("average_stars"),
-        F.array(*(F.avg(mixture[topic]) for topic in range(len(terms)))).alias("shares"),
+        F.array(*(F.avg((F.col("topic") == topic).cast("int")) for topic in range(len(terms)))).alias("shares"),
     )
-    return yearly.select("*", F.posexplode(F.array_compact("shares")).alias("topic", "topic_share")).select(
+    return yearly.select("*", F.posexplode("shares").alias("topic", "topic_share")).select(
         "business_id",
         "year",
         "topic",
