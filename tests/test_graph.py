@@ -3,18 +3,20 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from tests.comparison import assert_rows
 from tests.frames import frame
+from venuepulse.graph import hops as hop_search
 from venuepulse.graph.communities import friend_communities
 from venuepulse.graph.components import friend_components
 from venuepulse.graph.hops import friend_hops
 from venuepulse.graph.pagerank import friend_pagerank
 from venuepulse.graph.triangles import friend_triangles
 
-pytestmark = pytest.mark.usefixtures("eager_splitting")
+pytestmark = pytest.mark.usefixtures("eager_splitting", "checked_writes")
 
 CHANCE = random.Random(5)
 CROWD = [f"crowd{number}" for number in range(40)] + ["Z", "é", "😀", "￮"]
@@ -64,6 +66,14 @@ def test_hops(profiles):
     assert_rows(friend_hops(profiles), [(user, *nearest(user)) for user in USERS])
 
 
+def test_a_long_chain_takes_few_stored_steps(spark, monkeypatch):
+    chain = [(f"user{number}", f"user{number + 1}", "" if number else "2020") for number in range(60)]
+    monkeypatch.setattr(hop_search, "materialize", store := Mock(wraps=hop_search.materialize))
+    found = friend_hops(frame(spark, "user_id string, friends string, elite string", chain))
+    assert_rows(found, [(f"user{number}", number, "user0") for number in range(60)])
+    assert store.call_count <= 16
+
+
 def test_pagerank(profiles):
     scores = dict.fromkeys(USERS, 1.0)
     for _ in range(20):

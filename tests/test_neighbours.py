@@ -1,11 +1,13 @@
 """The searches that avoid comparing all pairs, against SQL that does compare them."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import write_tables
+from venuepulse.plans import similarity
 from venuepulse.plans.similarity import similar_businesses
 from venuepulse.queries import market
 from venuepulse.queries.crosscheck import crosscheck_sql
@@ -28,6 +30,26 @@ def test_similarity_is_exact_whoever_counts_as_prolific(spark, tmp_path, prolifi
     assert_matches_sql(similar, crosscheck_sql(market.similar_businesses), tmp_path)
 
 
+def test_few_pairs_are_compared_even_if_all_users_are_prolific(spark, tmp_path, monkeypatch):
+    chance, compared, search = random.Random(3), [], similarity._worth_comparing
+    circles = [chance.sample(range(70), 8) for _ in range(30)]
+    reviews = [
+        {"user_id": f"user{user}", "business_id": f"business{business}"}
+        for business in range(600)
+        for user in chance.sample(circles[business % 30], 7)
+    ]
+
+    def recording(*tables):
+        compared.append(search(*tables))
+        return compared[-1]
+
+    monkeypatch.setattr(similarity, "_worth_comparing", recording)
+    write_tables(tmp_path, {"reviews": reviews})
+    similar = similar_businesses(Tables(spark, str(tmp_path)).reviews, prolific_from=1)
+    assert_matches_sql(similar, crosscheck_sql(market.similar_businesses), tmp_path)
+    assert compared[0].count() < 0.1 * sum(count**2 for count in Counter(row["user_id"] for row in reviews).values())
+
+
 def test_competitors_in_a_dense_town_with_a_shared_default_location(spark, tmp_path):
     chance = random.Random(4)
     places = [(48.0 + chance.uniform(0, 0.03), 11.0 + chance.uniform(0, 0.05)) for _ in range(150)]

@@ -4,44 +4,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuepulse.graph.links import FriendGraph
-from venuepulse.operators.combine import stack
 from venuepulse.operators.skew import SaltedTable, salted_join
-from venuepulse.runtime.scratch import materialize
+from venuepulse.runtime.scratch import materialize, release, scratch_folder
+from venuepulse.sources.batch_folder import BatchFolder
 
 _HOLDS_A_YEAR = r"(^|,)\s*\d{4}\s*(,|\z)"
-# Most users are reached within this many hops. Dropping their links makes the thin tail cheap.
-_LEVELS_PER_PRUNING = 4
+# Most users are reached within the first few hops. The thin tail after them is crossed in longer steps.
+_FIRST_HOPS, _HOPS_PER_STEP = 4, 8
 
 
 def friend_hops(user_profiles: DataFrame) -> DataFrame:
     """Each user's ``hops`` to an elite user, and the least such id; both null if none can be reached.
 
-    One breadth-first search starts from all elite users at once, and runs until it finds nobody new.
+    One breadth-first search starts from all elite users at once, and runs until it finds nobody new. It takes several
+    hops in one job, and then drops the links of the users it has left behind.
     """
-    graph = FriendGraph.of(user_profiles)
+    spark, graph, hops = user_profiles.sparkSession, FriendGraph.of(user_profiles), F.col("hops")
     elite = user_profiles.where(F.col("elite").rlike(_HOLDS_A_YEAR)).select("user_id").distinct()
-    levels = [materialize(graph.users.join(elite, "user_id").select("node", F.col("node").alias("elite")))]
-
-    links = SaltedTable.of(graph.links, ["node"])
-    while not levels[-1].isEmpty():
-        if len(levels) % _LEVELS_PER_PRUNING == 0:
-            unused = links.join(stack(levels[-1 - _LEVELS_PER_PRUNING : -1]), "left_anti")
-            links = SaltedTable.of(materialize(unused), ["node"])
-        levels.append(materialize(_next_level(links, levels)))
-
-    found = stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    named = salted_join(found, graph.users.toDF("nearest_elite_id", "elite"), ["elite"])
+    known = materialize(graph.users.join(elite, "user_id").selectExpr("node", "0 AS hops", "node AS elite"))
+    found = BatchFolder(spark, scratch_folder(spark, "hops"), known.schema)
+
+    # A link from each user to themselves carries what is known through a hop.
+    links, depth = graph.links.union(graph.users.select("node", "node")), 0
+    while not known.where(hops == depth).isEmpty():
+        if depth:
+            # Friendship goes both ways, so anyone reached again is on one of the last two levels.
+            behind = known.where(hops < depth - 1)
+            found.append(behind, str(depth))
+            links, spent = materialize(salted_join(links, behind, ["node"], "left_anti")), links
+            release(spent)
+        reached, salted = known.where(hops >= depth - 1), SaltedTable.of(links, ["node"])
+        for _ in range(_HOPS_PER_STEP if depth else _FIRST_HOPS):
+            reached, depth = _one_hop_on(salted, reached, depth), depth + 1
+        known = materialize(reached)
+    found.append(known, "last")
+
+    named = salted_join(found.read(), graph.users.toDF("nearest_elite_id", "elite"), ["elite"])
     return graph.users.join(named, "node", "left").select("user_id", "hops", "nearest_elite_id")
 
 
-def _next_level(links: SaltedTable, levels: list[DataFrame]) -> DataFrame:
-    reached = links.join(levels[-1]).select(F.col("neighbour").alias("node"), "elite")
-    # Friendship goes both ways, so anyone reached again is on one of the last two levels.
-    seen = stack(levels[-2:]).select("node", F.lit(True).alias("seen"))
+def _one_hop_on(links: SaltedTable, known: DataFrame, depth: int) -> DataFrame:
+    """The known users, and the friends of those at ``depth``. ``known`` is used once, so the plan grows evenly."""
+    stays = F.col("node") == F.col("neighbour")
+    nearest = F.min(F.struct(F.when(stays, F.col("hops")).otherwise(depth + 1).alias("hops"), "elite"))
     return (
-        stack([reached, seen])
-        .groupBy("node")
-        .agg(F.min("elite").alias("elite"), F.bool_or("seen").alias("seen"))
-        .where(F.col("seen").isNull())
-        .drop("seen")
+        links.join(known)
+        .where(stays | (F.col("hops") == depth))
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(nearest.alias("nearest"))
+        .select("node", "nearest.*")
     )

@@ -1,21 +1,25 @@
 """Businesses reviewed by the same people: exact Jaccard similarity of their audiences.
 
-Overlaps are counted through shared users, which costs the square of a user's number of businesses. The
-few *prolific* users, for whom that would be ruinous, never enter that join. Each business instead
-carries a bit mask of the prolific users it has, so their part of any overlap is a bitwise AND.
+Overlaps are counted through shared users, which costs the square of a user's number of businesses. *Prolific* users,
+for whom that would be ruinous, never enter that join, however many they are. Each business instead carries the set of
+its prolific users, its *regulars*. Pairs that share nothing else are searched with prefix and size filters (Xiao et
+al., 2009), bounded by the similarity that a business's list has already reached.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuepulse.functions.columns import all_present
-from venuepulse.operators.ordered import top_per_group
-from venuepulse.operators.skew import salted_join, tiled_join
+from venuepulse.functions.columns import all_present, evaluated_once
+from venuepulse.operators.combine import stack
+from venuepulse.operators.ordered import top_per_group, with_rising_id
+from venuepulse.operators.skew import lookup_join, tiled_join
 from venuepulse.runtime.scratch import materialize
 
-# Prolific users beyond what one mask holds go through the tiled join like anyone else.
-_MASK_BITS = 63
 _MIN_SHARED_USERS = 2
+_PAIR = ["business_id", "other_id"]
+_FIGURES = ["shared_users", "similarity"]
+# Businesses of about one size are tried against each other first, in runs of this many.
+_NEIGHBOURHOOD = 256
 
 
 def similar_businesses(reviews: DataFrame, count: int = 5, prolific_from: int = 500) -> DataFrame:
@@ -26,76 +30,97 @@ def similar_businesses(reviews: DataFrame, count: int = 5, prolific_from: int =
     visits = materialize(
         reviews.select("user_id", "business_id").where(all_present("user_id", "business_id")).distinct()
     )
-    prolific = _prolific_users(visits, prolific_from)
-    position = F.array_position(F.lit(prolific).cast("array<string>"), F.col("user_id"))
-    user_bit = F.lit([0, *(1 << bit for bit in range(len(prolific)))]).cast("array<long>")[position]
-    audiences = visits.groupBy("business_id").agg(F.count("*").alias("size"), F.bit_or(user_bit).alias("mask"))
-
-    ordinary = materialize(salted_join(visits.where(user_bit == 0), audiences, ["business_id"]))
-    candidates = _sharing_ordinary_users(ordinary)
-    if len(prolific) >= _MIN_SHARED_USERS:
-        candidates = (
-            candidates.unionByName(_sharing_prolific_users(materialize(audiences), len(prolific), count))
-            .groupBy("business_id", "other_id", "both_sizes")
-            .agg(F.max("shared_users").alias("shared_users"))
-        )
-    shared = F.col("shared_users")
-    scored = candidates.withColumn("similarity", shared / (F.col("both_sizes") - shared))
-    ranked = top_per_group(scored, ["business_id"], [F.desc("similarity"), "other_id"], count)
-    return ranked.select("business_id", "rank", "other_id", "shared_users", "similarity")
-
-
-def _prolific_users(visits: DataFrame, prolific_from: int) -> list[str]:
     busiest = visits.groupBy("user_id").count().where(F.col("count") >= prolific_from)
-    return [row.user_id for row in busiest.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)]
-
-
-def _sharing_ordinary_users(visits: DataFrame) -> DataFrame:
+    prolific = with_rising_id(busiest, ["count", "user_id"], "regular").drop("count")
+    marked = lookup_join(visits, prolific, ["user_id"], "left")
+    regulars = F.sort_array(F.collect_list("regular")).alias("regulars")
+    audiences = materialize(marked.groupBy("business_id").agg(F.count("*").alias("size"), regulars))
+
+    best = _best(_sharing_ordinary_users(marked.where(F.col("regular").isNull()).drop("regular"), audiences), count)
+    eligible = audiences.where(F.size("regulars") >= _MIN_SHARED_USERS)
+    if not eligible.isEmpty():
+        # With equal regulars the smaller audience is the more similar, so only the smallest can enter any list.
+        smallest = top_per_group(eligible, ["regulars"], ["size", "business_id"], count + 1).drop("rank")
+        entries = with_rising_id(_by_regular(smallest), ["regular", "size", "regulars", "business_id"], "entry")
+        best = materialize(_best(stack([best, _neighbouring_pairs(entries, count)]), count))
+        best = _best(stack([best, _sharing_regulars(eligible, entries.drop("entry"), best, count)]), count)
+    return best.select("business_id", "rank", "other_id", *_FIGURES)
+
+
+def _sharing_ordinary_users(visits: DataFrame, audiences: DataFrame) -> DataFrame:
     """Whole overlaps of businesses that share an ordinary user, counted once and then mirrored."""
-    overlaps = (
+    shared = (
         tiled_join(visits, _as_other(visits), ["user_id"])
         .where(F.col("business_id") < F.col("other_id"))
-        .groupBy("business_id", "other_id")
-        .agg(
-            (F.count("*") + F.max(_shared_prolific_users())).alias("shared_users"),
-            F.max(F.col("size") + F.col("other_size")).alias("both_sizes"),
-        )
-        .where(F.col("shared_users") >= _MIN_SHARED_USERS)
+        .groupBy(_PAIR)
+        .count()
+    )
+    pairs = lookup_join(lookup_join(shared, audiences, ["business_id"]), _as_other(audiences), ["other_id"])
+    both_ways = F.stack(F.lit(2), *_PAIR, *_PAIR[::-1]).alias(*_PAIR)
+    return _scored(pairs, ordinary_users=F.col("count")).select(both_ways, *_FIGURES)
+
+
+def _neighbouring_pairs(entries: DataFrame, count: int) -> DataFrame:
+    """A cheap first guess at similar pairs. It only tightens the bounds of the search that follows."""
+    nearby = Window.partitionBy(F.floor(F.col("entry") / _NEIGHBOURHOOD)).orderBy("entry").rowsBetween(-count, count)
+    others = F.collect_list(F.struct("business_id", "size", "regulars")).over(nearby).alias("others")
+    other = F.inline("others").alias("other_id", "other_size", "other_regulars")
+    pairs = entries.select("*", others).select("*", other)
+    return _scored(pairs).select(*_PAIR, *_FIGURES)
+
+
+def _sharing_regulars(eligible: DataFrame, entries: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """All pairs that regulars alone lift into a list. Businesses with equal regulars and size search only once."""
+    kind = ["regulars", "size"]
+    floors = best.where(F.col("rank") == count).select("business_id", "similarity")
+    floor = F.min(F.coalesce("similarity", F.lit(0.0))).alias("floor")
+    seekers = _by_regular(eligible.join(floors, "business_id", "left").groupBy(kind).agg(floor))
+    reaching = _scored(_worth_comparing(seekers, entries)).where(F.col("similarity") >= F.col("floor"))
+    # A pair meets once per shared regular, and counts at the rarest.
+    found = reaching.where(F.col("regular") == F.col("shared")[0]).select(*kind, "other_id", *_FIGURES)
+    # One spare, since a business also finds itself.
+    contenders = materialize(top_per_group(found, kind, [F.desc("similarity"), "other_id"], count + 1))
+    return lookup_join(eligible, contenders, kind).select(*_PAIR, *_FIGURES)
+
+
+def _worth_comparing(seekers: DataFrame, entries: DataFrame) -> DataFrame:
+    """The meetings that could reach the seeker's floor: from a regular on, two sets share at most the shorter rest."""
+    prefixes = materialize(seekers.where(F.col("rest") / F.col("size") >= F.col("floor")))
+    at_most = _jaccard(F.least("rest", "other_rest"))
+    return tiled_join(prefixes, _as_other(entries), ["regular"]).where(at_most >= F.col("floor"))
+
+
+def _by_regular(audiences: DataFrame) -> DataFrame:
+    """A row per ``regular`` that can be the rarest one shared, with the size of the ``rest`` of the set from it on."""
+    rows = audiences.select("*", F.posexplode("regulars").alias("index", "regular"))
+    rest = F.size("regulars") - F.col("index")
+    return rows.withColumn("rest", rest).where(rest >= _MIN_SHARED_USERS).drop("index")
+
+
+def _scored(pairs: DataFrame, ordinary_users: Column | int = 0) -> DataFrame:
+    shared_users = (F.size("shared") + ordinary_users).cast("long")
+    return (
+        pairs.withColumn("shared", evaluated_once(F.array_intersect("regulars", "other_regulars")))
+        .where(shared_users >= _MIN_SHARED_USERS)
+        .withColumns({"shared_users": shared_users, "similarity": _jaccard(shared_users)})
     )
-    both_ways = F.stack(F.lit(2), "business_id", "other_id", "other_id", "business_id")
-    return overlaps.select(both_ways.alias("business_id", "other_id"), "shared_users", "both_sizes")
-
 
-def _sharing_prolific_users(audiences: DataFrame, bits: int, count: int) -> DataFrame:
-    """The only businesses that prolific users alone can lift into another's top ranks.
 
-    Among others with the same overlap, the smaller audience is the more similar. So for each mask and
-    overlap only the smallest can rank: ``count`` of them, and one spare for the business itself.
-    """
-    eligible = audiences.where(F.bit_count("mask") >= _MIN_SHARED_USERS)
-    each_bit = F.explode(F.filter(F.lit(list(range(bits))), lambda bit: F.bit_get("mask", bit) == 1))
-    masks = materialize(eligible.select("mask").distinct().withColumn("bit", each_bit))
-    smallest = top_per_group(eligible, ["mask"], ["size", "business_id"], count + 1).drop("rank")
-    others = materialize(_as_other(smallest.withColumn("bit", each_bit)))
-
-    is_highest_shared_bit = F.expr("shiftright(mask & other_mask, bit) = 1")
-    overlaps = (
-        tiled_join(masks, others, ["bit"])
-        .withColumn("shared_users", _shared_prolific_users().cast("long"))
-        .where(is_highest_shared_bit & (F.col("shared_users") >= _MIN_SHARED_USERS))
-    )
-    contenders = top_per_group(overlaps, ["mask", "shared_users"], ["other_size", "other_id"], count + 1)
-    both_sizes = (F.col("size") + F.col("other_size")).alias("both_sizes")
-    return (
-        salted_join(eligible, contenders, ["mask"])
-        .where(F.col("business_id") != F.col("other_id"))
-        .select("business_id", "other_id", "shared_users", both_sizes)
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    """Each business's list. A pair that was also scored by its regulars alone counts with its whole overlap."""
+    whole = (
+        pairs.where(F.col("business_id") != F.col("other_id"))
+        .groupBy(_PAIR)
+        .agg(*(F.max(figure).alias(figure) for figure in _FIGURES))
     )
+    return top_per_group(whole, ["business_id"], [F.desc("similarity"), "other_id"], count)
 
 
-def _as_other(audiences: DataFrame) -> DataFrame:
-    return audiences.withColumnsRenamed({"business_id": "other_id", "size": "other_size", "mask": "other_mask"})
+def _jaccard(shared_users: Column) -> Column:
+    return shared_users / (F.col("size") + F.col("other_size") - shared_users)
 
 
-def _shared_prolific_users() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed(
+        {"business_id": "other_id", "size": "other_size", "regulars": "other_regulars", "rest": "other_rest"}
+    )
