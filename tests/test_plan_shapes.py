@@ -1,16 +1,12 @@
-"""What must hold of the physical plans for them to scale."""
+"""What must hold of the physical plans for them to scale, beyond what every query's test checks."""
 
 import re
-from inspect import getmodule
 
 import pytest
 
-from venuepulse.queries import dashboard, market, trace, weeks
-from venuepulse.queries.catalog import QUERIES
+from venuepulse.queries import dashboard, market, weeks
 from venuepulse.runtime.session import default_conf
 
-ANALYSES = [name for name, query in QUERIES.items() if getmodule(query) in (weeks, market, trace)]
-
 
 @pytest.fixture
 def plan_of(spark, small_tables, capsys):
@@ -25,11 +21,9 @@ def plan_of(spark, small_tables, capsys):
     return plan
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_python_no_cross_join_and_no_global_window(plan_of, name):
-    plan = plan_of(QUERIES[name])
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+def shuffles_of_all_rows(plan: str) -> int:
+    """Leaves out the one that only the chunks of very long rows of visits pass through."""
+    return len(re.findall(r"Exchange (?!.*chunk#)", plan))
 
 
 def test_weekly_facts_read_few_columns_and_reuse_their_partitioning(plan_of):
@@ -40,14 +34,14 @@ def test_weekly_facts_read_few_columns_and_reuse_their_partitioning(plan_of):
         "business_id:string,name:string,state:string,categories:string",
     }
     # One shuffle for the weekly totals, one for the window, and one for the listings to meet it.
-    assert plan.count("Exchange") == 3
+    assert shuffles_of_all_rows(plan) == 3
 
 
 @pytest.mark.parametrize("query", [weeks.rolling_activity, weeks.checkin_spikes, weeks.cumulative_rating])
 def test_dates_are_parsed_once_and_all_windows_share_a_shuffle(plan_of, query):
     plan = plan_of(query)
-    assert plan.count("regexp_extract") == 1
-    assert plan.count("Exchange") == 2
+    assert plan.count("regexp_extract(") == 1
+    assert shuffles_of_all_rows(plan) == 2
 
 
 def test_rankings_are_trimmed_before_their_shuffle(plan_of):

@@ -1,10 +1,15 @@
-"""Field discovery and the review quarantine, on lines that are made up and corrupted for these tests."""
+"""Field discovery, the review quarantine and the audits, on lines that are made up and corrupted for these tests."""
+
+from datetime import datetime
 
 from tests.comparison import assert_rows
 from tests.frames import frame
+from venuepulse.jobs.aggregate import Inputs, audit_published, publish
 from venuepulse.jobs.validate import validate_reviews
 from venuepulse.plans.field_discovery import discover_fields
 from venuepulse.plans.listings import category_spellings
+from venuepulse.plans.quality import delivery_lateness, with_review_verdicts
+from venuepulse.sources.lake import Lake
 
 
 def test_types_go_by_how_values_are_written(spark):
@@ -48,3 +53,35 @@ def test_spellings_match_across_case_accents_and_spacing(spark):
     businesses = frame(spark, "business_id string, categories string", zip("abcde", spellings, strict=True))
     expected = [(spellings[1], 2), (spellings[2], 1), (spellings[3], 1)]
     assert_rows(category_spellings(businesses), [(*row, "Crêpe Bars") for row in expected])
+
+
+def test_symbols_are_no_spellings_of_each_other(spark):
+    listings = [("a", "☕, $, $$$, 🍕, --, ?, C++, C"), ("b", "$ $ $")]
+    businesses = frame(spark, "business_id string, categories string", listings)
+    assert_rows(category_spellings(businesses), [("$$$", 1, "$ $ $"), ("$ $ $", 1, "$ $ $")])
+
+
+def test_a_repeated_key_beside_a_misfit_value_fails_no_review(spark):
+    line = '{"review_id":"r","business_id":"b","useful":"many","cool":1,"cool":2,"date":"2021-02-03","stars":5}'
+    judged = with_review_verdicts(frame(spark, "line string", [(line,)]))
+    assert_rows(judged.select("review_id", "verdict"), [("r", "ok")])
+
+
+def test_the_audit_finds_doubled_missing_and_withdrawn_checkins_in_stored_facts(spark, tmp_path):
+    def checkins(**visits: int):
+        rows = [(business, "2021-01-04,junk," * count) for business, count in visits.items()]
+        return frame(spark, "business_id string, date string", rows)
+
+    lake, reviews = Lake(spark, str(tmp_path)), frame(spark, "business_id string, date string, stars double", [])
+    listings = frame(spark, "business_id string, name string, state string, categories string", [("twice",)] * 2)
+    publish(lake, Inputs(checkins(right=2, twice=3, stale=1, gone=4), reviews, listings))
+    findings = audit_published(lake, checkins(right=2, twice=3, stale=5, new=1))
+    assert_rows(findings, [("twice", 3, 6, 3), ("stale", 5, 1, -4), ("gone", 0, 4, 4), ("new", 1, 0, -1)])
+
+
+def test_history_in_the_first_delivery_is_kept_apart_from_lateness(spark):
+    schema = "business_id string, date string, landed_at timestamp_ntz"
+    first = ("b", "2021-01-04, 2022-01-03, junk", datetime(2022, 1, 5))
+    later = ("b", "2022-01-09, 2022-01-17, 2022-01-17", datetime(2022, 1, 17))
+    lateness = delivery_lateness(*(frame(spark, schema, rows) for rows in ([first, later], [], [])))
+    assert_rows(lateness.drop("table_name"), [(True, 52, 1, 1.0), (False, 0, 3, 0.75), (False, 2, 1, 1.0)])

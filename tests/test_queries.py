@@ -6,10 +6,13 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import EAGER_SPLITTING, write_tables
+from tests.plans import assert_scalable
 from venuepulse.queries.catalog import QUERIES
 from venuepulse.queries.crosscheck import crosscheck_sql
 from venuepulse.runtime.session import default_conf
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := crosscheck_sql(query))}
 
 
@@ -22,8 +25,14 @@ def outcomes(request, check):
     pool.shutdown(cancel_futures=True)
 
 
+def checked_query(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    assert_scalable(result)
+    return result
+
+
 def sql_check(spark, folder):
-    return lambda name: assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+    return lambda name: assert_matches_sql(checked_query(spark, name, folder), STATEMENTS[name], folder)
 
 
 class TestOnGivenTables:
@@ -55,7 +64,7 @@ class TestOnEmptyTables:
     def check(spark, tmp_path_factory):
         folder = tmp_path_factory.mktemp("empty")
         write_tables(folder, {})
-        return lambda name: QUERIES[name](spark, str(folder)).collect()
+        return lambda name: checked_query(spark, name, str(folder)).collect()
 
     @pytest.mark.parametrize("name", QUERIES)
     def test_query_gives_no_rows_but_fixed_ones(self, outcomes, name):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_rows
 from tests.frames import frame
-from venuepulse.plans import ratings, trends, weekly
+from venuepulse.plans import ratings, reports, trends, weekly
 from venuepulse.plans.cleaning import clean
 from venuepulse.sources.tables import Tables
 
@@ -62,3 +62,18 @@ def test_decayed_rating_survives_dates_millennia_apart(spark):
     reviews = frame(spark, REVIEWS, [("b", str(day), stars) for day, stars in zip(mondays, [3, 1, 4, 2], strict=True)])
     decayed = ratings.cumulative_rating(reviews).select("week_start", "decayed_stars")
     assert_rows(decayed, zip(mondays, [3.0, 1.0, (0.5 * 1 + 4) / 1.5, 2.0], strict=True))
+
+
+def test_the_turning_point_is_the_clearest_split_with_enough_ratings_on_both_sides(spark):
+    weeks = {"2021-01-04": [5, 5], "2021-01-11": [5, 3], "2021-02-01": [1, 2, None], "2021-02-08": [1, 2]}
+    rows = [("b", day, stars) for day, given in weeks.items() for stars in given]
+    reviews = frame(spark, REVIEWS, [*rows, ("few", "2021-01-04", 5.0), ("few", "2021-02-01", 1.0)])
+    assert_rows(ratings.rating_turning_points(reviews, 2), [("b", date(2021, 2, 1), 4, 4, 4.5, 1.5, 3 * 2**0.5)])
+
+
+def test_a_branch_is_compared_with_the_other_branches_only(spark):
+    businesses = frame(spark, "business_id string, name string", zip("aabcd", ["Chain"] * 4 + ["Solo"], strict=True))
+    checkins = frame(spark, CHECKINS, [("a", "2021-01-04," * 3), ("b", "2021-01-04"), ("d", "2021-01-04")])
+    reviews = frame(spark, REVIEWS, [("a", "2021-01-04", 5.0), ("b", "2021-01-04", 1.0), ("b", "2021-01-04", 3.0)])
+    expected = [("a", 3, 3, 0.75, 5.0, 2.0), ("b", 3, 1, 0.25, 2.0, 5.0), ("c", 3, 0, 0.0, None, 3.0)]
+    assert_rows(reports.branch_comparison(checkins, reviews, businesses), [("Chain", *row) for row in expected])

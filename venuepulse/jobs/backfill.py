@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions.dates import week_key
 from venuepulse.functions.stars import shown_rating
+from venuepulse.functions.text import strip
 from venuepulse.plans.events import dated
 from venuepulse.runtime.session import cached, map_concurrently
 
@@ -32,7 +33,9 @@ class RatingsByYear:
         Each folder is written by name. A dynamic overwrite would skip a year that has lost all its reviews.
         """
         chosen = sorted({int(year) for year in years})
-        with cached(_weekly_ratings(reviews).where(F.col("year").isin(chosen))) as ratings:
+        # A readable date starts with its year, so the others need not be parsed.
+        of_chosen = reviews.where(F.substring(strip("date"), 1, 4).isin([f"{year:04d}" for year in chosen]))
+        with cached(_weekly_ratings(of_chosen)) as ratings:
 
             def replace_year(year: int) -> None:
                 rows = ratings.where(F.col("year") == year).drop("year")

@@ -48,16 +48,18 @@ def duplicate_listings(businesses: DataFrame) -> DataFrame:
 def category_spellings(businesses: DataFrame) -> DataFrame:
     """Categories that differ only in case, accents, spacing or punctuation, and so clutter the menu.
 
-    Each gets its ``business_count`` and the ``preferred`` spelling: the one that most businesses use.
+    Each gets its ``business_count`` and the ``preferred`` spelling: the one that most businesses use. Symbols such
+    as ``$`` count like letters, and a category of nothing but punctuation is no spelling of any other.
     """
     # The collation compares letters without their case and accents, in whichever Unicode form.
-    letters = F.regexp_replace("category", r"[^\p{L}\p{M}\p{N}]", "")
-    variants = Window.partitionBy(F.collate(letters, "UNICODE_CI_AI"))
+    signs = F.regexp_replace("category", r"[^\p{L}\p{M}\p{N}\p{S}]", "")
+    variants = Window.partitionBy(F.collate(signs, "UNICODE_CI_AI"))
     preferred = F.min_by("category", F.struct(-F.col("business_count"), "category"))
     return (
         business_categories(businesses)
         .groupBy("category")
         .agg(F.count("*").alias("business_count"))
+        .where(F.col("category").rlike(r"[\p{L}\p{N}\p{S}]"))
         .withColumns({"preferred": preferred.over(variants), "spellings": F.count("*").over(variants)})
         .where(F.col("spellings") > 1)
         .drop("spellings")

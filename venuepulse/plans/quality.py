@@ -18,25 +18,40 @@ def input_quality_report(
     businesses: DataFrame, checkins: DataFrame, reviews: DataFrame, tips: DataFrame, user_profiles: DataFrame
 ) -> DataFrame:
     """One row per table and rule, with the number of rows ``checked`` and ``failed``."""
-    bad_date = parse_day("date").isNull()
+    bad_date, bad_stars = parse_day("date").isNull().alias("bad_date"), _bad_stars().alias("bad_stars")
+    tables = {
+        "businesses": _mentions(businesses, ["business_id"]),
+        "checkins": _mentions(checkins, ["business_id"]),
+        "visits": _mentions(checkin_events(checkins), ["business_id"], bad_date),
+        "reviews": _mentions(reviews, ["business_id", "user_id", "review_id"], bad_date, bad_stars),
+        "tips": _mentions(tips, ["business_id", "user_id"], bad_date),
+        "user_profiles": _mentions(user_profiles, ["user_id"]),
+    }
+    # An id's uses and definitions are counted side by side, so a hot id crosses the one shuffle as a count.
+    mentions = stack(rows.withColumn("table", F.lit(name)) for name, rows in tables.items())
+    counts = {name: F.col("table") == name for name in tables}
+    counts |= {f"{name}_bad_date": counts[name] & F.col("bad_date") for name in ("visits", "reviews", "tips")}
+    counts["reviews_bad_stars"] = F.col("bad_stars")
+    per_id = mentions.groupBy("key", "id").agg(*(F.count_if(counted).alias(name) for name, counted in counts.items()))
     checks = {
-        ("businesses", "repeated_id"): _repeated(businesses, "business_id"),
-        ("checkins", "unknown_business"): _unknown(checkins, "business_id", businesses),
-        ("checkins", "bad_date"): _failing(checkin_events(checkins), bad_date),
-        ("reviews", "repeated_id"): _repeated(reviews, "review_id"),
-        ("reviews", "unknown_business"): _unknown(reviews, "business_id", businesses),
-        ("reviews", "unknown_user"): _unknown(reviews, "user_id", user_profiles),
-        ("reviews", "bad_stars"): _failing(reviews, _bad_stars()),
-        ("reviews", "bad_date"): _failing(reviews, bad_date),
-        ("tips", "unknown_business"): _unknown(tips, "business_id", businesses),
-        ("tips", "unknown_user"): _unknown(tips, "user_id", user_profiles),
-        ("tips", "bad_date"): _failing(tips, bad_date),
-        ("user_profiles", "repeated_id"): _repeated(user_profiles, "user_id"),
+        ("businesses", "repeated_id"): _repeated("businesses", "business_id"),
+        ("checkins", "unknown_business"): _unknown("checkins", "business_id", "businesses"),
+        ("checkins", "bad_date"): _failing("visits", "bad_date"),
+        ("reviews", "repeated_id"): _repeated("reviews", "review_id"),
+        ("reviews", "unknown_business"): _unknown("reviews", "business_id", "businesses"),
+        ("reviews", "unknown_user"): _unknown("reviews", "user_id", "user_profiles"),
+        ("reviews", "bad_stars"): _failing("reviews", "bad_stars"),
+        ("reviews", "bad_date"): _failing("reviews", "bad_date"),
+        ("tips", "unknown_business"): _unknown("tips", "business_id", "businesses"),
+        ("tips", "unknown_user"): _unknown("tips", "user_id", "user_profiles"),
+        ("tips", "bad_date"): _failing("tips", "bad_date"),
+        ("user_profiles", "repeated_id"): _repeated("user_profiles", "user_id"),
     }
-    return stack(
-        figures.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "checked", "failed")
+    rows = (
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), *figures)
         for (table, rule), figures in checks.items()
     )
+    return per_id.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def checkin_reconciliation(checkins: DataFrame, facts: DataFrame) -> DataFrame:
@@ -58,16 +73,20 @@ def checkin_reconciliation(checkins: DataFrame, facts: DataFrame) -> DataFrame:
 def delivery_lateness(checkins: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
     """Per table, how many events land how many weeks after their own, and the share that is in by then.
 
-    It tells how long to keep a week open, and how far back a backfill has to reach.
+    It tells how long to keep a week open, and how far back a backfill has to reach. Events from before the week of a
+    table's first delivery could not have come on time. They are reported apart, as ``is_history``.
     """
     tables = {"checkins": checkin_events(checkins, "landed_at"), "reviews": reviews, "tips": tips}
     events = stack(rows.select(F.lit(name).alias("table_name"), "date", "landed_at") for name, rows in tables.items())
-    table, count = Window.partitionBy("table_name"), F.sum("event_count")
+    kind, count = Window.partitionBy("table_name", "is_history"), F.sum("event_count")
     return (
         dated(events)
-        .groupBy("table_name", (week_number("landed_at") - week_number("day")).alias("weeks_late"))
-        .agg(F.count("*").alias("event_count"))
-        .withColumn("share_landed", count.over(so_far(table.orderBy("weeks_late"))) / count.over(table))
+        .groupBy("table_name", week_number("day").alias("happened"), week_number("landed_at").alias("landed"))
+        .count()
+        .withColumn("is_history", F.col("happened") < F.min("landed").over(Window.partitionBy("table_name")))
+        .groupBy("table_name", "is_history", (F.col("landed") - F.col("happened")).alias("weeks_late"))
+        .agg(F.sum("count").alias("event_count"))
+        .withColumn("share_landed", count.over(so_far(kind.orderBy("weeks_late"))) / count.over(kind))
     )
 
 
@@ -92,18 +111,26 @@ def _bad_stars() -> Column:
     return ~F.coalesce(on_scale("stars"), F.lit(False))
 
 
-def _failing(table: DataFrame, fault: Column) -> DataFrame:
-    return table.agg(F.count("*").alias("checked"), F.count_if(fault).alias("failed"))
+def _mentions(table: DataFrame, keys: list[str], *faults: Column) -> DataFrame:
+    """Each row once for each of its key columns."""
+    ids = F.array(*(F.struct(F.lit(key).alias("key"), F.col(key).alias("id")) for key in keys))
+    return table.select(ids.alias("ids"), *faults).select("*", F.inline("ids"))
+
+
+def _figures(table: str, key: str, failed: Column) -> list[Column]:
+    """The rows of a table, and the failing ones, added up over the ids of one key."""
+    figures = {"checked": F.col(table), "failed": failed}
+    return [F.coalesce(F.sum(F.when(F.col("key") == key, n)), F.lit(0)).alias(name) for name, n in figures.items()]
+
+
+def _failing(table: str, fault: str) -> list[Column]:
+    return _figures(table, "business_id", F.col(f"{table}_{fault}"))
 
 
-def _repeated(table: DataFrame, key: str) -> DataFrame:
-    return table.agg(F.count("*").alias("checked"), (F.count("*") - F.count_distinct(key)).alias("failed"))
+def _repeated(table: str, key: str) -> list[Column]:
+    first_use = F.col("id").isNotNull() & (F.col(table) > 0)
+    return _figures(table, key, F.col(table) - first_use.cast("int"))
 
 
-def _unknown(table: DataFrame, key: str, known: DataFrame) -> DataFrame:
-    """Uses and definitions of an id are counted side by side, so a hot id crosses the shuffle as a count."""
-    mentions = stack([table.select(key, F.lit(1).alias("used")), known.select(key, F.lit(1).alias("known"))])
-    per_id = mentions.groupBy(key).agg(F.count("used").alias("uses"), F.count("known").alias("definitions"))
-    unresolved = F.col(key).isNull() | (F.col("definitions") == 0)
-    failed = F.sum(F.when(unresolved, F.col("uses")))
-    return per_id.agg(F.sum("uses").alias("checked"), failed.alias("failed")).fillna(0)
+def _unknown(table: str, key: str, known: str) -> list[Column]:
+    return _figures(table, key, F.when(F.col("id").isNull() | (F.col(known) == 0), F.col(table)))

@@ -10,6 +10,7 @@ from venuepulse.operators.ordered import top_per_group
 from venuepulse.operators.skew import with_group_totals
 from venuepulse.plans.events import activity, checkin_events, dated, total_by, weekly_totals, with_day
 from venuepulse.plans.listings import business_attribute, business_categories
+from venuepulse.runtime.scratch import materialize
 
 
 def week_calendar(checkins: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -106,12 +107,14 @@ def business_summary(
 ) -> DataFrame:
     """One lifetime profile per business id that occurs anywhere, including idle and unlisted ones."""
     day = F.col("day")
+    # Three aggregates need the reviews, so their dates are parsed once and stored.
+    written = materialize(with_day(reviews).select("business_id", "user_id", "stars", day))
     mentions = stack(
         [
             businesses.select("business_id", F.lit(True).alias("listed")),
             checkins.select("business_id"),
             with_day(checkin_events(checkins)).select("business_id", day, day.alias("checkin_day")),
-            with_day(reviews).select("business_id", day, day.alias("review_day")),
+            written.select("business_id", day, day.alias("review_day")),
             with_day(tips).select("business_id", day, day.alias("tip_day")),
         ]
     )
@@ -123,7 +126,7 @@ def business_summary(
     )
     return (
         counts.where(F.col("business_id").isNotNull())
-        .join(_review_profile(reviews), "business_id", "left")
+        .join(_review_profile(written.where(day.isNotNull())), "business_id", "left")
         .fillna({"reviewer_count": 0})
         .select(
             "business_id",
@@ -140,9 +143,8 @@ def business_summary(
     )
 
 
-def _review_profile(reviews: DataFrame) -> DataFrame:
+def _review_profile(usable: DataFrame) -> DataFrame:
     """The median comes from a histogram, which has one row per star value however busy the business."""
-    usable = dated(reviews, "business_id")
     audience = usable.groupBy("business_id").agg(F.count_distinct("user_id").alias("reviewer_count"))
     histogram = usable.groupBy("business_id", "stars").agg(F.count("stars").alias("ratings"))
     stars = histogram.groupBy("business_id").agg(

@@ -4,11 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from venuepulse.jobs.aggregate import Inputs, audit_published, publish
 from venuepulse.jobs.backfill import RatingsByYear
 from venuepulse.jobs.refresh import StoredSeries
 from venuepulse.jobs.upsert import CurrentListings
 from venuepulse.plans import listings, quality, versions
-from venuepulse.queries.workspace import LAST_QUARTER, MID_YEAR, NEW_YEAR, deliveries, facts_of, landed_before
+from venuepulse.queries.workspace import LAST_QUARTER, MID_YEAR, NEW_YEAR, deliveries, landed_before, scratch_lake
 from venuepulse.runtime.scratch import scratch_folder
 from venuepulse.sources.tables import Tables
 
@@ -61,10 +62,11 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.category_spellings(Tables(spark, data_dir).businesses)
 
 
-def checkin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Businesses whose weekly facts hold more or fewer check-ins than were delivered."""
-    tables = Tables(spark, data_dir)
-    return quality.checkin_reconciliation(tables.checkins, facts_of(tables))
+def checkin_reconciliation(spark: SparkSession, data_dir: str, published_on: str = LAST_QUARTER) -> DataFrame:
+    """Businesses whose stored facts, as published on a day, hold more or fewer check-ins than are delivered by now."""
+    tables, lake, by_then = Tables(spark, data_dir), scratch_lake(spark), landed_before(published_on)
+    publish(lake, Inputs(tables.checkins.where(by_then), tables.reviews.where(by_then), tables.businesses))
+    return audit_published(lake, tables.checkins)
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
