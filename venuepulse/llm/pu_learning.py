@@ -40,10 +40,16 @@ def minimise_risk(features: np.ndarray, positives: np.ndarray, unlabelled: np.nd
     positive, everyone = prior * positives / positives.sum(), unlabelled / unlabelled.sum()
     negative = everyone - positive
 
-    def slope(score: np.ndarray) -> np.ndarray:
+    def logistic_slope(score: np.ndarray) -> np.ndarray:
+        return negative * (negative @ np.log(1 - score + 1e-12) < 0) * score - positive * (1 - score)
+
+    def sigmoid_slope(score: np.ndarray) -> np.ndarray:
         return (negative * (negative @ score > 0) - positive) * score * (1 - score)
 
-    return _descend(features, slope, 1 / (_WEIGHT_VARIANCE * positives.sum()))
+    # From zero, the larger class would pull all rows to where the sigmoid loss is flat. Under the logistic loss the
+    # risk is convex, so its minimum is the start.
+    decay = 1 / (_WEIGHT_VARIANCE * positives.sum())
+    return _descend(features, sigmoid_slope, decay, start=_descend(features, logistic_slope, decay))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -51,10 +57,12 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _descend(features: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], decay: float) -> np.ndarray:
+def _descend(
+    features: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], decay: float, start: np.ndarray | float = 0.0
+) -> np.ndarray:
     """Adam on all rows at once. ``slope`` gives the objective's derivative by each row's margin, from its score."""
     rows = np.column_stack([np.ones(len(features)), features])
-    weights, momentum, scale = np.zeros((3, rows.shape[1]))
+    weights, momentum, scale = start + np.zeros(rows.shape[1]), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         gradient = slope(sigmoid(rows @ weights)) @ rows + decay * np.r_[0, weights[1:]]
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2

@@ -28,7 +28,8 @@ class QualityModel:
 
     def score(self, profile: Column) -> Column:
         """A profile's score between 0 and 1."""
-        terms = (passed.cast("int") * weight for passed, weight in zip(edges_passed(profile), self.weights, strict=False))
+        features = (passed.cast("int") for passed in edges_passed(profile))
+        terms = (weight * feature for weight, feature in zip(self.weights, features, strict=False))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))
 
 
