@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also with other numbers, names or units. No Python runs in the tasks.
 
 Items and documents become templates, whose windows are joined by hash. Windows that lie at the same distance from
-each other in item and document form an alignment. It counts only if its slots are filled consistently: what is one
-value in the item is one value in the document, and different names stay different.
+each other in item and document form an alignment. Windows with the item's own values always count. The others count
+only if the alignment fills its slots consistently: what is one value in the item is one value in the document, and
+different names stay different.
 """
 
 from collections.abc import Sequence
@@ -41,7 +42,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     Null and empty texts match nothing, and null ids are kept. Rows of either table that repeat in id and text count
     once. Other columns are ignored. If either table is empty there are no leaks.
     """
-    index = materialize(_item_windows(benchmark, rule))
+    index = materialize(_item_windows(benchmark, rule).distinct())
     widths = sorted(width for (width,) in index.select(F.size("kinds")).distinct().collect()) or [rule.window]
     hashes = materialize(index.select("window").distinct())
     hits = materialize(lookup_join(_document_windows(documents, widths), hashes, ["window"], "left_semi"))
@@ -49,7 +50,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 
     enough = F.least(F.lit(rule.min_tokens), rule.min_share * F.col("item.tokens"))
     return (
-        _consistent_alignments(matches)
+        _alignments(matches)
         .select("document", "item", "changed", F.explode("covered").alias("token"))
         .groupBy("document", "item")
         .agg(F.size(F.collect_set("token")).alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"))
@@ -101,16 +102,14 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         .withColumn("tokens", tokens_of(F.col("spelling")))
         .where(length >= rule.min_item_tokens)
         .withColumn("template", template_of(F.col("tokens")))
-        .withColumn("variant", F.xxhash64("template"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(length - rule.window, F.lit(0)))))
         .select(
             # The hash skips the nulls beyond a short item's end, so it is that of a narrower window.
             _window_hash(rule.window).alias("window"),
             F.struct("item_id", "text_hash", length.alias("tokens")).alias("item"),
-            "variant",
             F.col("start").alias("item_start"),
             F.slice("template", F.col("start") + 1, rule.window).alias("kinds"),
-            F.slice("tokens", F.col("start") + 1, rule.window).alias("expected"),
+            F.transform(F.slice("tokens", F.col("start") + 1, rule.window), folded).alias("expected"),
         )
     )
 
@@ -128,7 +127,7 @@ def _document_windows(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _consistent_alignments(matches: DataFrame) -> DataFrame:
+def _alignments(matches: DataFrame) -> DataFrame:
     """Per alignment, the item's tokens that it covers and whether it changes a slot. None outgrows its item."""
 
     def filling(kind: Column, at: Column) -> Column:
@@ -144,15 +143,20 @@ def _consistent_alignments(matches: DataFrame) -> DataFrame:
     slots, width = F.col("slots"), F.size("kinds")
     changed = F.exists(slots, lambda slot: slot["expected"] != slot["found"])
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
+    consistent = all_different(slots["expected"]) & all_different(names["found"])
     covered = F.sequence("item_start", F.col("item_start") + width - 1)
     return (
         matches.withColumn("slots", F.filter(F.transform("kinds", filling), lambda slot: is_slot(slot["kind"])))
         # Any table of figures fits a window of little but placeholders, so that counts only with the item's values.
         .where((4 * F.size(slots) < 3 * width) | ~changed)
-        .groupBy("document", "item", "variant", (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(merged("slots").alias("slots"), merged(covered).alias("covered"))
-        .where(all_different(slots["expected"]) & all_different(names["found"]))
-        .withColumn("changed", changed)
+        .groupBy("document", "item", (F.col("start") - F.col("item_start")).alias("shift"))
+        .agg(
+            merged("slots").alias("slots"),
+            merged(covered).alias("covered"),
+            merged(F.when(~changed, covered)).alias("verbatim"),
+        )
+        .withColumn("covered", F.when(consistent, F.col("covered")).otherwise(F.col("verbatim")))
+        .withColumn("changed", consistent & changed)
     )
 
 
