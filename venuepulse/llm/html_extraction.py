@@ -12,8 +12,9 @@ from venuepulse.llm.documents import text_or_empty
 from venuepulse.llm.dom import Node, parse_body
 from venuepulse.llm.tasks import ship_library
 
-# A group of blocks with this much of its text in links is a menu, even inside an article.
-_MENU_LINK_SHARE = 0.8
+# A box of several links that make up this much of its text is a menu, even inside an article.
+_MENU_LINK_SHARE = 0.7
+_WRAPPER_TEXT_SHARE = 0.75
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -33,10 +34,13 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     body = parse_body(html)
-    _count(body)
-    page_link_share = body.link_chars / max(body.chars, 1)
-    _drop_frames(body)
-    _count(body)
+    upwards = [node for node in body.subtree() if not node.text][::-1]
+    for node in upwards:
+        _count(node)
+    page_link_share, wrappers = body.link_chars / max(body.chars, 1), _wrappers(upwards, body.chars)
+    for node in upwards:
+        node.children = [child for child in node.children if child in wrappers or not _is_clutter(child)]
+        _count(node)
     for node in body.subtree():
         node.density = composite_density(node, page_link_share)
         if node.parent:
@@ -58,30 +62,30 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array((main_text(page.as_py().decode(errors="replace")) for page in pages), pa.string())
 
 
-def _count(body: Node) -> None:
-    for node in reversed([node for node in body.subtree() if not node.text]):
-        node.chars = node.link_chars = node.tags = node.links = 0
-        for child in node.children:
-            node.chars += child.chars
-            node.link_chars += child.link_chars
-            node.links += child.links
-            node.tags += child.tags + (not child.text)
+def _count(node: Node) -> None:
+    node.chars = node.link_chars = node.tags = node.links = 0
+    for child in node.children:
+        node.chars += child.chars
+        node.link_chars += child.link_chars
+        node.links += child.links
+        node.tags += child.tags + (not child.text)
 
 
-def _drop_frames(body: Node) -> None:
-    """Remove marked frames and unmarked menus. A wrapper of the main part stays, whatever it is called."""
-    wrappers: set[Node] = set()
-    for landmark in body.subtree():
-        for node in landmark.path() if landmark.tag in ("main", "h1") else ():
-            if landmark.tag == "main" or node.tag in ("div", "form") and 4 * node.chars > 3 * body.chars:
-                wrappers.add(node)
+def _wrappers(upwards: list[Node], page_chars: int) -> set[Node]:
+    """The elements that stay whatever they are called: those around ``main``, or around a title and most text."""
+    around = {"main": set(), "h1": set()}
+    for node in upwards:
+        for tag, found in around.items():
+            if node.tag == tag or node in found:
+                found.update((node, node.parent))
+    boxes = (node for node in around["h1"] if node and node.tag in ("div", "form"))
+    return around["main"] | {node for node in boxes if node.chars > _WRAPPER_TEXT_SHARE * page_chars}
 
-    def stays(node: Node) -> bool:
-        is_menu = len(node.children) > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
-        return node.chars > 0 and (node in wrappers or not (node.is_frame or is_menu))
 
-    for node in body.subtree():
-        node.children = list(filter(stays, node.children))
+def _is_clutter(node: Node) -> bool:
+    """Whether a node is empty, is marked as a frame, or is a menu even after the menus inside it have gone."""
+    is_menu = node.tag not in ("#text", "p") and node.links > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
+    return not node.chars or node.is_frame or is_menu
 
 
 def _content(body: Node) -> list[Node]:
