@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.llm.tasks import integer_blocks, ship_library
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _contract(links: DataFrame, seed: int) -> DataFrame:
     """Every node with its root in each block of links, and as its ``leader`` the first of those roots."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     ends = (("first", "second"), ("second", "first"))

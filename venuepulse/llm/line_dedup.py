@@ -8,7 +8,7 @@ from venuepulse.llm.documents import document_key, packed, unpacked
 from venuepulse.llm.suffix_array import suffix_array
 from venuepulse.operators.ordered import with_rising_id, with_running
 from venuepulse.operators.skew import lookup_join, salted_join
-from venuepulse.runtime.scratch import materialize, release
+from venuepulse.runtime.scratch import materialize
 
 # How many neighbouring suffixes one task looks at together.
 _SUFFIXES_PER_BLOCK = 256
@@ -40,7 +40,8 @@ def drop_repeated_lines(documents: DataFrame, *, min_lines: int = 2, min_chars:
     run_sizes = F.slice("sizes", F.col("offset") + 1, F.col("lines"))
     runs = (
         sequences.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("sizes") - 1)))
-        .withColumn("lines", F.explode(F.sequence(F.lit(1), F.lit(min_lines))))
+        # A longer run is the union of these. They must overlap, to cover the blank lines inside it.
+        .withColumn("lines", F.explode(F.sequence(F.lit(1), F.lit(max(min_lines, 2)))))
         .where((F.size(run_sizes) == F.col("lines")) & counts(run_sizes))
         .select("sequence", "offset", "lines")
     )
@@ -70,9 +71,11 @@ def _stretches(documents: DataFrame) -> DataFrame:
         documents.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")))
         .where(line != "")
-        .select("document", F.col("pos").alias("number"), F.unhex(F.md5(line)).alias("digest"), F.length(line).alias("size"))
+        .withColumns({"number": F.col("pos"), "digest": F.unhex(F.md5(line)), "size": F.length(line)})
+        .drop("pos", "col")
     )
-    ids = with_rising_id(lines.groupBy("digest").count().where(F.col("count") > 1).select("digest"), ["digest"], "symbol")
+    repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
+    ids = with_rising_id(repeated.select("digest"), ["digest"], "symbol")
     in_document = Window.partitionBy("document").orderBy("number")
     entries = F.sort_array(F.collect_list(F.struct("number", "symbol", "size"))).alias("entries")
     return (

@@ -53,7 +53,7 @@ class PrefixCounter:
         """As ``counts``, for a text without special strings."""
         normal = self._normalize(text)
         counts, piece_starts = self._normal_counts(normal)
-        if len(normal) == len(text) and unicodedata.is_normalized("NFC", text):
+        if len(normal) == len(text) == len(text.lower()) and unicodedata.is_normalized("NFC", text):
             return counts
 
         by_character, settled, cluster = [0], 0, ""
@@ -73,7 +73,8 @@ class PrefixCounter:
     def _is_apart(self, cluster: str, character: str) -> bool:
         """Whether neither this character nor a later one can change how the cluster before it is normalised."""
         starts_anew = not unicodedata.combining(unicodedata.normalize("NFD", character)[0])
-        return starts_anew and self._normalize(cluster + character) == "".join(map(self._normalize, (cluster, character)))
+        separately = self._normalize(cluster) + self._normalize(character)
+        return starts_anew and self._normalize(cluster + character) == separately
 
     def _normal_counts(self, normal: str) -> tuple[list[int], list[int]]:
         """The counts of a normalised text, and where the pieces start that no token can cross."""
@@ -117,5 +118,6 @@ class PrefixCounter:
 
 def require_supported(config: dict) -> None:
     """Raise unless a tokenizer is of the kind whose prefixes are counted exactly."""
-    if not works_word_by_word(config) or config["model"].get("ignore_merges") or config["model"]["continuing_subword_prefix"]:
+    model = config["model"]
+    if not works_word_by_word(config) or model.get("ignore_merges") or model["continuing_subword_prefix"]:
         raise ValueError("Prefix counts need a lower-casing BPE tokenizer that marks word ends and drops white space")

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.operators.ordered import so_far, with_position, with_rising_id
@@ -67,16 +67,15 @@ def _with_common_prefixes(ordered: DataFrame) -> DataFrame:
     diagonal = F.struct("before.sequence", F.col("before.offset") - F.col("offset"))
     neighbours = materialize(
         ordered.join(before, "position", "left")
-        .select(*_SUFFIX, "position", "length", F.col("before").dropFields("ranks").alias("before"), agreeing.alias("k"))
-        .withColumn("bound", F.pow(2, F.coalesce(F.array_size("k"), F.lit(0))).cast("long"))
+        .withColumn("bound", F.pow(2, F.coalesce(F.array_size(agreeing), F.lit(0))).cast("long"))
+        .select(*_SUFFIX, "position", "length", "bound", F.col("before").dropFields("ranks").alias("before"))
         .withColumn("reducible", F.lag(F.when(F.col("bound") > 1, diagonal)).over(in_sequence) == diagonal)
-        .drop("k")
     )
 
     symbols = ordered.select(F.struct(*_SUFFIX).alias("place"), F.col("ranks")[0].alias("symbol"))
     least, most = F.shiftright("bound", 1), F.least(F.col("bound") - 1, F.col("length"))
 
-    def place(sequence: str, offset: str):
+    def place(sequence: str, offset: str) -> Column:
         return F.struct(F.col(sequence).alias("sequence"), (F.col(offset) + F.col("step")).cast("int").alias("offset"))
 
     irreducible = ~F.coalesce("reducible", F.lit(False))

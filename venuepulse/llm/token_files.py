@@ -19,6 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from venuepulse.llm.documents import document_key, text_or_empty
 from venuepulse.llm.seekable_zstd import FrameReader, FrameWriter
@@ -29,7 +30,8 @@ from venuepulse.runtime import filesystem
 from venuepulse.runtime.scratch import materialize
 from venuepulse.runtime.session import shuffle_partitions
 
-_FILE_FIELDS = pa.schema({"file": pa.string()} | dict.fromkeys(("first_id", "last_id", "documents", "tokens"), pa.int64()))
+_FILE_COUNTS = ("first_id", "last_id", "documents", "tokens")
+_FILE_FIELDS = pa.schema({"file": pa.string()} | dict.fromkeys(_FILE_COUNTS, pa.int64()))
 _DOCUMENT_FIELDS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
 _READ_BATCH_BYTES = 4 * 2**20
 
@@ -66,7 +68,7 @@ def write_token_files(
         .orderBy(order)
         .select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     )
-    files = materialize(ordered.mapInArrow(write, "file string, first_id long, last_id long, documents long, tokens long"))
+    files = materialize(ordered.mapInArrow(write, from_arrow_schema(_FILE_FIELDS)))
     with_offset(files, ["file"], "tokens", "start").write.parquet(f"{folder}/manifest")
 
 
@@ -80,7 +82,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
     files = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_partitions(spark), "file")
     read = partial(_read_files, filesystem.qualified(spark, folder), wanted)
-    return files.mapInArrow(read, "doc_id long, start long, ids binary")
+    return files.mapInArrow(read, from_arrow_schema(_DOCUMENT_FIELDS))
 
 
 @lru_cache(maxsize=1)

@@ -50,12 +50,13 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 def works_word_by_word(config: dict) -> bool:
     """Whether a tokenizer is known to give a text just the tokens of its words, one word after the other."""
-    steps = (config["normalizer"] or {}).get("normalizers", []) + (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    normalizer, splitter, model = (config[part] or {} for part in ("normalizer", "pre_tokenizer", "model"))
+    steps = normalizer.get("normalizers", []) + splitter.get("pretokenizers", [])
     plain_specials = all(
         len(token["content"].split()) == 1 and not (token["normalized"] or token["single_word"])
         for token in config["added_tokens"]
     )
-    return steps == _WORD_STEPS and plain_specials and config["model"]["type"] == "BPE" and not config["model"]["dropout"]
+    return steps == _WORD_STEPS and plain_specials and model["type"] == "BPE" and not model["dropout"]
 
 
 class WordMemo:
