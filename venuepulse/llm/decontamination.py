@@ -8,6 +8,7 @@ different names stay different.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from venuepulse.llm.templates import NAME, UNIT, folded, is_slot, template_of, t
 from venuepulse.operators.skew import fits_broadcast, lookup_join, tiled_join
 from venuepulse.runtime.scratch import materialize
 
+# Up to two million words of 64 bits: with ten million item windows, about one in a hundred others passes.
+_FILTER_WORD_BITS = 21
+_FILTER_PROBES = 4
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -44,8 +49,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     """
     index = materialize(_item_windows(benchmark, rule).distinct())
     widths = sorted(width for (width,) in index.select(F.size("kinds")).distinct().collect()) or [rule.window]
-    hashes = materialize(index.select("window").distinct())
-    hits = materialize(lookup_join(_document_windows(documents, widths), hashes, ["window"], "left_semi"))
+    found = F.slice("tokens", F.col("start") + 1, widths[-1]).alias("found")
+    candidates = _possibly_in(index, _document_windows(documents, widths))
+    hits = materialize(candidates.select("document", "start", "window", found))
     matches = hits.join(F.broadcast(index), "window") if fits_broadcast(index) else tiled_join(hits, index, ["window"])
 
     enough = F.least(F.lit(rule.min_tokens), rule.min_share * F.col("item.tokens"))
@@ -115,7 +121,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _document_windows(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Every window of the given widths. They stream into the join, so only those that match are ever stored."""
+    """Every window of the given widths. They stream through the filter, so only those that pass are ever stored."""
     last_start = F.size("tokens") - widths[0]
     hashes = [_window_hash(width) for width in widths]
     return (
@@ -123,10 +129,21 @@ def _document_windows(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
         .withColumn("template", template_of(F.col("tokens")))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
         .withColumn("window", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
-        .select("document", "start", "window", F.slice("tokens", F.col("start") + 1, widths[-1]).alias("found"))
     )
 
 
+def _possibly_in(index: DataFrame, windows: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the index: all that are in it, and few others.
+
+    The filter has a fixed greatest size, so it is broadcast for any benchmark and the corpus is never shuffled.
+    """
+    word = F.shiftrightunsigned("window", 64 - _FILTER_WORD_BITS).alias("word")
+    bits = (F.expr(f"shiftleft(1L, int((window >>> {6 * probe}) & 63))") for probe in range(_FILTER_PROBES))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = F.broadcast(index.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    return windows.withColumn("word", word).join(words, "word").where(mask.bitwiseAND(F.col("bits")) == mask)
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Per alignment, the item's tokens that it covers and whether it changes a slot. None outgrows its item."""
 

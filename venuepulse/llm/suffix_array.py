@@ -34,7 +34,7 @@ def _rank_by_doubling(suffixes: DataFrame) -> DataFrame:
     """Extend ``ranks`` until its last entry orders whole suffixes (Manber and Myers, 1993).
 
     Entry k orders the first 2**k symbols, by ranking the pair of entries k - 1 of its two halves. Only distinct pairs
-    are sorted, so a very common run of symbols is one row there. Once a round splits no group, none ever will.
+    are sorted, so a very common run of symbols is one row there. Once a pass splits no group, none ever will.
     """
     in_sequence = Window.partitionBy("sequence").orderBy("offset")
     rank = F.element_at("ranks", -1)
