@@ -59,13 +59,13 @@ def truncated(budget: Column | int) -> Column:
 
 @lru_cache(maxsize=1)
 def _step_memo(definition: str) -> WordMemo:
-    """Per word, what the white space before it and each of its characters add. It is kept for the next task."""
+    """Per word, what each of its characters adds to the count. It is kept for the next task."""
     counter = PrefixCounter(definition)
 
     def steps(word: str) -> list[int]:
-        return [0, *(after - before for before, after in pairwise(counter.counts(word)))]
+        return [after - before for before, after in pairwise(counter.counts(word))]
 
-    return WordMemo(partial(map, steps))
+    return WordMemo(json.loads(definition), partial(map, steps))
 
 
 def _prefix_tables(definition: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,8 +96,8 @@ def _encoder(definition: str) -> tuple[Callable[[pa.Array], pa.ListArray], int]:
     def encode_whole(texts: pa.Array) -> pa.ListArray:
         return pa.array(encode([text.decode(errors="replace") for text in texts.to_pylist()]), pa.list_(pa.int32()))
 
-    by_word = works_word_by_word(json.loads(definition))
-    return WordMemo(encode).lists if by_word else encode_whole, max(tokenizer.get_vocab().values())
+    config, highest_id = json.loads(definition), max(tokenizer.get_vocab().values())
+    return WordMemo(config, encode).lists if works_word_by_word(config) else encode_whole, highest_id
 
 
 def _encode(

@@ -1,13 +1,14 @@
 """Tokenizer files on the executors, and per-word results that are worked out once for every distinct word."""
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,16 +16,23 @@ from tokenizers import Tokenizer
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The steps before the model in the lower-casing BPE tokenizers that mark word ends and drop white space.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_STEPS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
-    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "Split", "pattern": {"Regex": _PIECE_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_ONLY_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
+_SPECIAL_STRING = re.compile(r"[<|>\w]+", re.ASCII)
+# The kind of each byte. A mark is punctuation that is part of no contraction and no special string.
+_SPACE, _LETTER, _MARK = 1, 2, 3
+_MEMBERS = {_SPACE: whitespace, _LETTER: ascii_letters, _MARK: set(punctuation) - set("'<|>_")}
+_KINDS = bytes(sum(kind for kind, members in _MEMBERS.items() if chr(byte) in members) for byte in range(256))
+# The first bytes of the accents that can compose with an ASCII letter, at times only with its small form.
+_ACCENTS = (b"\xcc", b"\xcd")
+
 _MEMO_BYTES = 128 * 2**20
 # What Python takes for a dictionary entry with two small objects.
 _ENTRY_BYTES = 140
@@ -53,32 +61,43 @@ def works_word_by_word(config: dict) -> bool:
     normalizer, splitter, model = (config[part] or {} for part in ("normalizer", "pre_tokenizer", "model"))
     steps = normalizer.get("normalizers", []) + splitter.get("pretokenizers", [])
     plain_specials = all(
-        len(token["content"].split()) == 1 and not (token["normalized"] or token["single_word"])
+        _SPECIAL_STRING.fullmatch(token["content"]) and not (token["normalized"] or token["single_word"])
         for token in config["added_tokens"]
     )
     return steps == _WORD_STEPS and plain_specials and model["type"] == "BPE" and not model["dropout"]
 
 
 class WordMemo:
-    """Turns texts into integer lists by joining those of their words. ``compute`` sees only words that are new.
+    """Turns texts into integer lists by joining those of their words, for a tokenizer that ``works_word_by_word``.
 
-    It forgets all it has when that passes a fixed size, so memory is bounded and frequent words are soon back.
+    ``compute`` sees only words that are new. The memo forgets all it has when that passes a fixed size, so memory is
+    bounded and frequent words are soon back.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
+    def __init__(self, config: dict, compute: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
         self._compute = compute
+        self._case_matters = [*_ACCENTS, *(token["content"].lower().encode() for token in config["added_tokens"])]
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def lists(self, texts: pa.Array) -> pa.ListArray:
-        """One list per binary text. Every single white space character ends a word, which may be empty."""
-        spaced = [text.translate(_ONLY_SPACES) for text in texts.to_pylist()]
-        words = pc.split_pattern(pa.array(spaced, pa.large_binary()), b" ")
-        encoded = words.flatten().dictionary_encode()
+        """One list per binary text, with a space put before it. A word starts at white space or its closing marks."""
+        spaced = [b" " + self._folded(text) for text in texts.to_pylist()]
+        content = b"".join(spaced)
+        kinds = np.frombuffer(content.translate(_KINDS), np.uint8)
+        starts = np.flatnonzero(np.r_[(kinds == _SPACE) | (kinds == _MARK) & np.roll(kinds == _LETTER, 1), True])
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, *map(pa.py_buffer, (starts, content))])
+
+        encoded = words.dictionary_encode()
         per_word = pa.array(self._look_up(encoded.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        _, byte_offsets, content = per_word.take(encoded.indices).buffers()
-        offsets = np.frombuffer(byte_offsets, np.int64)[words.offsets.to_numpy()] // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(content, np.int32, offsets[-1]))
+        _, byte_offsets, numbers = per_word.take(encoded.indices).buffers()
+        offsets = np.frombuffer(byte_offsets, np.int64)[starts.searchsorted(np.cumsum([0, *map(len, spaced)]))] // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(numbers, np.int32, offsets[-1]))
+
+    def _folded(self, text: bytes) -> bytes:
+        """The text with A to Z in lower case, which leaves fewer distinct words, unless that could change a token."""
+        lowered = text.lower()
+        return text if any(part in lowered for part in self._case_matters) else lowered
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if self._bytes > _MEMO_BYTES:
