@@ -53,3 +53,17 @@ ODD_ROWS = [
     (2**63 - 1, prose(4, 70_000), "en", None, 500_000),
     (6, "x" * 20_000, "en", "a", 20_000),
 ]
+
+# Contractions, special strings, accents and Hangul that compose, letters that grow in lower case, and rare spaces.
+FRAGMENTS = [
+    *"' 'r 're 'LL 've 's e l r the ing J 1 23 ! ... <| |> <|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w>".split(),
+    *map(chr, [0x301, 0x30C, 0x323, 0x338, 0x344, 0x958, 0xF73, 0x1112, 0x1161, 0x11AB, 0x212B]),
+    *"İΣßé日😀",
+    *map(chr, [0, 0xA, 0x1C, 0x20, 0x85, 0xA0, 0x2000, 0x200D, 0x3000]),
+]
+
+
+def tricky_texts() -> list[str]:
+    """Random strings of the fragments that a tokenizer treats in a special way."""
+    chance = random.Random(1)
+    return ["".join(chance.choices(FRAGMENTS, k=chance.randrange(9))) for _ in range(3000)]

@@ -1,6 +1,7 @@
 """Prefix token counts, against encoding every prefix anew."""
 
 import os
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -9,19 +10,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.comparison import assert_rows
-from tests.llm.corpus import given_rows, numbered, prose
+from tests.llm.corpus import FRAGMENTS, given_rows, numbered, prose, tricky_texts
 from venuepulse.llm import queries
 from venuepulse.llm.prefix_bpe import PrefixCounter
 from venuepulse.llm.token_counts import count_prefix_tokens, tokens_in_prefix, truncated
 
-# Contractions, special strings, accents and Hangul that compose, letters that grow in lower case, and rare spaces.
-FRAGMENTS = [
-    *"' 'r 're 'LL 've 's e l r the ing A 1 23 ! ... <| |> <|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w>".split(),
-    *map(chr, [0x301, 0x323, 0x338, 0x344, 0x958, 0xF73, 0x1112, 0x1161, 0x11AB, 0x212B]),
-    *"İΣßé日😀",
-    *map(chr, [0, 0xA, 0x1C, 0x20, 0x85, 0xA0, 0x2000, 0x200D, 0x3000]),
-]
-
 
 @pytest.fixture(scope="module")
 def definition() -> str:
@@ -42,12 +35,19 @@ def tokens(definition):
 @settings(max_examples=1500, deadline=None, derandomize=True)
 @given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join) | st.text(max_size=12))
 def test_every_prefix_of_any_word_is_counted_exactly(counter, tokens, text):
-    assert counter.counts(text) == [tokens(text[:end]) for end in range(len(text) + 1)]
+    assert [0, *accumulate(counter.steps(text))] == [tokens(text[:end]) for end in range(len(text) + 1)]
+
+
+def test_texts_that_share_their_words_in_any_case_and_company(spark, tokens):
+    texts = tricky_texts()
+    tables = count_prefix_tokens(numbered(spark, texts), queries.TOKENIZER_FILE).drop("n_tokens")
+    assert_rows(tables, [(n, [tokens(text[:end]) for end in range(len(text) + 1)]) for n, text in enumerate(texts)])
 
 
 def test_a_very_long_word(counter, tokens):
     word = prose(1, 3000).replace(" ", "").replace(".", "") + "a" * 2000
-    assert counter.counts(word)[::997] == [tokens(word[:end]) for end in range(0, len(word) + 1, 997)]
+    counts = [0, *accumulate(counter.steps(word))]
+    assert counts[::997] == [tokens(word[:end]) for end in range(0, len(word) + 1, 997)]
 
 
 def test_stored_tables_answer_budget_questions(spark, tmp_path, tokens):

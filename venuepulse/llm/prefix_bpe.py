@@ -1,21 +1,22 @@
 """The BPE token count of every prefix of a word, by dynamic programming (van Antwerpen and Neubeck, 2024).
 
-Tokens are a text's encoding exactly if every two neighbours, taken alone, encode to themselves. So among the tokens
-that end a prefix just one can follow the last token of what precedes it, and the count is one more than there.
+Tokens are a text's encoding exactly if every two neighbours, taken alone, encode to themselves. So the encoding of a
+prefix is that of a shorter prefix, followed by a short tail that fits onto it, and so is its count. Each character
+thus costs a few lookups, however long the word is. Counts are handled as *steps*: what each character adds.
 """
 
 import json
 import re
+import sys
 import unicodedata
 from bisect import bisect_left
-from functools import lru_cache
+from itertools import accumulate, pairwise
 
 from tokenizers.models import BPE
 
 from venuepulse.llm.tokenizer import load_tokenizer, works_word_by_word
 
-_CACHED_RESULTS = 200_000
-_LONGEST_CACHED_PIECE = 64
+_MAX_KNOWN_TAILS = 250_000
 
 
 class PrefixCounter:
@@ -24,51 +25,52 @@ class PrefixCounter:
     def __init__(self, definition: str) -> None:
         config = json.loads(definition)
         require_supported(config)
-        self._tokenizer = load_tokenizer(definition)
-        self._normalize = self._tokenizer.normalizer.normalize_str
-        self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        self._vocabulary, merges = config["model"]["vocab"], config["model"]["merges"]
-        self._longest_token = max(map(len, self._vocabulary))
-        self._word_end = config["model"]["end_of_word_suffix"] or ""
-        pairs = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in merges]
-        self._models = {"": BPE(self._vocabulary, pairs), self._word_end: self._tokenizer.model}
+        tokenizer = load_tokenizer(definition)
+        self._normalize = tokenizer.normalizer.normalize_str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in config["model"]["merges"]]
+        # One model encodes the inside of a word, and the other its end.
+        self._models = BPE(config["model"]["vocab"], merges), tokenizer.model
         specials = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
-        self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._can_follow = lru_cache(_CACHED_RESULTS)(self._can_follow)
-        self._short_piece_counts = lru_cache(_CACHED_RESULTS)(self._piece_counts)
-
-    def counts(self, word: str) -> list[int]:
-        """For k from 0 to its length, the number of tokens of the word's first k characters."""
-        counts = [0]
-        parts = self._specials.split(word)
-        for plain, special in zip(parts[::2], [*parts[1::2], ""], strict=True):
-            # Until its last character is there, a special string is ordinary text.
-            before, own = counts[-1], self._plain_counts(plain + special[:-1])
-            counts += [before + count for count in own[1:]]
-            if special:
-                counts.append(before + own[len(plain)] + 1)
-        return counts
-
-    def _plain_counts(self, text: str) -> list[int]:
-        """As ``counts``, for a text without special strings."""
+        self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._tails: dict[str, dict] = {}
+        self._known_tails = 0
+
+    def steps(self, word: str) -> list[int]:
+        """For each character, by how much the count of the prefix that it ends exceeds that of the one before."""
+        steps: list[int] = []
+        for special in self._specials.finditer(word):
+            # Until its last character is there, a special string is ordinary text. Then it is one token.
+            steps += self._plain_steps(word[len(steps) : special.end() - 1])
+            steps.append(1 - sum(steps[special.start() :]))
+        return steps + self._plain_steps(word[len(steps) :])
+
+    def _plain_steps(self, text: str) -> list[int]:
+        """As ``steps``, for a text without special strings."""
+        if text.isascii():
+            return self._normal_steps(text.lower())
         normal = self._normalize(text)
-        counts, piece_starts = self._normal_counts(normal)
         if len(normal) == len(text) == len(text.lower()) and unicodedata.is_normalized("NFC", text):
-            return counts
-
-        by_character, settled, cluster = [0], 0, ""
+            return self._normal_steps(normal)
+        return [after - before for before, after in pairwise(self._unaligned_counts(text, normal))]
+
+    def _unaligned_counts(self, text: str, normal: str) -> list[int]:
+        """The count of every prefix, for a text whose characters don't stand one for one in its normal form."""
+        normal_counts = list(accumulate(self._normal_steps(normal), initial=0))
+        piece_starts = [0, *(start for _, (start, _) in self._split(normal))]
+        counts, settled, cluster = [0], 0, ""
         for character in text:
             if self._is_apart(cluster, character):
                 settled, cluster = settled + len(self._normalize(cluster)), ""
             cluster += character
-            tail = self._normalize(cluster)
-            if normal.startswith(tail, settled):
-                by_character.append(counts[settled + len(tail)])
+            ending = self._normalize(cluster)
+            if normal.startswith(ending, settled):
+                counts.append(normal_counts[settled + len(ending)])
             else:
                 # A letter cut from its accent ends differently, and may complete a contraction one piece back.
                 anchor = piece_starts[max(bisect_left(piece_starts, settled) - 2, 0)]
-                by_character.append(counts[anchor] + self._normal_counts(normal[anchor:settled] + tail)[0][-1])
-        return by_character
+                counts.append(normal_counts[anchor] + sum(self._normal_steps(normal[anchor:settled] + ending)))
+        return counts
 
     def _is_apart(self, cluster: str, character: str) -> bool:
         """Whether neither this character nor a later one can change how the cluster before it is normalised."""
@@ -76,44 +78,48 @@ class PrefixCounter:
         separately = self._normalize(cluster) + self._normalize(character)
         return starts_anew and self._normalize(cluster + character) == separately
 
-    def _normal_counts(self, normal: str) -> tuple[list[int], list[int]]:
-        """The counts of a normalised text, and where the pieces start that no token can cross."""
-        counts, starts = [0], [0]
+    def _normal_steps(self, normal: str) -> list[int]:
+        """The steps of a normalised text, from those of the pieces that no token can cross."""
+        steps = [0] * len(normal)
         for piece, (start, end) in self._split(normal):
-            before, characters = counts[-1], normal[start:end]
-            counts += [before] * (start + 1 - len(counts))
-            starts.append(start)
-            by_byte = (self._short_piece_counts if len(piece) <= _LONGEST_CACHED_PIECE else self._piece_counts)(piece)
-            if len(piece) > len(characters):
-                continues = [byte & 0xC0 == 0x80 for byte in characters.encode()[1:] + b" "]
-                by_byte = [count for count, inside in zip(by_byte, continues, strict=True) if not inside]
-            counts += [before + count for count in by_byte]
-            if characters in ("'re", "'ve", "'ll"):
+            own = self._byte_steps(piece)
+            if len(piece) > end - start:
+                bounds = accumulate(map(len, map(str.encode, normal[start:end])), initial=0)
+                own = [sum(own[first:beyond]) for first, beyond in pairwise(bounds)]
+            elif piece in ("'re", "'ve", "'ll"):
                 # Without its last letter, such a contraction is an apostrophe and a letter.
-                counts[-2] = before + 2
-        return counts + counts[-1:] * (len(normal) + 1 - len(counts)), starts
-
-    def _piece_counts(self, piece: str) -> list[int]:
-        """The count of each of a piece's prefixes, from one byte on. The piece has one symbol per byte."""
-        last_tokens, open_counts, counts = [""], [0], []
-
-        def last_start(end: int, ending: str) -> int:
-            for start in range(max(0, end - self._longest_token), end):
-                token = piece[start:end]
-                if token + ending in self._vocabulary and self._can_follow(last_tokens[start], token, ending):
-                    return start
-            raise ValueError(f"The vocabulary has no token for {piece[end - 1]!r}")
-
-        for end in range(1, len(piece) + 1):
-            counts.append(open_counts[last_start(end, self._word_end)] + 1)
-            start = last_start(end, "")
-            last_tokens.append(piece[start:end])
-            open_counts.append(open_counts[start] + 1)
-        return counts
-
-    def _can_follow(self, before: str, token: str, ending: str) -> bool:
-        encoded = [found.value for found in self._models[ending].tokenize(before + token)]
-        return encoded == ([before, token + ending] if before else [token + ending])
+                own = [1, 1, sum(own) - 2]
+            steps[start:end] = own
+        return steps
+
+    def _byte_steps(self, piece: str) -> list[int]:
+        """The steps of a piece, which has one symbol per byte.
+
+        ``tokens`` encodes the prefix so far, after an empty one that marks the start. A new symbol takes earlier
+        tokens into its tail until that fits. Known tails are a tree: by the symbol, then by those tokens, last first.
+        """
+        tokens, count, steps = [""], 0, []
+        for symbol in piece:
+            kept, tail = len(tokens), self._tails.setdefault(symbol, {})
+            while type(tail) is dict:
+                kept -= 1
+                tail = tail.get(tokens[kept]) or tail.setdefault(tokens[kept], self._new_tail(tokens[kept:], symbol))
+            tokens[kept + 1 :], ending = tail
+            steps.append(kept + ending - count)
+            count = kept + ending
+        return steps
+
+    def _new_tail(self, tokens: list[str], symbol: str) -> tuple[tuple[str, ...], int] | dict:
+        """What follows the first of these tokens once the symbol is added: inside a word, and how many at its end.
+
+        If that first token doesn't stay as it is, the tail may not fit, and this is a branch to look further back.
+        """
+        self._known_tails += 1
+        if self._known_tails > _MAX_KNOWN_TAILS:
+            self._tails, self._known_tails = {}, 0
+        text, start = "".join(tokens) + symbol, [] if tokens[0] else [""]
+        inside, at_end = (start + [sys.intern(token.value) for token in model.tokenize(text)] for model in self._models)
+        return (tuple(inside[1:]), len(at_end) - 1) if inside[0] == at_end[0] == tokens[0] else {}
 
 
 def require_supported(config: dict) -> None:

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +59,7 @@ def truncated(budget: Column | int) -> Column:
 @lru_cache(maxsize=1)
 def _step_memo(definition: str) -> WordMemo:
     """Per word, what each of its characters adds to the count. It is kept for the next task."""
-    counter = PrefixCounter(definition)
-
-    def steps(word: str) -> list[int]:
-        return [after - before for before, after in pairwise(counter.counts(word))]
-
-    return WordMemo(json.loads(definition), partial(map, steps))
+    return WordMemo(json.loads(definition), partial(map, PrefixCounter(definition).steps))
 
 
 def _prefix_tables(definition: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
