@@ -34,6 +34,17 @@ def test_a_second_dense_branch_passes_the_threshold():
     assert main_text(page) == " ".join([*STORY, prose(4), prose(5)])
 
 
+def test_a_dense_notice_goes_but_a_short_last_section_stays():
+    sections = f"<section>{PARAGRAPHS * 2}</section><section><p>{prose(5, 100)}</p></section>"
+    page = f'<div class="k1">{prose(4, 60)}</div><div class="k2"><h1>Title</h1>{sections}</div>'
+    assert main_text(page) == " ".join(["Title", *STORY * 2, prose(5, 100)])
+
+
+def test_a_short_article_is_told_from_unnamed_boxes_around_it():
+    page = f"<div>{prose(4, 30)}</div><article><h1>Title</h1><p>{prose(1)}</article><div>{prose(5, 30)}</div>"
+    assert main_text(page) == f"Title {prose(1)}"
+
+
 @pytest.mark.parametrize(
     "frame",
     [

@@ -47,6 +47,7 @@ class Node:
     parent: "Node | None" = None
     children: list["Node"] = field(default_factory=list)
     text: str = ""
+    classes: str = ""
     is_frame: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -91,7 +92,8 @@ class _TreeBuilder(HTMLParser):
         if tag in ("html", "head", "body"):
             return
         if tag in _VOID:
-            self._run.append(" " if tag in ("br", "hr") else "")
+            if tag in ("br", "hr"):
+                self._end_run(breaks=1)
             return
         attributes = {name: value or "" for name, value in attrs}
         unseen, frame = tag in _UNSEEN or _is_hidden(attributes), self._is_frame(tag, attributes)
@@ -100,7 +102,7 @@ class _TreeBuilder(HTMLParser):
             self._end_run()
             while tag not in _INLINE and tag not in _UNSEEN and self._is_ended_by(tag):
                 self._close()
-            self._current = Node(tag, self._current, is_frame=frame)
+            self._current = Node(tag, self._current, classes=attributes.get("class", ""), is_frame=frame)
             self._open[tag] += 1
             if unseen:
                 self._unseen = self._unseen or self._current
@@ -154,10 +156,10 @@ class _TreeBuilder(HTMLParser):
             self._unseen = None
         return closed.tag
 
-    def _end_run(self) -> None:
+    def _end_run(self, breaks: int = 0) -> None:
         if text := " ".join("".join(self._run).split()):
             counts = {"chars": len(text), "link_chars": min(self._link_chars, len(text)), "links": self._links}
-            self._current.children.append(Node("#text", self._current, text=text, tags=self._links, **counts))
+            self._current.children.append(Node("#text", self._current, text=text, tags=self._links + breaks, **counts))
         self._run, self._links, self._link_chars = [], 0, 0
 
 

@@ -1,6 +1,7 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, 2011)."""
 
 import math
+from collections.abc import Callable, Iterator
 from operator import attrgetter
 
 import pyarrow as pa
@@ -15,6 +16,11 @@ from venuepulse.llm.tasks import ship_library
 # A box of several links that make up this much of its text is a menu, even inside an article.
 _MENU_LINK_SHARE = 0.7
 _WRAPPER_TEXT_SHARE = 0.75
+# A lone notice can be as dense as the article, but has far less than this share of its density sum.
+_BRANCH_SHARE = 0.3
+_LANDMARKS = ("article", "main")
+# A title or a lead paragraph often stands beside the box with the rest of the text.
+_LEAD_TAGS = ("h1", "p")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -92,26 +98,39 @@ def _content(body: Node) -> list[Node]:
     """The subtrees that are content, in page order.
 
     The subtree whose children's densities have the greatest sum is content for sure. The least density on the path
-    from the body to it is the threshold: each other branch that reaches it adds its own subtree of greatest sum. What
-    lies in an ``article`` element is widened to that, to keep its title, and then nothing outside is looked at.
+    from the body to it is the threshold: each other branch that reaches it adds its own subtree of greatest sum, if
+    that is of some weight or the branch is a box of the same kind as one on the path. An ``article`` element around
+    or within the subtree marks its edges more exactly than density can.
     """
     densest: dict[Node, Node] = {}
     for node in reversed(list(body.subtree())):
         densest[node] = max([node, *map(densest.get, node.children)], key=attrgetter("density_sum"))
-    path = list(densest[body].path())
-    threshold = min(node.density for node in path)
-
-    chosen: set[Node] = set()
-    pending = [next((node for node in path if node.tag in ("article", "main")), body)]
+    best = densest[body]
+    path = list(best.path())
+    root = next((node for node in path if node.tag in _LANDMARKS), body)
+    if root.tag == "article":
+        return [root]
+    landmarks = list(_outermost(best, lambda node: node is not best and node.tag in _LANDMARKS))
+    has_title = any(node.tag == "h1" for landmark in landmarks for node in landmark.subtree())
+    if has_title or 2 * sum(landmark.chars for landmark in landmarks) > best.chars:
+        return landmarks
+
+    threshold, kinds = min(node.density for node in path), {(node.parent, node.tag, node.classes) for node in path}
+    chosen = {best, *(node for node in best.parent.children if node.tag in _LEAD_TAGS)} if len(path) > 2 else {best}
+    pending = [root]
     while pending:
-        if (node := pending.pop()).density >= threshold:
-            chosen.add(node if node.tag == "article" else densest[node])
+        node = pending.pop()
+        is_weighty = densest[node].density_sum >= _BRANCH_SHARE * best.density_sum
+        if node.density >= threshold and (is_weighty or (node.parent, node.tag, node.classes) in kinds):
+            chosen.add(densest[node])
             pending += () if node in chosen else node.children
+    return list(_outermost(body, chosen.__contains__))
+
 
-    parts, pending = [], [body]
+def _outermost(root: Node, wanted: Callable[[Node], bool]) -> Iterator[Node]:
+    pending = [root]
     while pending:
-        if (node := pending.pop()) in chosen:
-            parts.append(node)
+        if wanted(node := pending.pop()):
+            yield node
         else:
             pending += node.children[::-1]
-    return parts
