@@ -16,7 +16,7 @@ from venuepulse.plans.events import dated
 from venuepulse.runtime.scratch import materialize
 
 # How often users and businesses choose their segment again. Accuracy on later reviews levels off after two.
-_ROUNDS = 2
+_PASSES = 2
 # The positions that one user needs are spelled out in runs of this length, which different tasks can take.
 _RUN = 1000
 
@@ -70,7 +70,7 @@ def business_segments(history: DataFrame) -> DataFrame:
     by_user, by_business = by_user.with_rows(links), by_business.with_rows(links)
     favourite = F.max_by("business_id", F.struct("business_id_links", "business_id")).alias("segment")
     segments = choose(by_user.join(links.groupBy("user_id").agg(favourite)), "business_id")
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         segments = choose(by_user.join(choose(by_business.join(segments), "user_id")), "business_id")
     return materialize(segments)
 
