@@ -1,11 +1,14 @@
 """What reviews talk about, by spherical k-means on their words, and how that shifts as ratings move.
 
-Every word of every review takes part. Common words are not dropped but weigh little, by inverse document frequency.
+Every word of every review takes part. Words that are said of most businesses are phrasing, not subject: they are not
+dropped, but weigh little.
 """
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vector, Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from venuepulse.runtime.scratch import materialize
 
 # Hashing needs no vocabulary, and fixes a topic's size at half a megabyte whatever the amount of text.
 _FEATURES = 2**16
-# Even a word that is in every review weighs this much, since an angle needs a vector that is not zero.
+# Even a word that is said of every business weighs this much, since an angle needs a vector that is not zero.
 _LEAST_WEIGHT = 0.01
 _TERMS_SHOWN = 6
 
@@ -44,13 +47,22 @@ def review_topics(reviews: DataFrame, topics: int = 10) -> DataFrame:
 def _with_topic(documents: DataFrame, topics: int) -> DataFrame:
     if documents.isEmpty():
         return documents.withColumn("topic", F.lit(0))
-    hashed = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="words", outputCol="hashed").transform(documents)
-    weights = Vectors.dense(IDF(inputCol="hashed").fit(hashed).idf.toArray() + _LEAST_WEIGHT)
-    weighted = ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features").transform(hashed)
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="words", outputCol="hashed")
+    weighting = ElementwiseProduct(scalingVec=_weights(documents, hashing), inputCol="hashed", outputCol="features")
+    weighted = weighting.transform(hashing.transform(documents))
     model = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, seed=1, predictionCol="topic").fit(weighted)
     return materialize(model.transform(weighted).drop("hashed", "features"))
 
 
+def _weights(documents: DataFrame, hashing: HashingTF) -> Vector:
+    """Each feature's inverse document frequency, where all reviews of a business are one document."""
+    businesses = documents.select("business_id").distinct().count()
+    uses = documents.select("business_id", F.explode("words").alias("word")).distinct().groupBy("word").count()
+    hashed = hashing.transform(uses.withColumn("words", F.array("word")))
+    spread = hashed.select(Summarizer.sum(F.col("hashed"), F.col("count"))).first()[0].toArray()
+    return Vectors.dense(np.log(businesses / spread.clip(1, businesses)) + _LEAST_WEIGHT)
+
+
 def _telling_terms(assigned: DataFrame, topics: int) -> list[str]:
     """For each topic, the words that add most to its divergence from all reviews."""
     sizes = dict(assigned.groupBy("topic").count().collect())
