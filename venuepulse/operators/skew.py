@@ -124,7 +124,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """
     tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(_DEFAULT_TILE_ROWS)))
     strips = materialize(_strips_of_large_keys(left, right, keys, tile_rows))
-    tile, tasks = [*keys, "_left", "_right"], _task_count(left, left.select().union(right.select()).count() / tile_rows)
+    tasks = _task_count(left, left.select().union(right.select()).count() / tile_rows)
+    if strips.isEmpty():
+        return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys))
+    tile = [*keys, "_left", "_right"]
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return (

@@ -17,6 +17,10 @@ _SESSION_CONF = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches repeat their generated code, but have more than the 100 classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream gets a class loader of its own, and compiles all that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _defaults_lock = threading.Lock()
