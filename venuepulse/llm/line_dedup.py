@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuepulse.functions.columns import evaluated_once
 from venuepulse.functions.text import strip
 from venuepulse.llm.documents import document_key, packed, unpacked
 from venuepulse.llm.suffix_array import suffix_array
@@ -37,12 +38,12 @@ def drop_repeated_lines(documents: DataFrame, *, min_lines: int = 2, min_chars:
     first_copies = stretches.groupBy("symbols", "sizes").agg(F.min("place").alias("place"))
     sequences = with_rising_id(first_copies, ["place"], "sequence")
 
-    run_sizes = F.slice("sizes", F.col("offset") + 1, F.col("lines"))
     runs = (
         sequences.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("sizes") - 1)))
         # A longer run is the union of these. They must overlap, to cover the blank lines inside it.
         .withColumn("lines", F.explode(F.sequence(F.lit(1), F.lit(max(min_lines, 2)))))
-        .where((F.size(run_sizes) == F.col("lines")) & counts(run_sizes))
+        .withColumn("sizes", evaluated_once(F.slice("sizes", F.col("offset") + 1, F.col("lines"))))
+        .where((F.size("sizes") == F.col("lines")) & counts(F.col("sizes")))
         .select("sequence", "offset", "lines")
     )
     later_runs = _later_copies(runs.join(suffix_array(sequences), ["sequence", "offset"]))
