@@ -40,10 +40,14 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, max_d
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one whole row of each of the ``near_duplicate_groups``: one with the least id, also if rows repeat."""
     grouped = _with_first_of_group(documents, shingle_words, max_distance)
-    keepers = grouped.where(F.col("document") == F.col("first")).select("document").distinct()
+    is_first = (F.col("document") == F.col("first")).alias("is_first")
+    surplus = materialize(grouped.groupBy("document", is_first).count().where("NOT is_first OR count > 1"))
     keyed = documents.select(packed(documents), document_key().alias("document"))
-    rest = F.col("row").withField("text", F.lit("")).cast("string")
-    return unpacked(top_per_group(keyed, ["document"], [rest], 1).join(keepers, "document", "left_semi"))
+    unrepeated = lookup_join(keyed, surplus.select("document"), ["document"], "left_anti")
+    # Only where a group's first document has several rows must one of them be chosen, by its other columns.
+    repeated = lookup_join(keyed, surplus.where("is_first").select("document"), ["document"], "left_semi")
+    others = F.col("row").withField("text", F.lit("")).cast("string")
+    return unpacked(unrepeated).union(unpacked(top_per_group(repeated, ["document"], [others], 1)))
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
