@@ -100,6 +100,15 @@ def test_text_is_decoded_and_joined(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<?", '<a b="'])
+def test_markup_that_never_ends_is_dropped(opening):
+    assert main_text("<p>text" + opening * 50_000) == "text"
+
+
+def test_numbered_characters_of_any_length():
+    assert main_text(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \N{REPLACEMENT CHARACTER}"
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + PARAGRAPHS) == " ".join(STORY)
     assert main_text(PARAGRAPHS * 3000) == " ".join(STORY * 3000)

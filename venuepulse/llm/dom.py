@@ -36,6 +36,9 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_NUMBERED_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -74,7 +77,7 @@ class Node:
 def parse_body(html: str) -> Node:
     """The body of a page, however broken its markup is."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_NUMBERED_CHARACTER.sub(r"&#\1", html))
     builder.close()
     return builder.body
 
@@ -132,6 +135,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """A tag or comment that never ends is dropped, as browsers do. Retrying after each ``<`` is quadratic."""
+        if _UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_run()
 
