@@ -8,7 +8,11 @@ from tests.frames import frame
 from venuepulse.jobs.backfill import RatingsByYear
 from venuepulse.jobs.refresh import StoredSeries
 from venuepulse.jobs.upsert import CurrentListings
+from venuepulse.plans.cleaning import clean
+from venuepulse.plans.weekly import SERIES_COLUMNS, weekly_facts
+from venuepulse.queries.upkeep import erase_users
 from venuepulse.sources.schemas import TABLE_SCHEMAS
+from venuepulse.sources.tables import Tables
 
 CHECKINS = "business_id string, date string"
 REVIEWS = "business_id string, date string, stars double"
@@ -62,3 +66,21 @@ def test_backfill_replaces_just_the_chosen_years_even_with_nothing(spark, tmp_pa
         table.backfill(frame(spark, REVIEWS, [("b", f"{year}-01-09", 5.0) for year in (2019, 2020)]), [2020, 2021])
     assert_rows(table.read(), [("b", 201902, 2019, 1, 1.0), ("b", 202002, 2020, 1, 5.0)])
     assert files_of_2019() == untouched
+
+
+def test_erased_users_leave_no_row_no_mention_and_no_rating(spark, medium_tables):
+    tables, stored = Tables(spark, medium_tables), erase_users(spark, medium_tables)
+    profiles = clean("user", tables.user_profiles).collect()
+    erased = {row.user_id for row in profiles if not row.name}
+    users = [
+        (row.user_id, row.friends and "|".join(friend for friend in row.friends if friend not in erased))
+        for row in profiles
+        if row.user_id not in erased
+    ]
+    assert erased
+    assert_rows(stored.where("table_name = 'user'").select("user_id", "friends"), users)
+    reviews, tips = (rows.where(~rows.user_id.isin(erased).eqNullSafe(True)) for rows in (tables.reviews, tables.tips))
+    facts = weekly_facts(tables.checkins, reviews, tables.businesses).select(*SERIES_COLUMNS)
+    expected = {"review": reviews.select("review_id"), "tip": tips.select("user_id"), "weekly_facts": facts}
+    for name, rows in expected.items():
+        assert_rows(stored.where(stored.table_name == name).select(rows.columns), rows.collect())

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.functions.dates import month_number
-from venuepulse.functions.stars import mean_stars
+from venuepulse.functions.stars import mean_stars, shown_rating
 from venuepulse.operators.ordered import earlier, so_far, top_per_group, with_running
 from venuepulse.plans.events import activity, dated, timed, total_by
-from venuepulse.plans.trends import by_week, numbered_weeks
+from venuepulse.plans.trends import by_week, numbered_weeks, trailing_sum
 
 DAYS_PER_YEAR = 365.25
 # Smaller slopes are rounding noise.
@@ -92,6 +92,36 @@ def rating_turning_points(reviews: DataFrame, min_ratings: int = 5) -> DataFrame
     return top_per_group(splits, ["business_id"], [F.desc("evidence"), "week_start"], 1).drop("rank")
 
 
+def rating_checkin_correlation(checkins: DataFrame, reviews: DataFrame, max_lag: int = 8) -> DataFrame:
+    """Per business and lag, how a week's own rating goes with the check-ins that many weeks later.
+
+    Quiet weeks between the first and the last check-in count as 0. It takes three pairs, and is null if either side
+    is constant.
+    """
+    week, business = F.col("week_number"), Window.partitionBy("business_id")
+    visited, lags = F.when(F.col("checkin_count") > 0, week), range(-max_lag, max_lag + 1)
+    coefficient = F.covar_pop("rating", "visits") / F.sqrt(F.var_pop("rating") * F.var_pop("visits"))
+    varies = (F.min("rating") < F.max("rating")) & (F.min("visits") < F.max("visits"))
+    correlation = F.when(varies, F.when(F.abs(coefficient) < _FLAT_SLOPE, 0.0).otherwise(coefficient))
+    return (
+        numbered_weeks(checkins, reviews)
+        .select(
+            "business_id",
+            shown_rating(mean_stars()).alias("rating"),
+            (F.min(visited).over(business) - week).alias("least_lag"),
+            (F.max(visited).over(business) - week).alias("greatest_lag"),
+            F.array(*(trailing_sum("checkin_count", weeks=1, weeks_ago=-lag) for lag in lags)).alias("around"),
+        )
+        .where(F.col("rating").isNotNull())
+        .select("*", F.posexplode("around").alias("index", "visits"))
+        .withColumn("lag_weeks", F.col("index") - max_lag)
+        .where(F.col("lag_weeks").between(F.col("least_lag"), F.col("greatest_lag")))
+        .groupBy("business_id", "lag_weeks")
+        .agg(F.count("*").alias("pair_count"), correlation.alias("correlation"))
+        .where(F.col("pair_count") >= 3)
+    )
+
+
 def rating_at_checkin(checkins: DataFrame, reviews: DataFrame) -> DataFrame:
     """The rating each business had at the second of each check-in, from strictly earlier reviews.
 

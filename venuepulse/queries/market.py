@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuepulse.plans import competitors, estimates, listings, reports, similarity, visiting_hours
+from venuepulse.plans import attributes, competitors, estimates, listings, reports, similarity, visiting_hours
 from venuepulse.queries.workspace import scratch_lake
 from venuepulse.sources.lake import Zone
 from venuepulse.sources.tables import Tables
@@ -93,3 +93,9 @@ def approx_busiest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that draw at least 0.5% of all check-ins."""
     tables = Tables(spark, data_dir)
     return estimates.busiest_names(tables.checkins, tables.businesses)
+
+
+def attribute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each price range and amenity is within a category, and how those who list it are rated."""
+    tables = Tables(spark, data_dir)
+    return attributes.attribute_ratings(tables.read_as_stored("businesses"), tables.reviews)

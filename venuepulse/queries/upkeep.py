@@ -3,14 +3,23 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from venuepulse.jobs.aggregate import Inputs, audit_published, publish
+from venuepulse.functions.text import join_list
+from venuepulse.jobs.aggregate import Inputs, aggregate, audit_published, publish, published_outputs
 from venuepulse.jobs.backfill import RatingsByYear
+from venuepulse.jobs.clean import store_cleaned
+from venuepulse.jobs.erase import erase
 from venuepulse.jobs.refresh import StoredSeries
 from venuepulse.jobs.upsert import CurrentListings
+from venuepulse.operators.combine import stack
 from venuepulse.plans import listings, quality, versions
+from venuepulse.plans.weekly import SERIES_COLUMNS
 from venuepulse.queries.workspace import LAST_QUARTER, MID_YEAR, NEW_YEAR, deliveries, landed_before, scratch_lake
 from venuepulse.runtime.scratch import scratch_folder
+from venuepulse.runtime.session import map_concurrently
+from venuepulse.sources.lake import Zone
+from venuepulse.sources.schemas import DATASETS, WEEKLY_FACTS
 from venuepulse.sources.tables import Tables
 
 
@@ -41,6 +50,22 @@ def business_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read()
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored users, reviews, tips and weekly facts after all users with a nameless profile are erased."""
+    tables, lake = Tables(spark, data_dir), scratch_lake(spark)
+    names = dict(zip(DATASETS, ["businesses", "checkins", "reviews", "tips", "user_profiles"], strict=True))
+    map_concurrently(spark, lambda dataset: store_cleaned(lake, dataset, tables.read(names[dataset])), names)
+    aggregate(lake)
+    erase(lake, tables.user_profiles.where("name IS NULL OR name = ''"))
+    shown = {
+        "user": lake.read(Zone.CLEANED, "user").select("user_id", join_list("friends").alias("friends")),
+        "review": lake.read(Zone.CLEANED, "review").select("review_id", "user_id", "business_id"),
+        "tip": lake.read(Zone.CLEANED, "tip").select("user_id", "business_id"),
+        WEEKLY_FACTS: published_outputs(lake)[WEEKLY_FACTS].select(*SERIES_COLUMNS),
+    }
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in shown.items())
+
+
 def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of each listing, with the check-ins of their time."""
     tables = Tables(spark, data_dir)

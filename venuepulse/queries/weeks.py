@@ -92,3 +92,9 @@ def checkins_around_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins in the four weeks before and after each day with a review."""
     tables = Tables(spark, data_dir)
     return ratings.checkins_around_reviews(tables.checkins, tables.reviews)
+
+
+def rating_checkin_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each business's weekly ratings and check-ins move together, and which of them leads."""
+    tables = Tables(spark, data_dir)
+    return ratings.rating_checkin_correlation(tables.checkins, tables.reviews)
