@@ -8,6 +8,7 @@ from tests.comparison import assert_rows
 from tests.frames import frame
 from venuepulse.jobs.clean import clean_zone
 from venuepulse.jobs.land import UnplacedFilesError, land, read_lines, write_lines
+from venuepulse.jobs.land_tree import land_tree, landed_files
 from venuepulse.runtime.session import default_conf
 from venuepulse.sources.lake import Lake, Zone
 
@@ -69,3 +70,12 @@ def test_dataset_folders_keep_any_name(spark, tmp_path):
     rows = [(name, "line") for name in ("photo", "007", "a/b=c%", "", "terms")]
     write_lines(frame(spark, "dataset string, line string", rows), str(tmp_path / "lines"))
     assert_rows(read_lines(spark, str(tmp_path / "lines")), rows)
+
+
+def test_a_tree_lands_once_with_every_path_and_byte(lake, tmp_path):
+    files = {"a b/100%/tip.json": f"{MARK}x\r\n", "user.json.gz": "y", "unknown.bin": "z", "_hidden": "", "empty": ""}
+    delivery = deliver(tmp_path, files)
+    assert [land_tree(lake, delivery) for _ in range(2)] == [True, False]
+    for name in files:
+        assert (tmp_path / "lake" / "raw" / name).read_bytes() == (tmp_path / "delivery" / name).read_bytes()
+    assert_rows(landed_files(lake).select("path", "dataset"), zip(files, ["tip", "user", None], strict=False))

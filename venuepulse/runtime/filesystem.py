@@ -27,14 +27,14 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.globStatus(resolved) or [])
 
 
-def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The files below a folder that are not empty, as relative paths."""
+def list_files(spark: SparkSession, folder: str, with_empty: bool = False) -> Iterator[str]:
+    """The files at any depth below a folder, as relative paths."""
     storage, resolved = _resolve(spark, folder)
     for status in storage.listStatus(resolved):
         name = status.getPath().getName()
         if status.isDirectory():
-            yield from (f"{name}/{below}" for below in list_files(spark, f"{folder}/{name}"))
-        elif status.getLen():
+            yield from (f"{name}/{below}" for below in list_files(spark, f"{folder}/{name}", with_empty))
+        elif with_empty or status.getLen():
             yield name
 
 
