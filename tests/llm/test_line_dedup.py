@@ -30,10 +30,7 @@ def plainly_deduplicated(texts: list[str], min_lines: int, min_chars: int) -> li
     return results
 
 
-def test_suffix_order_and_common_prefixes(spark, eager_splitting):
-    chance = random.Random(1)
-    sequences = [chance.choices(range(3), k=chance.randrange(1, 20)) for _ in range(30)]
-    sequences += [[1] * 21, [1] * 13, [0, 1] * 9 + [2], sequences[0], sequences[0], [7], [7], [8, 7]]
+def assert_plain_suffix_array(spark, sequences: list[list[int]]) -> None:
     suffixes = sorted((row[at:], number, at) for number, row in enumerate(sequences) for at in range(len(row)))
     expected = [
         (number, at, position + 1, len(commonprefix([suffix, suffixes[position - 1][0] if position else []])))
@@ -42,6 +39,20 @@ def test_suffix_order_and_common_prefixes(spark, eager_splitting):
     assert_rows(suffix_array(frame(spark, "sequence long, symbols array<long>", enumerate(sequences))), expected)
 
 
+def test_suffix_order_and_common_prefixes(spark, eager_splitting):
+    chance = random.Random(1)
+    sequences = [chance.choices(range(3), k=chance.randrange(1, 20)) for _ in range(30)]
+    sequences += [[1] * 21, [1] * 13, [0, 1] * 9 + [2], sequences[0], sequences[0], [7], [7], [8, 7]]
+    sequences += [[first, *range(100, 300)] for first in (8, 9)]
+    assert_plain_suffix_array(spark, sequences)
+
+
+def test_a_long_run_goes_whole_where_it_follows_different_repeated_lines(spark):
+    run = "\n".join(f"line {number}" for number in range(40))
+    result = drop_repeated_lines(numbered(spark, [f"x\n{run}", f"y\n{run}", "x", "y"]))
+    assert_rows(result.select("doc_id", "text"), enumerate([f"x\n{run}", "y", "x", "y"]))
+
+
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 200), (3, 12)])
 def test_random_texts_of_few_distinct_lines(spark, min_lines, min_chars):
     chance = random.Random(min_lines)

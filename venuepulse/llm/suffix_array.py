@@ -59,15 +59,18 @@ def _with_common_prefixes(ordered: DataFrame) -> DataFrame:
 
     If two neighbours are still neighbours without their first symbol, they share one symbol less. Only the other pairs
     are compared symbol by symbol, which is O(n log n) comparisons in all, and ``ranks`` says where to look: neighbours
-    that agree in k entries share at least 2**(k - 1) symbols, or all they have, and fewer than 2**k.
+    that agree in k entries share at least 2**(k - 1) symbols and fewer than 2**k. Those that agree in all entries are
+    equal, however few passes it took to know that.
     """
     in_sequence = Window.partitionBy("sequence").orderBy("offset")
     before = ordered.select((F.col("position") + 1).alias("position"), F.struct(*_SUFFIX, "ranks").alias("before"))
     agreeing = F.array_remove(F.zip_with("ranks", "before.ranks", lambda own, other: own == other), False)
+    unequal_bound = F.pow(2, F.coalesce(F.array_size(agreeing), F.lit(0))).cast("long")
+    bound = F.when(F.col("ranks") == F.col("before.ranks"), 2 * F.col("length")).otherwise(unequal_bound)
     diagonal = F.struct("before.sequence", F.col("before.offset") - F.col("offset"))
     neighbours = materialize(
         ordered.join(before, "position", "left")
-        .withColumn("bound", F.pow(2, F.coalesce(F.array_size(agreeing), F.lit(0))).cast("long"))
+        .withColumn("bound", bound)
         .select(*_SUFFIX, "position", "length", "bound", F.col("before").dropFields("ranks").alias("before"))
         .withColumn("reducible", F.lag(F.when(F.col("bound") > 1, diagonal)).over(in_sequence) == diagonal)
     )
