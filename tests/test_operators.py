@@ -15,6 +15,7 @@ from venuepulse.operators.ordered import (
     earlier,
     greatest_per_key,
     so_far,
+    sorted_by_load,
     top_per_group,
     with_offset,
     with_position,
@@ -186,3 +187,17 @@ def test_iterate_takes_every_step_and_ends_on_a_stored_table(spark):
     doubled = iterate(spark.range(1, 3), lambda rows: rows.select((F.col("id") * 2).alias("id")), 7, store_every=3)
     assert_rows(doubled, [(128,), (256,)])
     assert doubled.inputFiles()
+
+
+def test_a_sort_by_load_spreads_large_rows_that_sort_together(spark):
+    loads = [1] * 3000 + [1000] * 90
+    rows = frame(spark, "kind int, key long, load int", [(0, key, load) for key, load in enumerate(loads)][::-1])
+    placed = sorted_by_load(rows, ["kind", "key"], "load", sum(loads)).withColumn("task", F.spark_partition_id())
+    found = placed.collect()
+    assert [row.key for row in found] == list(range(len(loads)))
+    assert all(0.25 < sum(row.load for row in found if row.task == task) / sum(loads) < 0.42 for task in range(3))
+
+
+def test_a_sort_by_load_keeps_rows_that_no_probe_hits(spark):
+    rows = frame(spark, "key long, load int", [(2, 0), (3, 0), (1, None)])
+    assert [row.key for row in sorted_by_load(rows, ["key"], "load", 0).collect()] == [1, 2, 3]

@@ -5,9 +5,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 ColumnOrName = Column | str
 
+# What a row takes besides its values.
+_ROW_OVERHEAD_BYTES = 32
+
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -36,6 +40,25 @@ def row_hash(table: DataFrame) -> Column:
     return F.xxhash64(*values)
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how many bytes a whole row takes in a sort or a hash table. Nested values count by their text."""
+    sizes = (
+        F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(column_named(field.name).cast("string"))
+        for field in table.schema
+    )
+    return sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+
+
+def count_at_most(ascending: Column, length: int, value: Column) -> Column:
+    """How many items of a sorted array of that length are at most ``value``, by binary search. For null, none."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance) if length else F.lit(0)
+
+
 def all_present(*columns: ColumnOrName) -> Column:
     """True where none of the columns is null. Unlike ``dropna`` it is pushed into Parquet scans."""
     return reduce(operator.and_, (as_column(column).isNotNull() for column in columns))

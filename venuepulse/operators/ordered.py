@@ -1,16 +1,21 @@
 """Operators that depend on row order, without moving a whole table or a whole hot group to one task."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from venuepulse.functions.columns import ColumnOrName, as_column
+from venuepulse.functions.columns import ColumnOrName, as_column, count_at_most
 from venuepulse.runtime.scratch import materialize
+from venuepulse.runtime.session import shuffle_partitions
 
 Aggregate = Callable[[ColumnOrName], Column]
 
+# With this many, a task's load is typically within a tenth of the mean.
+_PROBES_PER_TASK = 100
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The rows up to and including the current one."""
@@ -63,13 +68,37 @@ def with_rising_id(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
+def sorted_by_load(
+    rows: DataFrame, order: Sequence[str], load: ColumnOrName, total_load: int, min_task_load: int = 1
+) -> DataFrame:
+    """``rows.orderBy(order)`` for integer columns without nulls, with about equal sums of ``load`` in every task.
+
+    A plain sort gives tasks equally many rows, and so overloads a few wherever large rows sort together. Here the
+    ranges come from probes that hit a row in proportion to its load. They decide only which task sorts a row.
+    """
+    tasks = max(1, min(shuffle_partitions(rows.sparkSession), total_load // min_task_load))
+    key = F.array(*order).cast("array<long>")
+    hits = F.floor(as_column(load) * (_PROBES_PER_TASK * tasks / max(total_load, 1)) + F.rand(0))
+    probed = rows.select(key, hits.alias("hits")).where("hits > 0").collect()
+    probes = sorted(found for found, times in probed for _ in range(times))
+    starts = [probes[len(probes) * task // tasks] for task in range(1, tasks) if probes]
+    # As one text, since a literal list takes a call into the JVM for each number.
+    bounds = F.from_json(F.lit(json.dumps(starts)), "array<array<long>>")
+    return rows.repartitionById(tasks, count_at_most(bounds, len(starts), key)).sortWithinPartitions(*order)
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
-    """Number all rows from 1 along ``order``, without gaps or ties.
+    """Number all rows from 1 along ``order``, without gaps or ties."""
+    return numbered_as_sorted(rows.orderBy(*order), name)
+
+
+def numbered_as_sorted(rows: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows of a sorted table from 1, and store them.
 
     Each partition of a range sort numbers its own rows, and is then shifted by the sizes of those before
     it. Only these sizes are collected: one number per shuffle partition.
     """
-    numbered = with_rising_id(rows, order, name)
+    numbered = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     # The documented layout of these ids: the partition above, and the row within it in the low 33 bits.
     partition, row_in_partition = F.shiftright(name, 33).cast("int"), F.col(name).bitwiseAND(2**33 - 1)
     sizes = dict(numbered.groupBy(partition).count().collect())

@@ -16,9 +16,8 @@ from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from venuepulse.functions.columns import all_present, column_named, row_hash
+from venuepulse.functions.columns import all_present, row_bytes, row_hash
 from venuepulse.runtime.scratch import materialize
 from venuepulse.runtime.session import cached, shuffle_partitions
 
@@ -32,8 +31,6 @@ TILE_ROWS_SETTING = "spark.venuepulse.skew.tileRows"
 _DEFAULT_MIN_HOT_ROWS = 10_000
 _DEFAULT_TILE_ROWS = 1_000
 _MAX_BROADCAST_BYTES = 64 * 2**20
-# What a row takes in a hash table besides its values.
-_ROW_OVERHEAD_BYTES = 32
 # The default and the largest size of Spark's sketch of frequent items.
 _MIN_SKETCH_ITEMS, _MAX_SKETCH_ITEMS = 10_000, 1_000_000
 _SALT = "_salt"
@@ -99,12 +96,7 @@ def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: JoinT
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table's values now, and tell whether every executor can hold them."""
-    sizes = (
-        F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(column_named(field.name).cast("string"))
-        for field in rows.schema
-    )
-    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= _MAX_BROADCAST_BYTES
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
