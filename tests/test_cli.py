@@ -4,7 +4,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.comparison import assert_rows
+from tests.frames import frame
 from tests.small_delivery import settings_with_delivery
 from venuepulse import cli
 from venuepulse.queries.catalog import QUERIES
@@ -90,3 +93,12 @@ def test_help_says_what_every_query_gives(capsys):
         cli.main(["query", "--help"])
     shown = capsys.readouterr().out
     assert all(query.__doc__ and f"{name}: {query.__doc__}" in shown for name, query in QUERIES.items())
+
+
+@pytest.mark.usefixtures("closed_sessions")
+def test_listed_users_are_erased(spark, config, tmp_path):
+    frame(spark, "user_id string", [("u2",)]).write.parquet(str(tmp_path / "leaving"))
+    cli.main(["--config", config, "run", "land", "clean"])
+    cli.main(["--config", config, "erase", str(tmp_path / "leaving")])
+    users = spark.read.parquet(str(tmp_path / "new root" / "cleaned" / "user"))
+    assert_rows(users.select("user_id", F.array_join("friends", "|")), [("u1", "u3"), ("u3", None)])

@@ -1,4 +1,4 @@
-"""The command line: run stages, browse the published outputs, or run a ready-made query."""
+"""The command line: run stages, erase users, browse the published outputs, or run a ready-made query."""
 
 import argparse
 import logging
@@ -7,11 +7,13 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuepulse.jobs.erase import erase
 from venuepulse.jobs.serve import Dashboard, Source
 from venuepulse.jobs.stages import STAGES, run_stage
 from venuepulse.queries.catalog import QUERIES, query_guide
 from venuepulse.runtime.session import open_session
 from venuepulse.settings import Settings, SettingsError, read_config
+from venuepulse.sources.lake import Lake
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -34,6 +36,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         run_stage(spark, stage, settings)
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    erase(Lake(spark, Settings.of(spark).root), spark.read.parquet(options.users))
+
+
 def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
     dashboard = Dashboard.open(spark, Settings.of(spark), options.source)
     if options.category is None:
@@ -64,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("stages", nargs="+", type=str.lower, choices=list(STAGES))
     run.set_defaults(action=_run)
 
+    erasure = commands.add_parser("erase", help="remove users from the cleaned and aggregated zones")
+    erasure.add_argument("users", help="a Parquet table with the user_id of everyone to erase")
+    erasure.set_defaults(action=_erase)
+
     browse = commands.add_parser("browse", help="list the categories, the names in one, or a name's weekly series")
     browse.add_argument("category", nargs="?")
     browse.add_argument("name", nargs="?")

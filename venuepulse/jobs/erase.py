@@ -1,36 +1,83 @@
-"""Erasing users from the cleaned zone, and from all that is built on it."""
+"""Erasing users from the cleaned zone, and from all that is built on it.
+
+A folder cannot be rewritten while it is read, so its remaining rows are first copied under ``erasing/`` in the storage
+root. If a run stops while it replaces the folder, that copy is the only one, and the next run starts from it.
+"""
+
+import logging
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuepulse.functions.columns import free_name
 from venuepulse.jobs.aggregate import aggregate
 from venuepulse.operators.skew import lookup_join
+from venuepulse.runtime import filesystem
 from venuepulse.runtime.scratch import materialize, release
 from venuepulse.runtime.session import map_concurrently
 from venuepulse.sources.lake import Lake, Zone
 
+logger = logging.getLogger(__name__)
+
+_WHOLE, _SUPERSEDED = "_SUCCESS", "_SUPERSEDED"
+
 
 def erase(lake: Lake, users: DataFrame) -> None:
     """Remove each ``user_id``'s profiles, reviews, tips and places in friend lists, and rebuild the outputs.
 
-    Folders are replaced, so no older copy stays. The raw zone is not touched: after cleaning it again, as one must
-    if this stops in the middle of a write, erase again.
+    All other rows and columns stay, and so do corrupt records, which have no user. Folders are replaced, so neither
+    zone keeps an older copy. The raw zone is not touched: after cleaning it again, erase again.
+
+    After a stop, run this again with the same users. It logs what the stopped run left behind, for you to delete.
     """
-    erased = materialize(users.select("user_id").distinct())
+    erased = materialize(users.select(F.col("user_id").cast("string")).distinct())
+    map_concurrently(lake.spark, lambda dataset: _rewrite(lake, dataset, erased), ["user", "review", "tip"])
+    release(erased)
+    aggregate(lake)
 
-    def rewrite(dataset: str) -> None:
-        others = lookup_join(lake.read(Zone.CLEANED, dataset), erased, ["user_id"], "left_anti")
-        remaining = materialize(_unfriended(others, erased) if dataset == "user" else others)
-        lake.replace(Zone.CLEANED, dataset, remaining)
-        release(remaining)
 
-    map_concurrently(lake.spark, rewrite, ["user", "review", "tip"])
-    aggregate(lake)
+def _rewrite(lake: Lake, dataset: str, erased: DataFrame) -> None:
+    spark, copies = lake.spark, f"{lake.root.rstrip('/')}/erasing"
+
+    def is_current(folder: str) -> bool:
+        whole, superseded = (filesystem.exists(spark, f"{folder}/{mark}") for mark in (_WHOLE, _SUPERSEDED))
+        return whole and not superseded
+
+    cleaned = lake.path(Zone.CLEANED, dataset)
+    left_behind = [f"{copies}/{name}" for name in filesystem.list_names(spark, f"{copies}/{dataset}-*")]
+    source = next(filter(is_current, [cleaned, *reversed(left_behind)]), cleaned)
+    copy = f"{copies}/{dataset}-{time.time_ns()}"
+    others = _without_own_rows(spark.read.parquet(source), erased)
+    if dataset == "user" and "friends" in others.columns:
+        _write_unfriended(others, erased, copy)
+    else:
+        others.write.parquet(copy)
+
+    lake.replace(Zone.CLEANED, dataset, spark.read.schema(others.schema).parquet(copy))
+    for folder in left_behind:
+        filesystem.touch(spark, f"{folder}/{_SUPERSEDED}")
+        logger.warning("%s stems from a stopped run and may hold erased rows; delete it", folder)
+    filesystem.remove(spark, copy)
+
+
+def _without_own_rows(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """Schemas are inferred from the delivery, so ids may be numbers, or missing altogether."""
+    if "user_id" not in rows.columns:
+        return rows
+    owner = free_name(rows, "owner")
+    owned = rows.withColumn(owner, F.col("user_id").cast("string"))
+    return lookup_join(owned, erased.toDF(owner), [owner], "left_anti").drop(owner)
 
 
-def _unfriended(profiles: DataFrame, erased: DataFrame) -> DataFrame:
-    numbered = materialize(profiles.withColumn("_row", F.monotonically_increasing_id()))
-    mentions = numbered.select("_row", F.explode("friends").alias("user_id"))
-    gone = lookup_join(mentions, erased, ["user_id"]).groupBy("_row").agg(F.collect_set("user_id").alias("_gone"))
-    staying = F.filter("friends", lambda friend: F.col("_gone").isNull() | ~F.array_contains("_gone", friend))
-    return numbered.join(gone, "_row", "left").withColumn("friends", staying).drop("_row", "_gone")
+def _write_unfriended(profiles: DataFrame, erased: DataFrame, path: str) -> None:
+    """Only the places of erased friends are shuffled, and a list is shortened in time linear in its length."""
+    row, gone, friends = free_name(profiles, "row"), free_name(profiles, "gone"), F.col("friends")
+    numbered = materialize(profiles.withColumn(row, F.monotonically_increasing_id()))
+    mentions = numbered.select(row, F.posexplode(friends).alias("place", "user_id"))
+    of_erased = lookup_join(mentions, erased, ["user_id"], "left_semi")
+    places = materialize(of_erased.groupBy(row).agg(F.collect_list("place").alias(gone)))
+    staying = F.array_except(F.sequence(F.lit(0), F.size(friends) - 1), gone)
+    shortened = F.when(F.col(gone).isNull(), friends).otherwise(F.transform(staying, lambda place: friends[place]))
+    lookup_join(numbered, places, [row], "left").withColumn("friends", shortened).drop(row, gone).write.parquet(path)
+    release(numbered, places)
