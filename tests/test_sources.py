@@ -14,7 +14,7 @@ from venuepulse.queries.storage import listings_from_database
 from venuepulse.runtime import filesystem, scratch
 from venuepulse.runtime.session import default_conf
 from venuepulse.sources.batch_folder import BatchFolder
-from venuepulse.sources.database import Database, Split, embedded_database
+from venuepulse.sources.database import Database, Match, Split, embedded_database
 from venuepulse.sources.json_lines import CORRUPT_RECORD, read_json_lines
 from venuepulse.sources.keyed_table import KeyedTable
 from venuepulse.sources.lake import read_parts
@@ -254,3 +254,15 @@ def test_parts_are_matched_by_name_and_markers_ignored(spark, tmp_path):
 def test_conform_adds_casts_and_drops_columns(spark):
     rows = frame(spark, "extra int, stars string", [(1, "4"), (2, "four")])
     assert_rows(conform(rows, "stars double, date string"), [(4.0, None), (None, None)])
+
+
+def test_the_database_matches_picks_exactly_and_over_several_connections(spark):
+    database, names = embedded_database(spark), ["Bar", "Bar ", "bar", "", None, "long" * 10_000]
+    rows = [("Pubs", name) for name in names * 2 + ["Bar"] * 9000] + [("Pubs ", "Inn"), ("pubs", "Inn")]
+    database.replace_table("listed", frame(spark, "category string, name string", rows))
+    database.replace_table("picks", frame(spark, "pick_id long, category string", [(1, "Pubs"), (2, "Pu%"), (3, None)]))
+    match = Match("listed", "picks", equal="category")
+    assert_rows(database.distinct_matches(spark, match, "name"), [(1, name) for name in names])
+    found = database.select_matches(spark, match, ["name"])
+    assert_rows(found, [(1, name) for category, name in rows if category == "Pubs"])
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
