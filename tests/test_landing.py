@@ -3,12 +3,14 @@
 import gzip
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.comparison import assert_rows
 from tests.frames import frame
 from venuepulse.jobs.clean import clean_zone
 from venuepulse.jobs.land import UnplacedFilesError, land, read_lines, write_lines
 from venuepulse.jobs.land_tree import land_tree, landed_files
+from venuepulse.runtime import filesystem
 from venuepulse.runtime.session import default_conf
 from venuepulse.sources.lake import Lake, Zone
 
@@ -79,3 +81,15 @@ def test_a_tree_lands_once_with_every_path_and_byte(lake, tmp_path):
     for name in files:
         assert (tmp_path / "lake" / "raw" / name).read_bytes() == (tmp_path / "delivery" / name).read_bytes()
     assert_rows(landed_files(lake).select("path", "dataset"), zip(files, ["tip", "user", None], strict=False))
+
+
+def test_a_failed_copy_of_a_tree_leaves_nothing_and_can_be_retried(lake, tmp_path, monkeypatch):
+    files = {f"tip-{number}.json": "{}" for number in range(9)}
+    delivery = deliver(tmp_path, files)
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="vanished"):
+        patch.setattr(filesystem, "list_files", lambda *_, **__: [*files, "vanished.json"])
+        patch.setattr("venuepulse.jobs.land_tree.shuffle_partitions", lambda _: 1)
+        land_tree(lake, delivery)
+    assert not list((tmp_path / "lake").iterdir())
+    assert land_tree(lake, delivery)
+    assert_rows(landed_files(lake).select("path"), zip(files))

@@ -3,9 +3,8 @@
 import hashlib
 import shutil
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from posixpath import dirname
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,16 +19,16 @@ from venuepulse.sources.lake import Lake, Zone
 def land_tree(lake: Lake, delivery: str) -> bool:
     """Copy every file with its path and bytes, unless the raw zone exists, and tell whether they were copied.
 
-    The zone gets its name only when the copy is whole, so a failed one does not block a retry.
+    The zone gets its name only when the copy is whole, so a failed one does not block a retry. It is removed.
     """
     spark, zone = lake.spark, lake.zone_path(Zone.RAW)
     if filesystem.exists(spark, zone):
         return False
     staging = f"{zone}-landing-{uuid.uuid4().hex}"
-    open_source, open_target = _opener(spark, delivery), _opener(spark, staging)
+    uris = [filesystem.arrow_uri(spark, folder) for folder in (delivery, staging)]
 
     def copy(files: Iterable[Row]) -> None:
-        (source, source_root), (target, target_root) = open_source(), open_target()
+        (source, source_root), (target, target_root) = map(FileSystem.from_uri, uris)
         for (path,) in files:
             target.create_dir(dirname(f"{target_root}/{path}"))
             with (
@@ -39,7 +38,11 @@ def land_tree(lake: Lake, delivery: str) -> bool:
                 shutil.copyfileobj(original, landed)
 
     paths = zip(filesystem.list_files(spark, delivery, with_empty=True))
-    _dealt_out(spark, paths, "path string").foreachPartition(copy)
+    try:
+        _dealt_out(spark, paths, "path string").foreachPartition(copy)
+    except BaseException:
+        filesystem.remove(spark, staging)
+        raise
     filesystem.touch(spark, f"{staging}/_SUCCESS")
     filesystem.rename(spark, staging, zone)
     return True
@@ -48,12 +51,12 @@ def land_tree(lake: Lake, delivery: str) -> bool:
 def landed_files(lake: Lake) -> DataFrame:
     """The raw zone's files, but for markers and empty ones: size, SHA-256 and dataset, null if they belong to none."""
     spark, zone = lake.spark, lake.zone_path(Zone.RAW)
-    contents, open_zone = contents_of(spark, zone), _opener(spark, zone)
+    contents, uri = contents_of(spark, zone), filesystem.arrow_uri(spark, zone)
     groups = contents.datasets | {None: contents.documents + contents.unplaced}
     files = ((path.removeprefix(f"{zone}/"), dataset) for dataset, paths in groups.items() for path in paths)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = open_zone()
+        storage, root = FileSystem.from_uri(uri)
         for batch in batches:
             sizes, digests = [], []
             for path in batch["path"].to_pylist():
@@ -69,9 +72,3 @@ def landed_files(lake: Lake) -> DataFrame:
 
 def _dealt_out(spark: SparkSession, files: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(list(files), schema).repartition(shuffle_partitions(spark), "path")
-
-
-def _opener(spark: SparkSession, folder: str) -> Callable[[], tuple[FileSystem, str]]:
-    """Gives a task PyArrow's file system and path for a folder. Hadoop has no escapes, and its own name for S3."""
-    uri = quote(filesystem.qualified(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
-    return lambda: FileSystem.from_uri(uri)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(resolved).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow finds a path, for tasks to open. Hadoop has no escapes, and its own name for S3."""
+    return quote(qualified(spark, path).replace("s3a://", "s3://", 1), safe=":/@")
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match a glob pattern, in ascending order."""
     storage, resolved = _resolve(spark, pattern)
