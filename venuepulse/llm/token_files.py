@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import chain, islice
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +58,7 @@ def write_token_files(
         raise FileExistsError(folder)
     ship_library(spark)
     encode = partial(_encode, share_tokenizer(spark, tokenizer_file), end_id)
-    write = partial(_write_files, filesystem.qualified(spark, folder), encode, documents_per_file, level)
+    write = partial(_write_files, filesystem.arrow_uri(spark, folder), encode, documents_per_file, level)
     # The partition only splits large groups of repeated rows between tasks.
     order = ["no_id", "doc_id", "text_hash", "partition"]
     ordered = (
@@ -81,7 +80,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     ship_library(spark)
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
     files = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_partitions(spark), "file")
-    read = partial(_read_files, filesystem.qualified(spark, folder), wanted)
+    read = partial(_read_files, filesystem.arrow_uri(spark, folder), wanted)
     return files.mapInArrow(read, from_arrow_schema(_DOCUMENT_FIELDS))
 
 
@@ -116,7 +115,7 @@ def _write_files(
     folder: str, encode: Callable, documents_per_file: int, level: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents, and list the files. Names sort in document order, and no two attempts share one."""
-    storage, root = _storage(folder)
+    storage, root = FileSystem.from_uri(folder)
     storage.create_dir(f"{root}/frames")
     documents = encode(batches)
     for number, first in enumerate(documents):
@@ -152,7 +151,7 @@ def _read_file(folder: str, file: dict, wanted: np.ndarray | None) -> Iterator[d
         wanted = set(wanted[wanted.searchsorted(file["first_id"]) : wanted.searchsorted(file["last_id"], "right")])
         if not wanted:
             return
-    storage, root = _storage(folder)
+    storage, root = FileSystem.from_uri(folder)
     with storage.open_input_file(f"{root}/{file['file']}") as stream:
         reader = FrameReader(stream)
         note = json.loads(reader.note())
@@ -161,8 +160,3 @@ def _read_file(folder: str, file: dict, wanted: np.ndarray | None) -> Iterator[d
             if wanted is None or doc_id in wanted:
                 ids = np.frombuffer(reader.read(frame), f"<u{note['id_bytes']}")
                 yield {"doc_id": doc_id, "start": starts[frame], "ids": ids.astype("<u4").tobytes()}
-
-
-def _storage(folder: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a Hadoop URI, which has no escapes and its own name for S3."""
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
