@@ -68,3 +68,10 @@ def test_query_places_every_row(spark, request, tables):
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in texts]
     assert_rows(result.select("doc_id", "size", "text_crc32", "law", "grown_shard"), expected)
     assert_even_runs(result.collect(), 8)
+
+
+def test_long_texts_that_are_neighbours_on_the_curve_are_spread_over_tasks(spark):
+    texts = [(number, "x" * (100_000 if number < 60 else 5)) for number in range(1000)]
+    placed = assign_shards(frame(spark, "doc_id long, text string", texts), [F.length("text")], 4)
+    loads = placed.groupBy(F.input_file_name()).agg(F.sum(F.length("text"))).collect()
+    assert max(load for _, load in loads) < 0.45 * 60 * 100_000

@@ -9,13 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuepulse.functions.columns import ColumnOrName, as_column, row_hash
+from venuepulse.functions.columns import ColumnOrName, as_column, count_at_most, row_bytes, row_hash
 from venuepulse.llm.documents import packed, unpacked
 from venuepulse.llm.hilbert import hilbert_index
-from venuepulse.operators.ordered import with_offset, with_position
+from venuepulse.operators.combine import sums
+from venuepulse.operators.ordered import numbered_as_sorted, sorted_by_load, with_offset
 from venuepulse.runtime.scratch import materialize
 from venuepulse.runtime.session import map_concurrently
 
+# Every task ends a file, so smaller ones would only make more files.
+_MIN_TASK_BYTES = 2**20
+
 
 def assign_shards(rows: DataFrame, dimensions: Sequence[ColumnOrName], shards: int, *, bits: int = 8) -> DataFrame:
     """Every row with its ``curve_index``, its ``shard`` and its ``slot`` there, both counted from 0 without gaps.
@@ -33,18 +37,20 @@ def assign_shards(rows: DataFrame, dimensions: Sequence[ColumnOrName], shards: i
     values = {f"dimension_{axis}": as_column(dimension) for axis, dimension in enumerate(dimensions)}
     named = [value.alias(name) for name, value in values.items()]
     curve_index = hilbert_index([F.col(name) for name in values], bits)
-    counts = materialize(rows.groupBy(*named).count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    counts = materialize(rows.groupBy(*named).agg(F.count("*").alias("count"), F.sum(row_bytes(rows)).alias("bytes")))
+    total, total_bytes = counts.agg(*sums("count", "bytes")).first()
     cells = map_concurrently(rows.sparkSession, lambda name: _cell(counts, name, total, bits), values)
 
     # The partition only splits large groups of repeated rows between tasks.
     tiebreaks = [row_hash(rows).alias("content"), F.spark_partition_id().alias("partition")]
     on_curve = (
-        rows.select(packed(rows), *named, *tiebreaks)
+        rows.select(packed(rows), *named, *tiebreaks, row_bytes(rows).alias("bytes"))
         .withColumns(dict(zip(values, cells, strict=True)))
-        .select("row", curve_index.alias("curve_index"), "content", "partition")
+        .select("row", curve_index.alias("curve_index"), "content", "partition", "bytes")
     )
-    numbered = with_position(on_curve, ["curve_index", "content", "partition"])
+    # Where length is a dimension, the longest texts are neighbours on the curve.
+    in_order = sorted_by_load(on_curve, ["curve_index", "content", "partition"], "bytes", total_bytes, _MIN_TASK_BYTES)
+    numbered = numbered_as_sorted(in_order)
     return unpacked(numbered.withColumns(_cut(F.col("position") - 1, total, shards)), "shard", "slot", "curve_index")
 
 
@@ -66,12 +72,7 @@ def _cell(counts: DataFrame, name: str, total: int, bits: int) -> Column:
     if not steps:
         return F.lit(0)
     least = F.lit([lowest for _, lowest in steps]).cast(f"array<{counts.schema[name].dataType.simpleString()}>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(least, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    strides = [2**power for power in reversed(range(len(steps).bit_length()))]
-    return F.lit([0, *(coordinate for coordinate, _ in steps)])[F.aggregate(F.lit(strides), F.lit(0), advance)]
+    return F.lit([0, *(coordinate for coordinate, _ in steps)])[count_at_most(least, len(steps), value)]
 
 
 def _cut(position: Column, total: int, shards: int) -> dict[str, Column]:
