@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuepulse.operators.combine import stack
 from venuepulse.operators.ordered import so_far, with_position, with_rising_id
 from venuepulse.operators.skew import salted_join
 from venuepulse.runtime.scratch import materialize, release
@@ -24,34 +25,47 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         (F.col("length") - F.col("pos")).alias("length"),
         F.array("col").alias("ranks"),
     )
-    ranked = _rank_by_doubling(suffixes)
-    ordered = with_position(ranked, [F.element_at("ranks", -1), "sequence"])
-    release(ranked)
+    parts = _rank_by_doubling(suffixes)
+    ordered = with_position(stack(parts), ["ranks", "sequence"])
+    release(*parts)
     return _with_common_prefixes(ordered)
 
 
-def _rank_by_doubling(suffixes: DataFrame) -> DataFrame:
-    """Extend ``ranks`` until its last entry orders whole suffixes (Manber and Myers, 1993).
+def _rank_by_doubling(suffixes: DataFrame) -> list[DataFrame]:
+    """The suffixes in stored parts, their ``ranks`` extended until they order them (Manber and Myers, 1993).
 
     Entry k orders the first 2**k symbols, by ranking the pair of entries k - 1 of its two halves. Only distinct pairs
-    are sorted, so a very common run of symbols is one row there. Once a pass splits no group, none ever will.
+    are sorted, so a very common run of symbols is one row there. A suffix is open while its group may still split, and
+    a sequence without open suffixes takes part in no further pass. Once a pass splits no group, none ever will.
     """
-    in_sequence = Window.partitionBy("sequence").orderBy("offset")
-    rank = F.element_at("ranks", -1)
+    columns, pair, is_open = suffixes.columns, ["rank", "next_rank"], F.col("is_open")
+    sequence = Window.partitionBy("sequence").orderBy("offset")
+    goes_on = F.bool_or(is_open).over(sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    extended = F.when(is_open, F.array_append("ranks", F.col("name"))).otherwise(F.col("ranks"))
+    suffixes = suffixes.withColumns({"rank": F.col("ranks")[0], "is_open": F.lit(True)})
+    parts: list[DataFrame] = []
     stored: list[DataFrame] = []
-    groups = None
+    open_groups = None
     for level in count():
-        second_half = F.coalesce(F.lead(rank, 2**level).over(in_sequence), F.lit(-1))
-        halves = materialize(suffixes.withColumns({"first_half": rank, "second_half": second_half}))
+        next_rank = F.lead("rank", 2**level, -1).over(sequence).alias("next_rank")
+        halves = materialize(suffixes.select(*columns, "is_open", "rank", next_rank, goes_on.alias("goes_on")))
         release(*stored)
-        pair = ["first_half", "second_half"]
-        names = with_rising_id(halves.select(pair).distinct(), pair, "name")
+        if level:
+            parts.append(materialize(halves.where("NOT goes_on").select(columns)))
+        remaining = halves.where("goes_on")
+        may_split = (F.count_if(is_open) > 1) & (F.max("length") > 2 ** (level + 1))
+        groups = remaining.groupBy(pair).agg(F.bool_or(is_open).alias("was_open"), may_split.alias("may_split"))
+        names = with_rising_id(groups, pair, "name")
         stored = [halves, names]
-        if groups == (groups := names.count()):
-            release(names)
-            return halves
-        named = salted_join(halves, names, pair)
-        suffixes = named.select(*_SUFFIX, "length", F.array_append("ranks", F.col("name")).alias("ranks"))
+        suffixes = salted_join(remaining, names, pair).withColumns(
+            {"ranks": extended, "rank": F.col("name"), "is_open": F.col("may_split")}
+        )
+        pieces, still_open = names.agg(F.count_if("was_open"), F.count_if("may_split")).first()
+        if not still_open or pieces == open_groups:
+            parts.append(materialize(suffixes.select(columns)))
+            release(*stored)
+            return parts
+        open_groups = still_open
 
 
 def _with_common_prefixes(ordered: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def _with_common_prefixes(ordered: DataFrame) -> DataFrame:
     """
     in_sequence = Window.partitionBy("sequence").orderBy("offset")
     before = ordered.select((F.col("position") + 1).alias("position"), F.struct(*_SUFFIX, "ranks").alias("before"))
-    agreeing = F.array_remove(F.zip_with("ranks", "before.ranks", lambda own, other: own == other), False)
+    agreeing = F.filter("ranks", lambda rank, level: rank == F.get("before.ranks", level))
     unequal_bound = F.pow(2, F.coalesce(F.array_size(agreeing), F.lit(0))).cast("long")
     bound = F.when(F.col("ranks") == F.col("before.ranks"), 2 * F.col("length")).otherwise(unequal_bound)
     diagonal = F.struct("before.sequence", F.col("before.offset") - F.col("offset"))
