@@ -42,11 +42,9 @@ def row_hash(table: DataFrame) -> Column:
 
 def row_bytes(table: DataFrame) -> Column:
     """About how many bytes a whole row takes in a sort or a hash table. Nested values count by their text."""
-    sizes = (
-        F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(column_named(field.name).cast("string"))
-        for field in table.schema
-    )
-    return sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    others = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    text = F.concat_ws("", F.lit(""), *(column_named(name).cast("string") for name in others))
+    return F.octet_length(text).cast("long") + (_ROW_OVERHEAD_BYTES + 8 * (len(table.columns) - len(others)))
 
 
 def count_at_most(ascending: Column, length: int, value: Column) -> Column:
