@@ -65,11 +65,19 @@ def test_random_texts_of_few_distinct_lines(spark, min_lines, min_chars):
 
 def test_query_matches_brute_force(spark, small_tables):
     doc_ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in given_rows(small_tables)), strict=True)
-    expected = [(doc_id, *row) for doc_id, row in zip(doc_ids, plainly_deduplicated(texts, 2, 200), strict=True)]
+    expected = [(doc_id, *row) for doc_id, row in zip(doc_ids, plainly_deduplicated(texts, 1, 200), strict=True)]
     assert any(removed for _, _, removed in expected)
     assert_rows(queries.texts_without_repeats(spark, small_tables), expected)
 
 
+def test_query_keeps_only_the_first_copy_of_a_lone_short_line(spark, tmp_path):
+    # The boilerplate line is made up for the test.
+    texts = [f"top {number}\nShare this page\nend {number}" for number in range(60)]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, texts[0], 0), *((number, f"top {number}\nend {number}", 1) for number in range(1, 60))]
+    assert_rows(queries.texts_without_repeats(spark, str(tmp_path)), expected)
+
+
 def test_odd_rows_worked_by_hand(spark):
     long_line, many_lines = "long " * 100_000, "\n".join(f"line {number}" for number in range(20_000))
     cases = [

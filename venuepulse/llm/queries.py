@@ -66,8 +66,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that came earlier, and how many lines it lost."""
-    return drop_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
+    """Each document's text without the lines that came earlier, lone short ones too, and how many lines it lost."""
+    return drop_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"), min_lines=1)
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
