@@ -70,6 +70,17 @@ def test_query_places_every_row(spark, request, tables):
     assert_even_runs(result.collect(), 8)
 
 
+def test_query_measures_the_texts_as_they_come_out_of_the_shards(spark, small_tables, monkeypatch):
+    # The damage to the texts is made up for the test.
+    def with_longer_texts(*arguments):
+        return assign_shards(*arguments).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", with_longer_texts)
+    texts = [(row["doc_id"], f"{row['text']}!".encode()) for row in given_rows(small_tables)]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts]
+    assert_rows(queries.shard_assignments(spark, small_tables).select("doc_id", "size", "text_crc32"), expected)
+
+
 def test_long_texts_that_are_neighbours_on_the_curve_are_spread_over_tasks(spark):
     texts = [(number, "x" * (100_000 if number < 60 else 5)) for number in range(1000)]
     placed = assign_shards(frame(spark, "doc_id long, text string", texts), [F.length("text")], 4)

@@ -72,10 +72,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are equal in rows, so none is defined for a grown number of them."""
-    checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
-    summaries = read_table(spark, data_dir).select("doc_id", stored_size().alias("size"), checksum, *SHARD_DIMENSIONS)
     return (
-        assign_shards(summaries, SHARD_DIMENSIONS, SHARDS)
+        assign_shards(read_table(spark, data_dir), SHARD_DIMENSIONS, SHARDS)
+        .withColumns({"size": stored_size(), "text_crc32": F.crc32(text_or_empty().cast("binary"))})
         .withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
         .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "curve_index")
     )
