@@ -45,6 +45,22 @@ def test_a_short_article_is_told_from_unnamed_boxes_around_it():
     assert main_text(page) == f"Title {prose(1)}"
 
 
+def test_an_article_of_only_a_title_does_not_hide_the_story():
+    page = f"<div><article><h1>Title</h1></article>{PARAGRAPHS}</div>"
+    assert main_text(page) == " ".join(["Title", *STORY])
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_dense_branch_beside_a_longer_landmark_passes_the_threshold(tag):
+    page = f"<{tag}>{PARAGRAPHS}</{tag}><div><div>Buy</div><div>now</div></div><div><p>{prose(4)}<p>{prose(5)}</div>"
+    assert main_text(page) == " ".join([*STORY, prose(4), prose(5)])
+
+
+def test_paragraphs_beside_a_longer_article_stay_and_a_thin_box_goes():
+    page = f"<div><article><h1>Title</h1><p>{prose(4, 300)}</article>{PARAGRAPHS}<div>Buy now</div></div>"
+    assert main_text(page) == " ".join(["Title", prose(4, 300), *STORY])
+
+
 @pytest.mark.parametrize(
     "frame",
     [

@@ -21,6 +21,8 @@ _BRANCH_SHARE = 0.3
 _LANDMARKS = ("article", "main")
 # A title or a lead paragraph often stands beside the box with the rest of the text.
 _LEAD_TAGS = ("h1", "p")
+# Boxes that may hold anything. Beside an article, only their density tells whether they belong to the story.
+_BOX_TAGS = ("div", "section", "td")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -100,31 +102,42 @@ def _content(body: Node) -> list[Node]:
     The subtree whose children's densities have the greatest sum is content for sure. The least density on the path
     from the body to it is the threshold: each other branch that reaches it adds its own subtree of greatest sum, if
     that is of some weight or the branch is a box of the same kind as one on the path. An ``article`` element around
-    or within the subtree marks its edges more exactly than density can.
+    the subtree is content as a whole, and hides nothing that passes the threshold beside it.
     """
     densest: dict[Node, Node] = {}
     for node in reversed(list(body.subtree())):
         densest[node] = max([node, *map(densest.get, node.children)], key=attrgetter("density_sum"))
     best = densest[body]
     path = list(best.path())
-    root = next((node for node in path if node.tag in _LANDMARKS), body)
-    if root.tag == "article":
-        return [root]
-    landmarks = list(_outermost(best, lambda node: node is not best and node.tag in _LANDMARKS))
-    has_title = any(node.tag == "h1" for landmark in landmarks for node in landmark.subtree())
-    if has_title or 2 * sum(landmark.chars for landmark in landmarks) > best.chars:
-        return landmarks
-
     threshold, kinds = min(node.density for node in path), {(node.parent, node.tag, node.classes) for node in path}
     chosen = {best, *(node for node in best.parent.children if node.tag in _LEAD_TAGS)} if len(path) > 2 else {best}
-    pending = [root]
+
+    def is_weighty(node: Node) -> bool:
+        return densest[node].density_sum >= _BRANCH_SHARE * best.density_sum
+
+    def is_story(node: Node) -> bool:
+        return node.tag not in _BOX_TAGS or node.density >= threshold or is_weighty(node)
+
+    pending = [body]
     while pending:
         node = pending.pop()
-        is_weighty = densest[node].density_sum >= _BRANCH_SHARE * best.density_sum
-        if node.density >= threshold and (is_weighty or (node.parent, node.tag, node.classes) in kinds):
+        if node.density >= threshold and (is_weighty(node) or (node.parent, node.tag, node.classes) in kinds):
             chosen.add(densest[node])
             pending += () if node in chosen else node.children
-    return list(_outermost(body, chosen.__contains__))
+    chosen.add(next((node for node in path if node.tag == "article"), best))
+    return [piece for part in _outermost(body, chosen.__contains__) for piece in _trimmed(part, is_story)]
+
+
+def _trimmed(part: Node, is_story: Callable[[Node], bool]) -> list[Node]:
+    """A subtree whole, or if landmarks within it hold most of its text, these and the story beside them."""
+    landmarks = list(_outermost(part, lambda node: node is not part and node.tag in _LANDMARKS))
+    if part.tag == "article" or 2 * sum(landmark.chars for landmark in landmarks) <= part.chars:
+        return [part]
+    around = {part}
+    for node in landmarks:
+        while (node := node.parent) not in around:
+            around.add(node)
+    return list(filter(is_story, _outermost(part, lambda node: node not in around)))
 
 
 def _outermost(root: Node, wanted: Callable[[Node], bool]) -> Iterator[Node]:
