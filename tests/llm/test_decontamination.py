@@ -55,6 +55,24 @@ def test_copies_and_consistent_rewrites_are_found_and_lookalikes_are_not(spark,
     assert_rows(leaks.select("doc_id", "item_id", "reparameterised"), expected)
 
 
+def test_other_figures_count_where_the_words_of_the_item_lead_into_them(spark):
+    # The questions are made up for the test.
+    median, wordy = "Find the median of", "Find the value that lies in the very middle of this sorted list of"
+    figures, others = "3, 7, 8, 12, 14, 19, 21, 25, 30", "2, 5, 9, 11, 16, 18, 23, 27, 33"
+    items = [(1, f"{median} {figures}, 41"), (2, f"Find the mode of {figures}, 30"), (3, f"{wordy} {figures}, 30")]
+    texts = [
+        f"{median} {others}, 47",
+        f"{others}, 47",
+        f"{median} 2, 5, 9, 11, 16 in this table: {others}, 47",
+        f"Find the mode of {others}, 33",
+        f"Find the mode of {others}, 47",
+        f"{wordy} {others}, 47",
+    ]
+    leaks = find_leaks(numbered(spark, texts), benchmark(spark, items))
+    expected = [(0, 1, 14, True), (3, 2, 14, True), (5, 3, 19, True)]
+    assert_rows(leaks.select("doc_id", "item_id", "matched_tokens", "reparameterised"), expected)
+
+
 def test_the_longest_leak_is_named_and_ties_go_to_the_least_id(spark):
     docs = numbered(spark, [f"{SHORT} {ITEM} {ITEM}", None])
     flagged = flag_contaminated(docs, benchmark(spark, [(9, ITEM), *ITEMS]))

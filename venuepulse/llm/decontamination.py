@@ -3,7 +3,8 @@
 Items and documents become templates, whose windows are joined by hash. Windows that lie at the same distance from
 each other in item and document form an alignment. Windows with the item's own values always count. The others count
 only if the alignment fills its slots consistently: what is one value in the item is one value in the document, and
-different names stay different.
+different names stay different. Any table of figures fits a window of little but placeholders, so with other values
+such a window counts only in an alignment that also has a worded one, of which over a quarter is the item's own words.
 """
 
 from collections.abc import Sequence
@@ -157,23 +158,39 @@ def _alignments(matches: DataFrame) -> DataFrame:
     def all_different(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    slots, width = F.col("slots"), F.size("kinds")
-    changed = F.exists(slots, lambda slot: slot["expected"] != slot["found"])
-    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    consistent = all_different(slots["expected"]) & all_different(names["found"])
+    def changes(slots: Column) -> Column:
+        return F.exists(slots, lambda slot: slot["expected"] != slot["found"])
+
+    def consistent(slots: Column) -> Column:
+        names = F.filter(slots, lambda slot: slot["kind"] == NAME)
+        return all_different(slots["expected"]) & all_different(names["found"])
+
+    def reading(covered: str, changed: Column) -> Column:
+        return F.struct(F.col(covered).alias("covered"), changed.alias("changed"))
+
+    slots, firm_slots, width = F.col("slots"), F.col("firm_slots"), F.size("kinds")
+    worded = 4 * F.size(slots) < 3 * width
+    # These windows need no others, so a clash among the figures beside them doesn't undo their match.
+    firm = worded | ~changes(slots)
     covered = F.sequence("item_start", F.col("item_start") + width - 1)
+    widest = (
+        F.when(F.col("anchored") & consistent(slots), reading("covered", changes(slots)))
+        .when(consistent(firm_slots), reading("firm_covered", changes(firm_slots)))
+        .otherwise(reading("verbatim", F.lit(False)))
+    )
     return (
         matches.withColumn("slots", F.filter(F.transform("kinds", filling), lambda slot: is_slot(slot["kind"])))
-        # Any table of figures fits a window of little but placeholders, so that counts only with the item's values.
-        .where((4 * F.size(slots) < 3 * width) | ~changed)
         .groupBy("document", "item", (F.col("start") - F.col("item_start")).alias("shift"))
         .agg(
+            F.bool_or(worded).alias("anchored"),
             merged("slots").alias("slots"),
             merged(covered).alias("covered"),
-            merged(F.when(~changed, covered)).alias("verbatim"),
+            merged(F.when(firm, slots)).alias("firm_slots"),
+            merged(F.when(firm, covered)).alias("firm_covered"),
+            merged(F.when(~changes(slots), covered)).alias("verbatim"),
         )
-        .withColumn("covered", F.when(consistent, F.col("covered")).otherwise(F.col("verbatim")))
-        .withColumn("changed", consistent & changed)
+        .withColumn("reading", widest)
+        .select("document", "item", "reading.*")
     )
 
 
