@@ -1,12 +1,15 @@
 """The models: their accuracy on held-out data, and that this data doesn't leak into them."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -21,9 +24,11 @@ from venuepulse.models.recommendations import business_segments, recommend_busin
 from venuepulse.models.review_bursts import suspicious_review_bursts
 from venuepulse.models.topics import review_topics
 from venuepulse.models.visit_patterns import visit_pattern_clusters
+from venuepulse.operators.skew import MIN_HOT_ROWS_SETTING
 from venuepulse.queries import predictions
 from venuepulse.queries.crosscheck import with_shared_views
 from venuepulse.queries.predictions import FORECAST_START, TRAINING_CUTOFF
+from venuepulse.runtime.session import default_conf
 from venuepulse.sources.schemas import TABLE_SCHEMAS
 from venuepulse.sources.tables import Tables
 
@@ -255,6 +260,47 @@ def test_a_few_reviews_give_topics_and_a_wordless_year_stays(spark):
     assert_rows(shown, [(2019, 1.0, None), (2020, None, -4.0), (2021, 1.0, 1.0)])
 
 
+def tables_given_to(monkeypatch, owner, method):
+    given, original = [], getattr(owner, method)
+
+    def record(self, table):
+        given.append(table)
+        return original(self, table)
+
+    monkeypatch.setattr(owner, method, record)
+    return given
+
+
+def test_topics_are_fitted_on_all_reviews_in_tasks_of_bounded_size(spark, monkeypatch):
+    texts = {"cafe": "espresso latte crème barista", "garage": "engine brakes tyres clutch"}
+    rows = [(business, "2019-03-01", 4.0, texts[business]) for business in ["cafe"] * 450 + ["garage"] * 150]
+    table = frame(spark, "business_id string, date string, stars double, text string", rows).coalesce(1)
+    fitted = tables_given_to(monkeypatch, KMeans, "fit")
+    with default_conf(spark, {"spark.venuepulse.topics.wordsPerTask": "300"}):
+        found = review_topics(table, topics=2)
+
+    loads = fitted[0].groupBy(F.spark_partition_id()).agg(F.sum(F.size("words")).alias("load"))
+    assert [row.load for row in loads.collect()] == [300] * 8
+    shown = found.where("topic_share = 1").select("business_id", "topic_terms")
+    assert_rows(shown, [(business, " ".join(sorted(text.split()))) for business, text in texts.items()])
+
+
+@pytest.mark.parametrize(("min_hot_rows", "word_shuffles"), [(1_000, 0), (10, 1)])
+def test_only_a_hot_business_is_shuffled_word_by_word(spark, monkeypatch, min_hot_rows, word_shuffles):
+    said = [("chain", "The latte")] * 50 + [("cafe", "the latte"), ("cafe", "the crème"), ("garage", "the clutch")]
+    rows = [(business, "2019-03-01", 4.0, text) for business, text in said]
+    table = frame(spark, "business_id string, date string, stars double, text string", rows).repartition(3)
+    hashed = tables_given_to(monkeypatch, HashingTF, "transform")
+    with default_conf(spark, {MIN_HOT_ROWS_SETTING: str(min_hot_rows)}):
+        review_topics(table, topics=2)
+
+    uses = next(given for given in hashed if "count" in given.columns)
+    plan = uses._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(business_id#\d+, word#", plan)) == word_shuffles
+    assert re.search(r"Exchange hashpartitioning\(business_id#\d+, \d+\)", plan)
+    assert_rows(uses.select("word", "count"), [("the", 3), ("latte", 2), ("crème", 1), ("clutch", 1)])
+
+
 def test_every_reviewed_year_has_its_topics(spark, medium_tables):
     years = "SELECT business_id, year(day), count(*) FROM dated_events WHERE kind = 'review' GROUP BY ALL"
     found = predictions.review_topics(spark, medium_tables).select("business_id", "year", "review_count")
