@@ -37,6 +37,7 @@ JOBS = {
     ReviewTipPairs: (live.stream_review_tip_pairs, ["reviews", "tips"]),
 }
 CRASH = "crash planned by the test"
+CHECKINS = "business_id string, date string"
 
 
 @pytest.fixture
@@ -116,3 +117,28 @@ def test_a_job_with_an_interval_publishes_as_deliveries_arrive(spark, tmp_path):
         assert_rows(job.read().select("checkin_total"), [(4,)])
     finally:
         query.stop()
+
+
+def test_only_a_job_with_an_interval_leaves_changes_to_replay_and_either_kind_resumes_the_other(spark, tmp_path):
+    def state_files(version: int) -> set[str]:
+        return {file.name for file in tmp_path.glob(f"job/_checkpoints/main/state/0/*/{version}.*")}
+
+    # The unreadable items are made up for the test.
+    delivery = frame(spark, CHECKINS, [("b", "2021-01-04, 2021-01-04,,soon"), (None, "2021-01-05"), ("c", None)])
+    inbox, folder = filled_inbox(delivery, tmp_path), str(tmp_path / "job")
+    catching_up, running = WeeklyCheckins(spark, folder), WeeklyCheckins(spark, folder, "100 milliseconds")
+    catching_up.run(inbox.stream())
+    assert "1.zip" in state_files(1)
+    assert "1.changelog" not in state_files(1)
+
+    inbox.deliver(delivery)
+    [query] = running.start(inbox.stream())
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert "2.changelog" in state_files(2)
+
+    inbox.deliver(delivery)
+    catching_up.run(inbox.stream())
+    assert_rows(catching_up.read(), [("b", 202101, 6), ("b", None, 0), (None, 202101, 3)])

stream_weekly_checkins: resume from a state snapshot

Symptom: A run that resumed to take in a small delivery cost over half the CPU of the large first one in its state stage.
Evidence: On 0.02 GB that stage took 9 JVM CPU s for 193,163 rows, against 17 s for 1,032,909. A job that ends once it has caught up left only RocksDB change logs, so the next run put every stored count into the store again.
Fix: Jobs without an interval commit snapshots, without reserving disk for them; jobs with an interval keep the change log. Either kind resumes the other's checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2201 -> 565 s, shuffle 0.79 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.18 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3640 -> 1718 s, shuffle 4.48 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 6.97 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2348 -> 595 s, shuffle 0.79 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.18 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,10 +14,14 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The row count in progress reports costs an extra lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each store reserves disk for a full write buffer when it takes a snapshot, however few rows it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# Logging a batch's changes keeps commits short, and leaves snapshots to a background thread. A job that ends once it
+# has caught up seldom gets one that way, and its next run would put every logged row into the store again.
+_CHANGE_LOG = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 class StreamingJob(ABC):
@@ -31,6 +35,7 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._state_store = _STATE_STORE | _CHANGE_LOG if interval else _STATE_STORE
 
     @abstractmethod
     def start(self, *streams: DataFrame) -> list[StreamingQuery]:
@@ -56,7 +61,7 @@ class StreamingJob(ABC):
 
     def _launch(self, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
         checkpointed = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
-        with default_conf(self.spark, _STATE_STORE):
+        with default_conf(self.spark, self._state_store):
             return checkpointed.trigger(**self._trigger).start()
 
     def _for_each_batch(
