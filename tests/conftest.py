@@ -71,3 +71,16 @@ def checked_writes():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", check_and_write)
         yield
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """Holds the physical plan of every table that is stored during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

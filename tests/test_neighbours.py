@@ -1,11 +1,13 @@
 """The searches that avoid comparing all pairs, against SQL that does compare them."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.frames import frame
 from tests.odd_tables import write_tables
 from venuepulse.plans import similarity
 from venuepulse.plans.similarity import similar_businesses
@@ -15,6 +17,8 @@ from venuepulse.sources.tables import Tables
 
 pytestmark = pytest.mark.usefixtures("eager_splitting")
 
+VISITS = "user_id string, business_id string"
+
 
 @pytest.mark.parametrize("prolific_from", [1, 20, 70, 1000])
 def test_similarity_is_exact_whoever_counts_as_prolific(spark, tmp_path, prolific_from):
@@ -50,6 +54,32 @@ def test_few_pairs_are_compared_even_if_all_users_are_prolific(spark, tmp_path,
     assert compared[0].count() < 0.1 * sum(count**2 for count in Counter(row["user_id"] for row in reviews).values())
 
 
+def test_pairs_are_shuffled_once_and_as_numbers(spark, tmp_path, stored_plans):
+    reviews = frame(spark, VISITS, [(user, business) for user in "uv" for business in "abc"])
+    similar_businesses(reviews).write.parquet(str(tmp_path / "similar"))
+    by_pair = r"Exchange hashpartitioning\(business_id#\d+(L?), other_id#\d+(L?),"
+    # Plans mark a column of long numbers with an L.
+    assert re.findall(by_pair, "".join(stored_plans)) == [("L", "L")]
+
+
+@pytest.mark.parametrize("prolific_from", [1, 5, 500])
+def test_ties_go_by_code_point_and_null_or_repeated_ids_add_nothing(spark, prolific_from):
+    ids = ["", "B", "￮", "😀"]
+    shared = [(user, business) for user in ("", "u") for business in reversed(ids)]
+    odd = [(None, "B"), (None, "😀"), ("", None), ("u", None), ("u", "lone"), ("u", "lone"), (None, "lone")]
+    expected = [
+        (business, rank, other, 2, 1.0)
+        for business in ids
+        for rank, other in enumerate([other for other in ids if other != business][:2], 1)
+    ]
+    assert_rows(similar_businesses(frame(spark, VISITS, shared * 2 + odd), 2, prolific_from), expected)
+
+
+@pytest.mark.parametrize("visits", [[], [(None, None)], [("u", "a"), ("u", "b")]])
+def test_nothing_is_similar_without_two_shared_users(spark, visits):
+    assert_rows(similar_businesses(frame(spark, VISITS, visits)), [])
+
+
 def test_competitors_in_a_dense_town_with_a_shared_default_location(spark, tmp_path):
     chance = random.Random(4)
     places = [(48.0 + chance.uniform(0, 0.03), 11.0 + chance.uniform(0, 0.05)) for _ in range(150)]

@@ -4,6 +4,9 @@ Overlaps are counted through shared users, which costs the square of a user's nu
 for whom that would be ruinous, never enter that join, however many they are. Each business instead carries the set of
 its prolific users, its *regulars*. Pairs that share nothing else are searched with prefix and size filters (Xiao et
 al., 2009), bounded by the similarity that a business's list has already reached.
+
+There are far more pairs than reviews, so businesses go by numbers until their lists are complete. The numbers follow
+the order of the ids, and so break ties in the same way.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +14,8 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions.columns import all_present, evaluated_once
 from venuepulse.operators.combine import stack
-from venuepulse.operators.ordered import top_per_group, with_rising_id
-from venuepulse.operators.skew import lookup_join, tiled_join
+from venuepulse.operators.ordered import top_per_group, with_position, with_rising_id
+from venuepulse.operators.skew import lookup_join, salted_join, tiled_join
 from venuepulse.runtime.scratch import materialize
 
 _MIN_SHARED_USERS = 2
@@ -34,17 +37,37 @@ def similar_businesses(reviews: DataFrame, count: int = 5, prolific_from: int =
     prolific = with_rising_id(busiest, ["count", "user_id"], "regular").drop("count")
     marked = lookup_join(visits, prolific, ["user_id"], "left")
     regulars = F.sort_array(F.collect_list("regular")).alias("regulars")
-    audiences = materialize(marked.groupBy("business_id").agg(F.count("*").alias("size"), regulars))
+    sized = marked.groupBy("business_id").agg(F.count("*").alias("size"), regulars)
+    audiences = with_position(sized.where(F.col("size") >= _MIN_SHARED_USERS), ["business_id"], "number")
+    numbers = audiences.select("business_id", "number")
+    ordinary = marked.where(F.col("regular").isNull()).drop("regular")
+    numbered = materialize(salted_join(ordinary, numbers, ["business_id"]).select("user_id", "number"))
+
+    lists = materialize(_lists(_by_number(numbered), _by_number(audiences), count))
+    return _with_ids(lists, numbers).select("business_id", "rank", "other_id", *_FIGURES)
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    return rows.drop("business_id").withColumnRenamed("number", "business_id")
+
+
+def _with_ids(lists: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Put the ids back. A business's own list is short, but it may stand in the lists of all others."""
+    pairs = lists.withColumnsRenamed({"business_id": "number", "other_id": "other_number"})
+    return salted_join(pairs, numbers.toDF("other_id", "other_number"), ["other_number"]).join(numbers, "number")
 
-    best = _best(_sharing_ordinary_users(marked.where(F.col("regular").isNull()).drop("regular"), audiences), count)
+
+def _lists(ordinary_visits: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
+    """The ranked pairs of each business, whichever kind of users they share."""
+    best = _best(_sharing_ordinary_users(ordinary_visits, audiences), count)
     eligible = audiences.where(F.size("regulars") >= _MIN_SHARED_USERS)
     if not eligible.isEmpty():
         # With equal regulars the smaller audience is the more similar, so only the smallest can enter any list.
         smallest = top_per_group(eligible, ["regulars"], ["size", "business_id"], count + 1).drop("rank")
         entries = with_rising_id(_by_regular(smallest), ["regular", "size", "regulars", "business_id"], "entry")
-        best = materialize(_best(stack([best, _neighbouring_pairs(entries, count)]), count))
-        best = _best(stack([best, _sharing_regulars(eligible, entries.drop("entry"), best, count)]), count)
-    return best.select("business_id", "rank", "other_id", *_FIGURES)
+        best = materialize(_best(_merged(best, _neighbouring_pairs(entries, count)), count))
+        best = _best(_merged(best, _sharing_regulars(eligible, entries.drop("entry"), best, count)), count)
+    return best
 
 
 def _sharing_ordinary_users(visits: DataFrame, audiences: DataFrame) -> DataFrame:
@@ -106,14 +129,19 @@ def _scored(pairs: DataFrame, ordinary_users: Column | int = 0) -> DataFrame:
     )
 
 
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    """Each business's list. A pair that was also scored by its regulars alone counts with its whole overlap."""
-    whole = (
-        pairs.where(F.col("business_id") != F.col("other_id"))
+def _merged(known: DataFrame, found: DataFrame) -> DataFrame:
+    """Each pair of two businesses once. One that was also scored by its regulars alone keeps its whole overlap."""
+    return (
+        stack([known, found])
+        .where(F.col("business_id") != F.col("other_id"))
         .groupBy(_PAIR)
         .agg(*(F.max(figure).alias(figure) for figure in _FIGURES))
     )
-    return top_per_group(whole, ["business_id"], [F.desc("similarity"), "other_id"], count)
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    """Each business's list, from pairs without repeats."""
+    return top_per_group(pairs, ["business_id"], [F.desc("similarity"), "other_id"], count)
 
 
 def _jaccard(shared_users: Column) -> Column:
