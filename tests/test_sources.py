@@ -1,6 +1,7 @@
 """Reading and writing: JSON lines, stored tables, scratch space and the database."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -16,7 +17,7 @@ from venuepulse.runtime.session import default_conf
 from venuepulse.sources.batch_folder import BatchFolder
 from venuepulse.sources.database import Database, Match, Split, embedded_database
 from venuepulse.sources.json_lines import CORRUPT_RECORD, read_json_lines
-from venuepulse.sources.keyed_table import KeyedTable
+from venuepulse.sources.keyed_table import SHUFFLE_HASH, KeyedTable
 from venuepulse.sources.lake import read_parts
 from venuepulse.sources.schemas import conform
 
@@ -115,6 +116,16 @@ class TestKeyedTable:
         table.read(matching=one, as_of="all").explain("formatted")
         assert re.search(r"PartitionFilters: \[.*bucket", capsys.readouterr().out)
 
+    @pytest.mark.parametrize(("first", "later"), [(SHUFFLE_HASH, "xxhash64"), (None, SHUFFLE_HASH)])
+    def test_a_table_keeps_its_first_hash_even_if_it_names_none(self, spark, table, monkeypatch, first, later):
+        rows = [(f"key{number}", number) for number in range(4)]
+        (replace(table, bucket_hash=first) if first else table).upsert(frame(spark, PAIRS, rows), "all")
+        if not first:
+            unnamed = {name: value for name, value in table._description(1).items() if name != "hash"}
+            monkeypatch.setattr(KeyedTable, "_description", Mock(return_value=unnamed))
+        for row in rows:
+            assert_rows(replace(table, bucket_hash=later).read(matching=frame(spark, PAIRS, [row])), [row])
+
     def test_a_known_delivery_is_skipped(self, spark, table):
         for value, label in [(1, "first"), (2, "second"), (3, "first")]:
             table.upsert(frame(spark, PAIRS, [("a", value)]), label)

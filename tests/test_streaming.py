@@ -142,3 +142,12 @@ def test_only_a_job_with_an_interval_leaves_changes_to_replay_and_either_kind_re
     inbox.deliver(delivery)
     catching_up.run(inbox.stream())
     assert_rows(catching_up.read(), [("b", 202101, 6), ("b", None, 0), (None, 202101, 3)])
+
+
+def test_a_batch_of_weekly_counts_writes_one_file_per_bucket(spark, tmp_path):
+    businesses = [None, *(f"business{number}" for number in range(40))]
+    inbox = filled_inbox(frame(spark, CHECKINS, [(business, "2021-01-04,") for business in businesses]), tmp_path)
+    job = WeeklyCheckins(spark, str(tmp_path / "job"))
+    job.run(inbox.stream())
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("job/counts/rows/*/bucket=*")} == {1}
+    assert_rows(job.read(), [(business, *week) for business in businesses for week in [(202101, 1), (None, 0)]])

stream_weekly_checkins: write one file per bucket

Symptom: Every state task wrote a small file into every bucket, so a batch's files grew with the square of the shuffle partitions.
Evidence: The write ran in the state stage, as Spark does not rebalance a stateful batch. With 12 partitions on 0.02 GB, the scan of each stored part took 36 tasks; with 211 partitions a small input was stopped after 78 s.
Fix: A table that mirrors a streaming aggregation is bucketed by the hash of Spark's shuffles, so a task holds one bucket without a further shuffle. The hash is stored with the table, and existing tables keep theirs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2201 -> 565 s, shuffle 0.79 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.18 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3640 -> 1718 s, shuffle 4.48 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 6.97 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2348 -> 595 s, shuffle 0.79 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.18 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -19,6 +19,11 @@ from venuepulse.sources.schemas import as_struct, empty_table
 # For each bucket, the numbers of the parts that hold its current rows, oldest first.
 Layout = list[list[int]]
 
+# The hash by which Spark's shuffles deal out rows.
+SHUFFLE_HASH = "murmur3"
+_DEFAULT_HASH = "xxhash64"
+_HASHES = {SHUFFLE_HASH: F.hash, _DEFAULT_HASH: F.xxhash64}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -30,7 +35,7 @@ class KeyedTable:
 
     An upsert counts once its file in ``versions`` lists each bucket's parts, so a failed one leaves no trace. Its
     label names the delivery: a known one is skipped, which makes retries harmless. The number of ``buckets``, by
-    default the session's shuffle partitions, is fixed by the first upsert.
+    default the session's shuffle partitions, and the ``bucket_hash`` are fixed by the first upsert.
     """
 
     spark: SparkSession
@@ -40,6 +45,7 @@ class KeyedTable:
     lookup: Sequence[str] = ()
     buckets: int | None = None
     max_parts: int = 16
+    bucket_hash: str = _DEFAULT_HASH
 
     def has(self, label: str) -> bool:
         """Whether the delivery has been applied."""
@@ -80,7 +86,8 @@ class KeyedTable:
             for bucket in self._write(self._newest(layout, crowded), merged, len(layout)):
                 layout[bucket] = [merged]
         filesystem.touch(self.spark, f"{self.path}/labels/{label}/{version}")
-        filesystem.publish_text(self.spark, self._version_file(version), json.dumps({"label": label, "parts": layout}))
+        description = {"label": label, "parts": layout, "hash": self._hash_in_use()}
+        filesystem.publish_text(self.spark, self._version_file(version), json.dumps(description))
 
     def _write(self, rows: DataFrame, part: int, buckets: int) -> list[int]:
         """Write a part, in place of any failed attempt at it, and tell which buckets got rows."""
@@ -115,7 +122,13 @@ class KeyedTable:
 
     def _bucket(self, buckets: int) -> Column:
         fields = as_struct(self.schema)
-        return F.pmod(F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in self.lookup or self.keys)), buckets)
+        columns = (F.col(key).cast(fields[key].dataType) for key in self.lookup or self.keys)
+        return F.pmod(_HASHES[self._hash_in_use()](*columns), buckets)
+
+    def _hash_in_use(self) -> str:
+        if filesystem.exists(self.spark, self._version_file(1)):
+            return self._description(1).get("hash", _DEFAULT_HASH)
+        return self.bucket_hash
 
     def _latest_version(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last, however many there are. 0 if none."""

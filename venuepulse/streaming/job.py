@@ -2,12 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from venuepulse.runtime.session import default_conf
-from venuepulse.sources.keyed_table import KeyedTable
+from venuepulse.sources.keyed_table import SHUFFLE_HASH, KeyedTable
 
 # State is never evicted, so it belongs on the executors' disks and not on their heaps.
 _STATE_STORE = {
@@ -72,7 +73,12 @@ class StreamingJob(ABC):
         return self._launch(writer.foreachBatch(lambda batch, number: store(batch, f"batch-{number}")))
 
     def _mirror(self, aggregation: DataFrame, table: KeyedTable) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregation, by upserting the groups that each batch changes."""
+        """Keep a table equal to a streaming aggregation, by upserting the groups that each batch changes.
+
+        Spark doesn't rebalance the batches of a stateful query. So the table is bucketed as the groups are shuffled,
+        and each task writes one file instead of one for every bucket.
+        """
+        table = replace(table, bucket_hash=SHUFFLE_HASH)
 
         def store(changed: DataFrame, label: str) -> None:
             if table.has(label):
